@@ -1,0 +1,65 @@
+"""Word lists (stop words, lemma exceptions, sentiment lexicon) loaded from tables.
+
+The lists are small dimension tables. They are collected once with a size
+check and compiled into literal sets and maps, so tokenisation, lemmatisation
+and scoring run as one narrow projection per ticket: no explode, no join, no
+shuffle, whatever the number of tickets.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+from servicelens.session import collect_bounded
+
+MAX_LIST_ROWS = 50_000
+
+
+@dataclass(frozen=True)
+class WordLists:
+    general_stops: frozenset = frozenset()
+    bigram_stops: frozenset = frozenset()
+    lemmas: dict = field(default_factory=dict)
+
+    @staticmethod
+    def from_tables(stop_words: DataFrame, lemma_exceptions: DataFrame) -> "WordLists":
+        stops = collect_bounded(stop_words.select("word", "list_name"), MAX_LIST_ROWS, "stop_words")
+        lemmas = collect_bounded(lemma_exceptions.select("word", "lemma"), MAX_LIST_ROWS, "lemma_exceptions")
+        return WordLists(
+            general_stops=frozenset(r["word"] for r in stops if r["list_name"] == "general"),
+            bigram_stops=frozenset(r["word"] for r in stops if r["list_name"] == "bigram"),
+            lemmas={r["word"]: r["lemma"] for r in lemmas},
+        )
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Lower-cased lexicon: polarity words with (polarity, subjectivity) in hundredths,
+    intensifiers with a multiplier in hundredths, and negation words."""
+
+    polarity: dict = field(default_factory=dict)
+    subjectivity: dict = field(default_factory=dict)
+    intensifiers: dict = field(default_factory=dict)
+    negations: frozenset = frozenset()
+
+    @staticmethod
+    def from_table(lexicon: DataFrame) -> "Lexicon":
+        rows = collect_bounded(
+            lexicon.select("word", "kind", "polarity", "subjectivity", "multiplier"), MAX_LIST_ROWS, "sentiment_lexicon"
+        )
+        # When two entries coincide after lower-casing, the one already in lower case wins.
+        chosen: dict = {}
+        for r in sorted(rows, key=lambda r: (r["word"] == r["word"].lower(), r["word"])):
+            chosen[r["word"].lower()] = r
+        pol, subj, inten, neg = {}, {}, {}, set()
+        for w, r in chosen.items():
+            if r["kind"] == "polarity":
+                pol[w] = int(r["polarity"] or 0)
+                subj[w] = int(r["subjectivity"] or 0)
+            elif r["kind"] == "intensifier":
+                inten[w] = int(r["multiplier"] if r["multiplier"] is not None else 100)
+            elif r["kind"] == "negation":
+                neg.add(w)
+        return Lexicon(pol, subj, inten, frozenset(neg))
