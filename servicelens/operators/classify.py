@@ -167,7 +167,7 @@ def labelled(t: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 60):
+def build_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 40):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
@@ -196,8 +196,13 @@ def predict(model, t_text: DataFrame) -> DataFrame:
     from pyspark.ml.feature import IndexToString
     from pyspark.ml.functions import vector_to_array
 
-    labels = model.stages[3].labels
-    scored = model.transform(t_text.withColumn("label", F.lit(None).cast("string")))
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import StringIndexerModel
+
+    labels = next(s for s in model.stages if isinstance(s, StringIndexerModel)).labels
+    # Scoring skips the label indexer, which would drop unlabelled rows.
+    scorer = PipelineModel(stages=[s for s in model.stages if not isinstance(s, StringIndexerModel)])
+    scored = scorer.transform(t_text)
     prob = vector_to_array("probability")
     out = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels).transform(scored)
     return out.select(
