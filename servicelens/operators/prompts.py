@@ -14,6 +14,8 @@ written once and read back, so downstream actions never call the model.
 
 from __future__ import annotations
 
+import sys
+
 import hashlib
 import json
 from typing import Callable
@@ -21,6 +23,9 @@ from typing import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from servicelens.session import ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
 
 REPLY_SCHEMA = "prompt_id string, prompt string, reply string"
 

@@ -45,3 +45,13 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; too large to compile into expressions")
     return rows
+
+
+def ship_with_tasks(module) -> None:
+    """Pickle the functions of `module` by value, so Python tasks run them even
+    when the package is not installed on the executors."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:  # pragma: no cover
+        import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
