@@ -84,7 +84,10 @@ def with_keyword_scores(t: DataFrame, rules: DataFrame, out: str = "_kw") -> Dat
     text = F.col("_kw_text")
     scores = []
     for cat in sorted(by_cat):
-        hits = [F.when(text.rlike(_whole_word(k)), F.lit(w)).otherwise(F.lit(0)) for k, w in by_cat[cat]]
+        # The substring test is cheap and short-circuits the regular expression for most tickets.
+        hits = [
+            F.when(text.contains(k) & text.rlike(_whole_word(k)), F.lit(w)).otherwise(F.lit(0)) for k, w in by_cat[cat]
+        ]
         total = hits[0]
         for h in hits[1:]:
             total = total + h
@@ -167,7 +170,7 @@ def labelled(t: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 40):
+def build_pipeline(num_features: int = 1 << 12, reg: float = 0.01, max_iter: int = 30):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer

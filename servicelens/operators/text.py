@@ -128,16 +128,20 @@ def _lit_map(d: dict, value_type: str) -> Column:
     return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv]).cast(f"map<string,{value_type}>")
 
 
-def sentiment_struct(text: Column, lex: Lexicon) -> Column:
-    """struct(polarity, subjectivity) of one text.
-
-    Words are runs of letters and apostrophes. A polarity word scores
-    (polarity, subjectivity); an intensifier just before it multiplies both;
-    a negation before that (or before the word) flips polarity by -0.5.
-    Scores are summed as integers (hundredths^3) so that a neutral text is
-    exactly 0 regardless of summation order.
+def _words(text: Column) -> Column:
+    """Words: maximal runs of letters and apostrophes in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}']+"), 0)
+
+
+def sentiment_struct(words: Column, lex: Lexicon) -> Column:
+    """struct(polarity, subjectivity) from a word-array column.
+
+    A polarity word scores (polarity, subjectivity); an intensifier just
+    before it multiplies both; a negation before that (or before the word)
+    flips polarity by -0.5. Scores are summed as integers (hundredths^3) so a
+    neutral text is exactly 0 whatever the summation order. `words` must be
+    an already-computed column: it is indexed once per scoring word.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}']+"), 0)
     pol, subj = _lit_map(lex.polarity, "bigint"), _lit_map(lex.subjectivity, "bigint")
     inten = _lit_map(lex.intensifiers, "bigint")
     n = F.size(words)
@@ -163,10 +167,14 @@ def sentiment_struct(text: Column, lex: Lexicon) -> Column:
 
 
 def with_sentiment(t: DataFrame, lex: Lexicon) -> DataFrame:
-    s = sentiment_struct(C.combined_text(available=t.columns), lex)
-    return t.withColumn("_sent", s).withColumn("polarity", F.col("_sent.polarity")).withColumn(
-        "subjectivity", F.col("_sent.subjectivity")
-    ).drop("_sent")
+    """Add polarity and subjectivity of the combined ticket text (words computed once per ticket)."""
+    staged = t.withColumn("_words", _words(C.combined_text(available=t.columns)))
+    staged = staged.withColumn("_sent", sentiment_struct(F.col("_words"), lex))
+    return (
+        staged.withColumn("polarity", F.col("_sent.polarity"))
+        .withColumn("subjectivity", F.col("_sent.subjectivity"))
+        .drop("_sent", "_words")
+    )
 
 
 def sentiment_scores(t: DataFrame, lex: Lexicon) -> DataFrame:

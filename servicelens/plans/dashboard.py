@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servicelens.operators import alerts as AL
 from servicelens.operators import metrics as M
 from servicelens.plans.sqlparts import CAT, CHANGES, HOURS, SLA, TICKETS
 from servicelens.sources.tables import changes, read_table, tickets
@@ -115,6 +116,10 @@ def group_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.group_scorecard(tickets(spark, table_dir))
 
 
+def weekly_priority_alerts(spark: SparkSession, table_dir: str, as_of=None) -> DataFrame:
+    return AL.weekly_priority_alerts(tickets(spark, table_dir), as_of)
+
+
 def latest_incident_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """One current row per ticket number, every column unchanged."""
     return tickets(spark, table_dir)
@@ -320,3 +325,12 @@ FROM t WHERE assignment_group IS NOT NULL GROUP BY 1
 LATEST_INCIDENT_SNAPSHOT_SQL = f"""
 WITH {TICKETS} SELECT * FROM t
 """
+
+WEEKLY_PRIORITY_ALERTS_SQL = f"""
+WITH {TICKETS}, e AS (SELECT max(opened) AS e FROM t),
+k AS (SELECT t.* FROM t, e WHERE (contains(lower(priority), 'critical') OR contains(lower(priority), 'high'))
+      AND opened > e.e - INTERVAL 7 DAY AND opened <= e.e)
+SELECT 'INC_' || row_number() OVER (ORDER BY opened, number) AS alert_id, number, priority, opened, short_description,
+       assignment_group, category, service_offering, contains(lower(priority), 'critical') AS flagged
+FROM k
+"""

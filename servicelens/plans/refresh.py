@@ -7,6 +7,8 @@ is computed from that stored copy into `<out>/<panel>`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ def busiest_domain(t: DataFrame) -> str | None:
     return r["domain"] if r else None
 
 
-def dashboard_refresh(spark: SparkSession, table_dir: str, domain: str | None = None, out: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, table_dir: str, domain: str | None = None, out: str | None = None, parallelism: int = 4
+) -> DataFrame:
     """Write every panel table for `domain` (default: the busiest domain); returns (panel, rows, path)."""
     run = out or new_run_dir(spark, "dashboard")
     t = tickets(spark, table_dir)
@@ -56,9 +60,14 @@ def dashboard_refresh(spark: SparkSession, table_dir: str, domain: str | None =
     panels["bigram_counts"] = lambda x: TX.bigram_counts(x, lists)
     panels["sentiment_summary"] = lambda x: TX.sentiment_summary(x, lex)
     panels["category_scorecard"] = lambda x: TX.category_scorecard(x, lex)
-    written = []
-    for name, fn in panels.items():
+
+    def build(item):
+        name, fn = item
         path = f"{run}/panels/{name}"
         fn(base).write.mode("overwrite").parquet(path)
-        written.append((domain, name, spark.read.parquet(path).count(), path))
+        return (domain, name, spark.read.parquet(path).count(), path)
+
+    # Panels are independent jobs: submit them concurrently so small ones share the cluster.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(build, panels.items()))
     return spark.createDataFrame(written, "domain string, panel string, rows bigint, path string")

@@ -13,12 +13,15 @@ def work_root(spark: SparkSession) -> str:
 
     Intermediate tables, stream checkpoints and model stores live below it, so
     every executor can reach them and they survive the loss of any executor.
+    The configured folder is preferred over the per-application subfolder so
+    that stores keyed by data fingerprints are reused by later runs.
     """
-    try:
-        d = spark.sparkContext.getCheckpointDir()
-    except Exception:  # Spark Connect has no SparkContext
-        d = None
-    d = d or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        try:
+            d = spark.sparkContext.getCheckpointDir()
+        except Exception:  # Spark Connect has no SparkContext
+            d = None
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return d.rstrip("/")
