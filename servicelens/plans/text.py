@@ -125,15 +125,17 @@ lex AS (SELECT * FROM lex0 WHERE r = 1),
 x AS (SELECT number, {CAT} AS category, is_critical, made_sla, last_reopened_at, {HOURS} AS hours,
         regexp_extract_all(lower(concat_ws(' ', short_description, additional_comments, work_notes,
           comments_and_work_notes, description)), '[\\p{{L}}'']+') AS ws FROM t),
-u AS (SELECT number, unnest(ws) AS w, unnest(generate_series(1, len(ws))) AS i, ws FROM x),
-h AS (SELECT u.number, u.i, lp.polarity AS pol, lp.subjectivity AS sub,
-             li.multiplier AS mult, CASE WHEN li.w IS NOT NULL THEN u.ws[u.i - 2] ELSE u.ws[u.i - 1] END AS negw
-      FROM u JOIN lex lp ON lp.w = u.w AND lp.kind = 'polarity'
-      LEFT JOIN lex li ON li.kind = 'intensifier' AND u.i > 1 AND li.w = u.ws[u.i - 1]),
-v AS (SELECT h.number, pol * coalesce(mult, 100) *
+u AS (SELECT number, unnest(ws) AS w, unnest(generate_series(1, len(ws))) AS i FROM x),
+h AS (SELECT u.number, u.i, lp.polarity AS pol, lp.subjectivity AS sub FROM u JOIN lex lp ON lp.w = u.w AND lp.kind = 'polarity'),
+h1 AS (SELECT h.*, p1.w AS w1, p2.w AS w2 FROM h
+       LEFT JOIN u p1 ON p1.number = h.number AND p1.i = h.i - 1
+       LEFT JOIN u p2 ON p2.number = h.number AND p2.i = h.i - 2),
+h2 AS (SELECT h1.*, li.multiplier AS mult, CASE WHEN li.w IS NOT NULL THEN w2 ELSE w1 END AS negw
+       FROM h1 LEFT JOIN lex li ON li.kind = 'intensifier' AND li.w = h1.w1),
+v AS (SELECT number, pol * coalesce(mult, 100) *
                CASE WHEN (negw IS NOT NULL AND (negw IN (SELECT w FROM lex WHERE kind = 'negation') OR suffix(negw, 'n''t')))
                     THEN -50 ELSE 100 END AS p,
-             sub * coalesce(mult, 100) AS s FROM h),
+             sub * coalesce(mult, 100) AS s FROM h2),
 sc AS (SELECT number, greatest(-1.0, least(1.0, sum(p) / count(*) / 1e6)) AS polarity,
               greatest(0.0, least(1.0, sum(s) / count(*) / 1e4)) AS subjectivity FROM v GROUP BY 1),
 scored AS (SELECT x.*, coalesce(sc.polarity, 0.0)::DOUBLE AS polarity, coalesce(sc.subjectivity, 0.0)::DOUBLE AS subjectivity
