@@ -55,8 +55,12 @@ def resolution_hours(created: str = "created", resolved: str = "resolved") -> Co
 
 def parse_timestamp(c: str | Column, formats=EXPORT_TIMESTAMP_FORMATS) -> Column:
     """Lenient parse of text into timestamp_ntz: the first format that fits, else null."""
-    parsed = [F.try_to_timestamp(col(c), F.lit(f)) for f in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    # try_to_timestamp guards against unparsable text; the value itself is parsed as a
+    # naive wall-clock time so the session time zone never shifts it.
+    parsed = [
+        F.when(F.try_to_timestamp(col(c), F.lit(f)).isNotNull(), F.to_timestamp_ntz(col(c), F.lit(f))) for f in formats
+    ]
+    return F.coalesce(*parsed)
 
 
 def sla_met(c: str | Column = "made_sla") -> Column:

@@ -85,6 +85,6 @@ def complete_prompts(
 
     replies = distinct.repartition(concurrency, "prompt_id").mapInPandas(answer, REPLY_SCHEMA)
     if replies_path is not None:
-        replies.write.mode("overwrite").parquet(replies_path)
+        replies.write.parquet(replies_path)
         replies = prompts.sparkSession.read.parquet(replies_path)
     return prompts.join(replies.select(F.col("prompt").alias(prompt_col), "reply"), prompt_col, "left")

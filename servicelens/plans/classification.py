@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from servicelens.operators import classify as CL
 from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.sqlparts import TICKETS
-from servicelens.sources.store import is_complete, store_root
+from servicelens.sources.store import first_complete, new_attempt, store_root, write_once
 from servicelens.sources.tables import latest_replies, read_table, tickets
 
 
@@ -27,11 +27,12 @@ def trained_model(spark: SparkSession, train: DataFrame, store: str | None = Non
 
     train = train.cache()
     key = frame_fingerprint(train, "ticket-model")
-    path = f"{store or store_root(spark)}/ticket-model/{key}"
-    if is_complete(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
+    folder = f"{store or store_root(spark)}/ticket-model/{key}"
+    done = first_complete(spark, folder, "metadata/_SUCCESS")
+    if done is not None:
+        return PipelineModel.load(done)
     model = CL.fit_model(train)
-    model.write().overwrite().save(path)
+    model.write().save(new_attempt(folder))
     return model
 
 
@@ -74,13 +75,14 @@ def categorize_incidents(spark: SparkSession, table_dir: str, store: str | None
     ) + "-" + frame_fingerprint(CL.normalized_rules(rules), "rules")
     root = store or store_root(spark)
     out = f"{root}/categorized/{key}"
-    if not is_complete(spark, out):
+    done = first_complete(spark, out)
+    if done is None:
         lab = CL.labelled(t)
         train, _ = CL.holdout_split(lab.where(F.col("label").isNotNull()))
         model = trained_model(spark, train, store)
         result = CL.cascade(t, rules, model, CL.llm_classify(replies)).withColumn("fingerprint", F.lit(key))
-        result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        done = write_once(spark, result, out)
+    return spark.read.parquet(done)
 
 
 # ------------------------------------------------------------------ reference SQL

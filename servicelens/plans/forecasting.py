@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from servicelens.operators import forecast as FC
 from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.sqlparts import CAT, TICKETS
-from servicelens.sources.store import cached_parquet, is_complete, store_root
+from servicelens.sources.store import cached_parquet, first_complete, path_exists, store_root, write_once
 from servicelens.sources.tables import tickets
 
 FORECAST_SCHEMA = "rank int, category string, month string, forecast double, confidence_score double"
@@ -59,16 +59,17 @@ def publish_forecasts(spark: SparkSession, table_dir: str, store: str | None = N
     key = frame_fingerprint(series, "monthly-series")
     root = store or store_root(spark)
     out = f"{root}/top-forecasts/{key}"
-    if not is_complete(spark, out):
+    done = first_complete(spark, out)
+    if done is None:
         coef = cached_parquet(spark, f"{root}/forecast-coefficients/{key}", lambda: FC.train_forecast(series))
         top = FC.top_forecasts(FC.forecast_next(series, coef))
-        top.coalesce(1).write.mode("overwrite").json(out)  # at most three rows
-    return out
+        done = write_once(spark, top.coalesce(1), out, fmt="json")  # at most three rows
+    return done
 
 
 def read_published(spark: SparkSession, path: str | None) -> DataFrame:
     """The stored top forecasts; a missing file means no forecasts."""
-    if path is None or not is_complete(spark, path):
+    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
         return spark.createDataFrame([], FORECAST_SCHEMA)
     return spark.read.schema(FORECAST_SCHEMA).json(path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servicelens.session import new_run_dir
 from servicelens.sources import exports as EX
-from servicelens.sources.store import is_complete, path_exists
+from servicelens.sources.store import path_exists
 from servicelens.sources.tables import read_table, tickets
 
 
@@ -17,7 +17,7 @@ def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str,
     Files already present in the table (by file_id) are skipped, so a rerun
     after a stop neither repeats nor loses a file. Returns the whole table.
     """
-    if is_complete(spark, table_path) or path_exists(spark, table_path):
+    if path_exists(spark, table_path):
         done = spark.read.parquet(table_path).select("file_id").distinct()
         files = files.join(done, "file_id", "left_anti")
     if path_exists(spark, rejects_path):
@@ -54,8 +54,7 @@ def export_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
 def write_tickets_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header line, RFC 4180 quoting (inner quotes doubled), no index column."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")

@@ -52,7 +52,7 @@ def dashboard_refresh(
     run = out or new_run_dir(spark, "dashboard")
     t = tickets(spark, table_dir)
     domain = domain if domain is not None else busiest_domain(t)
-    M.filter_domain(t, domain).write.mode("overwrite").parquet(f"{run}/tickets")
+    M.filter_domain(t, domain).write.parquet(f"{run}/tickets")
     base = spark.read.parquet(f"{run}/tickets")
     panels = dict(PANELS)
     lists = WordLists.from_tables(read_table(spark, table_dir, "stop_words"), read_table(spark, table_dir, "lemma_exceptions"))
@@ -64,7 +64,7 @@ def dashboard_refresh(
     def build(item):
         name, fn = item
         path = f"{run}/panels/{name}"
-        fn(base).write.mode("overwrite").parquet(path)
+        fn(base).write.parquet(path)
         return (domain, name, spark.read.parquet(path).count(), path)
 
     # Panels are independent jobs: submit them concurrently so small ones share the cluster.

@@ -10,7 +10,7 @@ from servicelens.operators import text as TX
 from servicelens.operators import topics as TP
 from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.text import word_lists
-from servicelens.sources.store import is_complete, store_root
+from servicelens.sources.store import first_complete, new_attempt, store_root
 from servicelens.sources.tables import tickets
 
 
@@ -25,12 +25,15 @@ def fitted_topics(spark: SparkSession, docs: DataFrame, k: int = 5, passes: int
 
     docs = docs.cache()
     key = frame_fingerprint(docs, f"lda-{k}-{passes}")
-    root = f"{store or store_root(spark)}/topic-model/{key}"
-    if is_complete(spark, f"{root}/lda/metadata") and is_complete(spark, f"{root}/vocabulary/metadata"):
-        return CountVectorizerModel.load(f"{root}/vocabulary"), LocalLDAModel.load(f"{root}/lda")
+    folder = f"{store or store_root(spark)}/topic-model/{key}"
+    # The topic model is saved last, so its marker means the whole attempt is complete.
+    done = first_complete(spark, folder, "lda/metadata/_SUCCESS")
+    if done is not None:
+        return CountVectorizerModel.load(f"{done}/vocabulary"), LocalLDAModel.load(f"{done}/lda")
     cv, lda = TP.fit_topics(docs, k, passes)
-    cv.write().overwrite().save(f"{root}/vocabulary")
-    lda.write().overwrite().save(f"{root}/lda")
+    attempt = new_attempt(folder)
+    cv.write().save(f"{attempt}/vocabulary")
+    lda.write().save(f"{attempt}/lda")
     return cv, lda
 
 

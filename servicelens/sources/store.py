@@ -1,12 +1,16 @@
-"""Result and model stores keyed by a data fingerprint.
+"""Write-once result folders and stores keyed by a data fingerprint.
 
-A stored result is complete only when its `_SUCCESS` marker exists, so a job
-stopped halfway is recomputed rather than half-read. Nothing is ever deleted:
-a new fingerprint simply gets a new folder.
+Nothing is overwritten or deleted. Every write goes to a fresh
+`<folder>/attempt=<id>` and is complete only once its `_SUCCESS` marker (or a
+saved model's `metadata/_SUCCESS`) exists; readers take the first complete
+attempt. A job stopped halfway leaves an incomplete attempt that is ignored,
+and a retried step that finds a complete attempt reuses it instead of
+writing again.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +22,14 @@ def store_root(spark: SparkSession) -> str:
     return f"{work_root(spark)}/servicelens-store"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -29,8 +37,57 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def cached_parquet(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Read `path` if a complete copy exists; otherwise compute, write it, and read it back."""
-    if not is_complete(spark, path):
-        compute().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def new_attempt(folder: str) -> str:
+    return f"{folder}/attempt={uuid.uuid4().hex[:16]}"
+
+
+def complete_attempts(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Complete attempt folders directly below `folder`, in name order."""
+    p, fs = _fs(spark, f"{folder}/attempt=*/{marker}")
+    found = fs.globStatus(p) or []
+    depth = marker.count("/") + 1
+    out = []
+    for st in found:
+        q = st.getPath()
+        for _ in range(depth):
+            q = q.getParent()
+        out.append(q.toString())
+    return sorted(out)
+
+
+def first_complete(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    done = complete_attempts(spark, folder, marker)
+    return done[0] if done else None
+
+
+def write_once(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write `df` into a fresh attempt below `folder` unless a complete one exists; return it."""
+    done = first_complete(spark, folder)
+    if done is not None:
+        return done
+    target = new_attempt(folder)
+    df.write.format(fmt).save(target)
+    return target
+
+
+def cached_parquet(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read the complete copy in `folder`, computing and writing it first if there is none."""
+    done = first_complete(spark, folder)
+    if done is None:
+        done = write_once(spark, compute(), folder)
+    return spark.read.parquet(done)
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """Union of the first complete attempt of every `batch_id=<n>` folder of a streamed table."""
+    p, fs = _fs(spark, f"{table}/batch_id=*/attempt=*/_SUCCESS")
+    chosen: dict[str, str] = {}
+    for st in fs.globStatus(p) or []:
+        attempt = st.getPath().getParent()
+        batch = attempt.getParent().toString()
+        a = attempt.toString()
+        if batch not in chosen or a < chosen[batch]:
+            chosen[batch] = a
+    if not chosen:
+        return None
+    return spark.read.option("basePath", table).parquet(*sorted(chosen.values())).drop("attempt")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: ticket snapshot upserts, priority alerts, export ingest.
 
 Every job takes a source folder, an output table folder and a checkpoint
-folder. Progress lives in the checkpoint, and each micro-batch writes to
-a folder named after its batch id (overwritten on retry), so a restart
-neither repeats nor skips a batch.
+folder. Progress lives in the checkpoint, and each micro-batch writes once to
+a folder named after its batch id (a retry reuses a complete folder), so a
+restart neither repeats nor skips a batch.
 """

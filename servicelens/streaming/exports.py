@@ -2,9 +2,10 @@
 
 Each micro-batch of new `export_files` rows is judged and parsed exactly as
 the batch ingest does; accepted records go to `table/batch_id=<n>` and
-rejected files with their reason to `rejects/batch_id=<n>`. Both are
-overwritten if the batch is retried, and the checkpoint records which source
-files were consumed, so each file is ingested exactly once across restarts.
+rejected files with their reason to `rejects/batch_id=<n>`. Each is written
+once (a retried batch reuses a complete folder), and the checkpoint records
+which source files were consumed, so each file is ingested exactly once
+across restarts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from servicelens.sources import exports as EX
+from servicelens.sources.store import read_batches, write_once
 from servicelens.streaming.common import apply_trigger, batch_folder, source_stream
 
 
@@ -29,11 +31,11 @@ def start_export_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = EX.parse_csv_files(batch).cache()
         verdicts = EX.judged(batch, parsed)
-        verdicts.where(~F.col("accepted")).select("file_id", "file_name", "reason").write.mode("overwrite").parquet(
-            batch_folder(rejects_path, batch_id)
-        )
+        s = batch.sparkSession
+        rejects = verdicts.where(~F.col("accepted")).select("file_id", "file_name", "reason")
+        write_once(s, rejects, batch_folder(rejects_path, batch_id))
         records = EX.accepted_records(parsed)
-        EX.contract_rows(records).write.mode("overwrite").parquet(batch_folder(table_path, batch_id))
+        write_once(s, EX.contract_rows(records), batch_folder(table_path, batch_id))
         parsed.unpersist()
 
     stream = source_stream(spark, source_path, max_files_per_trigger)
@@ -42,4 +44,7 @@ def start_export_ingest(
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("batch_id")
+    rows = read_batches(spark, table_path)
+    if rows is None:
+        raise ValueError(f"no complete batches in {table_path}")
+    return rows.drop("batch_id")

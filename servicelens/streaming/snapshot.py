@@ -1,7 +1,8 @@
 """Keep the current-version ticket table up to date from the ticket stream.
 
-Each micro-batch is reduced to its newest version per number and written as
-one immutable layer `batch_id=<n>` (overwritten if the batch is retried).
+Each micro-batch is reduced to its newest version per number and written
+once as an immutable layer `batch_id=<n>` (a retried batch that finds its
+layer complete does not write it again).
 The table is read as "newest version per number over all layers", so an
 older version arriving late never replaces a newer one, repeats collapse,
 and the result equals one snapshot over all rows. `compact` folds the layers
@@ -14,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from servicelens.sources.store import read_batches, write_once
 from servicelens.sources.tables import current_tickets
 from servicelens.streaming.common import apply_trigger, batch_folder, source_stream
 
 
 def read_ticket_table(spark: SparkSession, table_path: str) -> DataFrame:
-    layers = spark.read.parquet(table_path)
+    layers = read_batches(spark, table_path)
+    if layers is None:
+        raise ValueError(f"no complete batches in {table_path}")
     return current_tickets(layers).drop("batch_id")
 
 
@@ -32,7 +36,7 @@ def start_ticket_snapshot(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current_tickets(batch).write.mode("overwrite").parquet(batch_folder(table_path, batch_id))
+        write_once(batch.sparkSession, current_tickets(batch), batch_folder(table_path, batch_id))
 
     stream = source_stream(spark, source_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -41,5 +45,5 @@ def start_ticket_snapshot(
 
 def compact(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
     """Write the current table as one layer at `out_path` (a new folder) and return it."""
-    read_ticket_table(spark, table_path).write.mode("overwrite").parquet(f"{out_path}/batch_id=0")
+    write_once(spark, read_ticket_table(spark, table_path), f"{out_path}/batch_id=0")
     return read_ticket_table(spark, out_path)
