@@ -39,11 +39,11 @@ def snake_case(name: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def tokenize_csv(content: str) -> tuple[list[str], list[list[str | None]]]:
+def tokenize_csv(content: str, delimiter: str = ",") -> tuple[list[str], list[list[str | None]]]:
     """Header names and data records of one CSV text; empty cells become None."""
-    if content.startswith("﻿"):
+    if content.startswith("\ufeff"):
         content = content[1:]
-    rows = csv.reader(io.StringIO(content, newline=""))
+    rows = csv.reader(io.StringIO(content, newline=""), delimiter=delimiter)
     header = next(rows, None) or []
     width = len(header)
     records = []
@@ -56,25 +56,28 @@ def tokenize_csv(content: str) -> tuple[list[str], list[list[str | None]]]:
     return header, records
 
 
-def _tokenize_batches(batches):
-    for pdf in batches:
-        ids, headers, records = [], [], []
-        for fid, content in zip(pdf["file_id"], pdf["content"]):
-            h, r = tokenize_csv(content)
-            ids.append(int(fid))
-            headers.append(h)
-            records.append(r)
-        yield pd.DataFrame({"file_id": ids, "header": headers, "records": records})
+def _tokenizer(delimiter: str):
+    def run(batches):
+        for pdf in batches:
+            ids, headers, records = [], [], []
+            for fid, content in zip(pdf["file_id"], pdf["content"]):
+                h, r = tokenize_csv(content, delimiter)
+                ids.append(int(fid))
+                headers.append(h)
+                records.append(r)
+            yield pd.DataFrame({"file_id": ids, "header": headers, "records": records})
+
+    return run
 
 
 def is_csv_name(name: Column) -> Column:
     return F.coalesce(F.lower(name).endswith(".csv"), F.lit(False))
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
+def parse_csv_files(files: DataFrame, delimiter: str = ",") -> DataFrame:
     """(file_id, header, records) for every file with a .csv name and non-null content."""
     candidates = files.where(is_csv_name(F.col("file_name")) & F.col("content").isNotNull()).select("file_id", "content")
-    return candidates.mapInPandas(_tokenize_batches, PARSED_SCHEMA)
+    return candidates.mapInPandas(_tokenizer(delimiter), PARSED_SCHEMA)
 
 
 def judged(files: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -159,13 +162,13 @@ def file_fingerprints(records: DataFrame) -> DataFrame:
     return fp.join(first, "fingerprint").select("file_id", "n_rows", "fingerprint", "first_file_id")
 
 
-def read_export(content: str | None, file_name: str) -> tuple[list[str], list[list[str | None]]]:
+def read_export(content: str | None, file_name: str, delimiter: str = ",") -> tuple[list[str], list[list[str | None]]]:
     """Validate and tokenise one export on the driver (interactive use); raises on unusable files."""
     if not file_name.lower().endswith(".csv"):
         raise ValueError(f"unsupported file type: {file_name}")
     if content is None:
         raise ValueError(f"no content: {file_name}")
-    header, records = tokenize_csv(content)
+    header, records = tokenize_csv(content, delimiter)
     missing = [h for h in REQUIRED_HEADERS if h not in header]
     if missing:
         raise ValueError("missing required columns: " + ", ".join(missing))
