@@ -113,7 +113,91 @@ def with_keyword_scores(t: DataFrame, rules: DataFrame, out: str = "_kw") -> Dat
     ).drop("_kw_text", "_kw_scores", "_kw_best")
 
 
+_ALNUM = r"[\p{L}\p{Nd}]"
+
+
+def _pieces(text: Column) -> Column:
+    """The text cut into alternating letter/digit runs and separator runs, in order."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"), 0)
+
+
+def keyword_matches_by_join(t: DataFrame, rules: DataFrame) -> DataFrame:
+    """(number, category, keyword, weight) for every matched rule, by an equi-join.
+
+    A keyword that starts and ends with a letter or digit can only match a
+    span that starts at the beginning of a letter/digit run and ends at the
+    end of one, so each ticket emits the spans of w consecutive runs for every
+    run count w used by the keywords, and the spans are joined with the rules
+    on (w, text). No rule table is collected, so its size is unbounded.
+    Keywords with punctuation at either edge are matched by regular
+    expression instead (they must be few).
+    """
+    norm = normalized_rules(rules).withColumn(
+        "w", F.size(F.regexp_extract_all("keyword", F.lit(r"[\p{L}\p{Nd}]+"), 0))
+    )
+    edge_ok = F.col("keyword").rlike(r"^[\p{L}\p{Nd}].*[\p{L}\p{Nd}]$|^[\p{L}\p{Nd}]$")
+    joinable, odd = norm.where(edge_ok), norm.where(~edge_ok)
+    widths = sorted({int(r["w"]) for r in joinable.select("w").distinct().limit(1000).collect()})
+    docs = t.select("number", keyword_text(t.columns).alias("_txt")).withColumn("_p", _pieces(F.col("_txt")))
+    n_pieces = F.size("_p")
+    docs = docs.withColumn(
+        "_runs",
+        F.filter(
+            F.when(n_pieces > 0, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array().cast("array<int>")),
+            lambda i: F.get("_p", i).rlike("^" + _ALNUM),
+        ),
+    )
+
+    def spans_of(w: int) -> Column:
+        nk = F.size("_runs") - w + 1
+        ks = F.when(nk >= 1, F.sequence(F.lit(0), nk - 1)).otherwise(F.array().cast("array<int>"))
+
+        def span(k: Column) -> Column:
+            first, last = F.get("_runs", k), F.get("_runs", k + w - 1)
+            text = F.array_join(F.slice("_p", first + 1, last - first + 1), "")
+            return F.struct(F.lit(w).alias("w"), text.alias("span"))
+
+        return F.transform(ks, span)
+
+    spans = [spans_of(w) for w in widths]
+    empty = F.array().cast("array<struct<w:int,span:string>>")
+    cands = docs.select("number", F.explode(F.flatten(F.array(*spans)) if spans else empty).alias("c")).select(
+        "number", F.col("c.w").alias("w"), F.col("c.span").alias("keyword")
+    )
+    hits = cands.join(joinable, ["w", "keyword"]).select("number", "category", "keyword", "weight")
+    if odd.limit(1).count():
+        odd_rows = collect_bounded(odd, MAX_RULES, "keyword rules with punctuation at an edge")
+        conds = [
+            F.when(F.col("_txt").rlike(_whole_word(r["keyword"])), F.struct(F.lit(r["category"]).alias("category"), F.lit(r["keyword"]).alias("keyword"), F.lit(r["weight"]).cast("bigint").alias("weight")))
+            for r in odd_rows
+        ]
+        extra = docs.select("number", F.explode(F.filter(F.array(*conds), lambda x: x.isNotNull())).alias("h")).select(
+            "number", "h.category", "h.keyword", "h.weight"
+        )
+        hits = hits.unionByName(extra)
+    return hits.distinct()
+
+
+def keyword_classify_by_join(t: DataFrame, rules: DataFrame) -> DataFrame:
+    """keyword_classify for rule tables of any size (shuffle-based)."""
+    scores = keyword_matches_by_join(t, rules).groupBy("number", "category").agg(F.sum("weight").alias("score"))
+    per = scores.groupBy("number").agg(
+        F.min(F.struct((-F.col("score")).alias("neg"), F.col("category").alias("category"), F.col("score").alias("score"))).alias("best"),
+        F.sum("score").alias("total"),
+    )
+    return t.select("number").join(per, "number", "left").select(
+        "number",
+        F.col("best.category").alias("category"),
+        F.coalesce(F.col("best.score") / F.col("total"), F.lit(0.0)).cast("double").alias("confidence"),
+        F.lit("Keyword").alias("classification_method"),
+    )
+
+
 def keyword_classify(t: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per ticket: top keyword category and confidence. Small rule tables are compiled into
+    expressions (no shuffle); larger ones go through the join-based matcher."""
+    if normalized_rules(rules).limit(MAX_RULES + 1).count() > MAX_RULES:
+        return keyword_classify_by_join(t, rules)
     s = with_keyword_scores(t.select(*[c for c in t.columns if c in ("number",) + KEYWORD_TEXT_COLUMNS]), rules)
     return s.select(
         "number",
