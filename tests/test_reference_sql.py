@@ -2,7 +2,7 @@
 
 import pytest
 
-from servicelens.plans import classification, dashboard, forecasting, recurring, text, triage
+from servicelens.plans import classification, dashboard, forecasting, insights, recurring, text, triage
 from tests.helpers import compare, duck, duck_rows, spark_rows
 
 JOBS = [
@@ -20,6 +20,7 @@ JOBS += [(forecasting, n) for n in "monthly_series forecast_calendar train_forec
 JOBS += [(text, n) for n in "mask_sensitive_text reopened_subset clean_tokens bigram_counts sentiment_scores sentiment_summary category_scorecard".split()]
 JOBS += [(classification, n) for n in "keyword_classify llm_classify".split()]
 JOBS += [(recurring, n) for n in "keyword_clusters recurring_digest reopen_digest cluster_rca recurring_incident_report reopen_insights change_review".split()]
+JOBS += [(insights, n) for n in "monthly_sla_trend backlog_aging change_incident_overlap".split()]
 
 
 @pytest.fixture(scope="module")
