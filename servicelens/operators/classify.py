@@ -257,7 +257,7 @@ def labelled(t: DataFrame) -> DataFrame:
 def build_pipeline(num_features: int = 1 << 12, reg: float = 0.01, max_iter: int = 30):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
 
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip")
     return Pipeline(
@@ -270,11 +270,11 @@ def build_pipeline(num_features: int = 1 << 12, reg: float = 0.01, max_iter: int
                 featuresCol="features", labelCol="label_idx", family="multinomial", regParam=reg, maxIter=max_iter
             ),
         ]
-    ), IndexToString
+    )
 
 
 def fit_model(train: DataFrame):
-    pipe, _ = build_pipeline()
+    pipe = build_pipeline()
     return pipe.fit(train.where(F.col("label").isNotNull()))
 
 

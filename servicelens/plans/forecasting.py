@@ -8,7 +8,6 @@ the top forecasts as JSON Lines, which `forecast_alerts` reads back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servicelens.operators import forecast as FC
 from servicelens.operators.fingerprint import frame_fingerprint

@@ -53,14 +53,13 @@ _WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x
 
 
 def _mask_sql(x: str) -> str:
-    word = r"[\p{L}\p{N}_]"
+    """The five masking rules in DuckDB; RE2 has no Unicode \\b, so boundaries are explicit classes."""
     out = x
     out = f"regexp_replace({out}, '(^|[^\\p{{L}}\\p{{N}}_])\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}($|[^\\p{{L}}\\p{{N}}_])', '\\1XXX.XXX.XXX.XXX\\2', 'g')"
     out = f"regexp_replace({out}, '[\\p{{L}}\\p{{N}}_.-]+@[\\p{{L}}\\p{{N}}_.-]+', 'user@domain.com', 'g')"
     out = f"regexp_replace({out}, 'INC\\d+', 'INCXXXXX', 'g')"
     out = f"regexp_replace({out}, 'RITM\\d+', 'RITMXXXXX', 'g')"
     out = f"regexp_replace({out}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}', '2025-XX-XX XX:XX:XX', 'g')"
-    del word
     return out
 
 
