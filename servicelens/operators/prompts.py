@@ -43,7 +43,9 @@ def _ledger_call(model: Callable[[str], str], ledger: str | None):
 
     import pyarrow.fs as pafs
 
-    fs, root = pafs.FileSystem.from_uri(ledger)
+    # Hadoop-style "file:/x" paths are plain local paths for pyarrow.
+    uri = "/" + ledger[len("file:"):].lstrip("/") if ledger.startswith("file:") else ledger
+    fs, root = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
 
     def once(prompt: str) -> str | None:
         key = hashlib.sha256(prompt.encode("utf-8")).hexdigest()

@@ -2,6 +2,6 @@
 
 Every job has the signature `(spark, table_dir, **parameters) -> DataFrame`
 and is lazy unless its purpose is to write (ingest, streams, model stores).
-Modules also carry reference SQL (DuckDB dialect, tables as views by name)
+Modules also carry equivalent SQL (DuckDB dialect, tables as views by name)
 that states the same result independently; the test suite compares the two.
 """

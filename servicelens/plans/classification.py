@@ -85,7 +85,7 @@ def categorize_incidents(spark: SparkSession, table_dir: str, store: str | None
     return spark.read.parquet(done)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 _LABELS_SQL = ", ".join("'" + x.replace("'", "''") + "'" for x in CL.LABELS)
 

@@ -129,7 +129,7 @@ def raw_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "incidents")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 KPI_METRICS_SQL = f"""
 WITH {TICKETS}

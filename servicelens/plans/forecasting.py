@@ -83,7 +83,7 @@ def forecast_alerts(spark: SparkSession, table_dir: str, store: str | None = Non
     return FC.forecast_alerts(read_published(spark, path))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 _SERIES = f"""{TICKETS},
 k AS (SELECT {CAT} AS category, date_trunc('month', created)::DATE AS m FROM t WHERE created IS NOT NULL AND category IS NOT NULL),

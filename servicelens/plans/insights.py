@@ -21,7 +21,7 @@ def change_incident_overlap(spark: SparkSession, table_dir: str, after_hours: in
     return IN.change_incident_overlap(changes(spark, table_dir), tickets(spark, table_dir), after_hours)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 MONTHLY_SLA_TREND_SQL = f"""
 WITH {TICKETS}

@@ -75,7 +75,7 @@ def ask_root_causes(spark: SparkSession, table_dir: str, model: Callable[[str],
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 _MEMBERS = f"""{TICKETS},
 mem AS (SELECT 'performance_issues' AS cluster, * FROM t WHERE contains(lower(short_description), 'performance')

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect)."""
+"""Shared fragments of the equivalent SQL (DuckDB dialect)."""
 
 # Current version of each ticket, decision and change.
 TICKETS = (

@@ -46,7 +46,7 @@ def category_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
     return TX.category_scorecard(tickets(spark, table_dir), lexicon(spark, table_dir))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 # Unicode white space for RE2 (Java's (?U)\s).
 _WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"

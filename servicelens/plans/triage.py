@@ -33,7 +33,7 @@ def triage_by_method(spark: SparkSession, table_dir: str, methods=None) -> DataF
     return TR.triage_by_method(read_table(spark, table_dir, "triage_log"), methods)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 METHOD_DISTRIBUTION_SQL = f"""
 WITH {DECISIONS}

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB over the same Parquet tables)."""
+"""Each job against its equivalent SQL (DuckDB over the same Parquet tables)."""
 
 import pytest
 
@@ -29,7 +29,7 @@ def con(sf_dir):
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_matches_reference_sql(spark, sf_dir, con, module, name):
+def test_matches_equivalent_sql(spark, sf_dir, con, module, name):
     got = spark_rows(getattr(module, name)(spark, sf_dir))
     want = duck_rows(con, getattr(module, name.upper() + "_SQL"))
     assert compare(got, want, name) == []
@@ -41,7 +41,7 @@ ODD = [(dashboard, "kpi_metrics"), (dashboard, "flow_edges"), (dashboard, "resol
 
 
 @pytest.mark.parametrize("module,name", ODD, ids=[n for _, n in ODD])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, module, name):
     got = spark_rows(getattr(module, name)(spark, odd_dir))
     want = duck_rows(duck(odd_dir), getattr(module, name.upper() + "_SQL"))
     assert compare(got, want, name) == []
