@@ -278,22 +278,33 @@ def fit_model(train: DataFrame):
     return pipe.fit(train.where(F.col("label").isNotNull()))
 
 
-def predict(model, t_text: DataFrame) -> DataFrame:
-    """number, predicted_category, confidence (top probability) for every row of (number, text)."""
-    from pyspark.ml.feature import IndexToString
-    from pyspark.ml.functions import vector_to_array
+def with_predictions(model, df: DataFrame, text_col: str = "text", prefix: str = "") -> DataFrame:
+    """`df` plus <prefix>predicted_category and <prefix>confidence (top probability).
 
+    The fitted stages are narrow projections that keep every input column, so
+    predictions are attached to each row without a join (rows may repeat a number).
+    """
     from pyspark.ml import PipelineModel
     from pyspark.ml.feature import StringIndexerModel
+    from pyspark.ml.functions import vector_to_array
 
     labels = next(s for s in model.stages if isinstance(s, StringIndexerModel)).labels
     # Scoring skips the label indexer, which would drop unlabelled rows.
     scorer = PipelineModel(stages=[s for s in model.stages if not isinstance(s, StringIndexerModel)])
-    scored = scorer.transform(t_text)
-    prob = vector_to_array("probability")
-    out = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels).transform(scored)
-    return out.select(
-        "number", "predicted_category", F.array_max(prob).alias("confidence"), F.lit("ML").alias("classification_method")
+    staged = df.withColumnRenamed(text_col, "text") if text_col != "text" else df
+    scored = scorer.transform(staged)
+    names = F.array(*[F.lit(x) for x in labels])
+    out = scored.withColumn(f"{prefix}predicted_category", F.element_at(names, F.col("prediction").cast("int") + 1)).withColumn(
+        f"{prefix}confidence", F.array_max(vector_to_array("probability"))
+    )
+    out = out.drop("words", "tf", "features", "rawPrediction", "probability", "prediction")
+    return out.withColumnRenamed("text", text_col) if text_col != "text" else out
+
+
+def predict(model, t_text: DataFrame) -> DataFrame:
+    """number, predicted_category, confidence (top probability) for every row of (number, text)."""
+    return with_predictions(model, t_text).select(
+        "number", "predicted_category", "confidence", F.lit("ML").alias("classification_method")
     )
 
 
@@ -310,14 +321,13 @@ def cascade(t: DataFrame, rules: DataFrame, model, llm: DataFrame | None, thresh
     """Ticket columns plus predicted_category, classification_method and confidence.
 
     Keyword scores and model predictions are narrow projections of each
-    ticket; the language-model stage is one join on number with replies that
-    are already partitioned by number.
+    row; the language-model stage is one many-to-one join on number with
+    replies that are already partitioned by number.
     """
-    scored = with_keyword_scores(t, rules)
-    ml = predict(model, scored.select("number", keyword_text(t.columns).alias("text"))).select(
-        "number", F.col("predicted_category").alias("_ml_cat"), F.col("confidence").alias("_ml_conf")
-    )
-    scored = scored.join(ml, "number", "left")
+    scored = with_keyword_scores(t, rules).withColumn("_ml_text", keyword_text(t.columns))
+    scored = with_predictions(model, scored, "_ml_text", "_ml_").drop("_ml_text").withColumnRenamed(
+        "_ml_predicted_category", "_ml_cat"
+    ).withColumnRenamed("_ml_confidence", "_ml_conf")
     if llm is not None:
         scored = scored.join(
             llm.select("number", F.col("predicted_category").alias("_llm_cat"), F.col("confidence").alias("_llm_conf")),

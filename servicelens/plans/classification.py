@@ -85,6 +85,46 @@ def categorize_incidents(spark: SparkSession, table_dir: str, store: str | None
     return spark.read.parquet(done)
 
 
+def categorize_exports(spark: SparkSession, table_dir: str, store: str | None = None) -> DataFrame:
+    """Categorise the records of accepted export files, stored under each file's content fingerprint.
+
+    Files whose fingerprint already has a stored categorisation (a re-upload of
+    the same data, in any row order) are not recategorised: their rows are
+    read back from the store by fingerprint and row, keyed to the new file_id.
+    """
+    from servicelens.sources import exports as EX
+    from servicelens.sources.store import path_exists
+
+    root = f"{store or store_root(spark)}/categorized-exports"
+    files = read_table(spark, table_dir, "export_files")
+    records = EX.accepted_records(EX.parse_csv_files(files)).cache()
+    fps = EX.file_fingerprints(records)
+    done = (
+        spark.read.parquet(root).select("fingerprint").distinct()
+        if path_exists(spark, root)
+        else spark.createDataFrame([], "fingerprint string")
+    )
+    todo = fps.where(F.col("file_id") == F.col("first_file_id")).join(done, "fingerprint", "left_anti")
+    rows = EX.contract_rows(records).join(todo.select("file_id", "fingerprint"), "file_id")
+    if rows.limit(1).count():
+        t = tickets(spark, table_dir)
+        lab = CL.labelled(t)
+        train, _ = CL.holdout_split(lab.where(F.col("label").isNotNull()))
+        model = trained_model(spark, train, store)
+        replies = latest_replies(read_table(spark, table_dir, "model_replies"), "classify", ok_only=False)
+        cascaded = CL.cascade(rows, read_table(spark, table_dir, "keyword_rules"), model, CL.llm_classify(replies))
+        # Appending new fingerprints never touches stored ones.
+        cascaded.select("fingerprint", "row_no", "number", "predicted_category", "classification_method", "confidence").write.mode(
+            "append"
+        ).partitionBy("fingerprint").parquet(root)
+    stored = spark.read.parquet(root)
+    out = fps.select("file_id", "fingerprint").join(stored, "fingerprint").select(
+        "file_id", "row_no", "number", "predicted_category", "classification_method", "confidence", "fingerprint"
+    )
+    records.unpersist()
+    return out
+
+
 # ------------------------------------------------------------------ equivalent SQL
 
 _LABELS_SQL = ", ".join("'" + x.replace("'", "''") + "'" for x in CL.LABELS)

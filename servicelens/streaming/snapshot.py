@@ -27,6 +27,16 @@ def read_ticket_table(spark: SparkSession, table_path: str) -> DataFrame:
     return current_tickets(layers).drop("batch_id")
 
 
+def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: int) -> str:
+    """Upsert one batch of ticket versions into the table by number (a new immutable layer).
+
+    Safe to repeat: a batch id whose layer is complete is not written again.
+    Batch jobs call this with their own increasing ids; the stream uses its
+    micro-batch ids.
+    """
+    return write_once(spark, current_tickets(batch), batch_folder(table_path, batch_id))
+
+
 def start_ticket_snapshot(
     spark: SparkSession,
     source_path: str,
@@ -36,7 +46,7 @@ def start_ticket_snapshot(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.sparkSession, current_tickets(batch), batch_folder(table_path, batch_id))
+        upsert_batch(batch.sparkSession, batch, table_path, batch_id)
 
     stream = source_stream(spark, source_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -85,3 +85,12 @@ def test_band_count_reaches_recall():
     b = SM.band_count(0.3, 10, 0.95)
     p = (1 - np.arccos(0.7) / np.pi) ** 10
     assert 1 - (1 - p) ** b >= 0.95 > 1 - (1 - p) ** (b - 1)
+
+
+def test_export_categorisation_is_reused_by_fingerprint(spark, sf_dir):
+    store = tempfile.mkdtemp(prefix="exports-")
+    first = classification.categorize_exports(spark, sf_dir, store)
+    n = first.count()
+    assert n == first.select("file_id", "row_no").distinct().count() > 0
+    again = classification.categorize_exports(spark, sf_dir, store)
+    assert again.exceptAll(first).count() == 0 and again.count() == n
