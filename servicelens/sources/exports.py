@@ -175,3 +175,14 @@ def read_export(content: str | None, file_name: str, delimiter: str = ",") -> tu
     if not records:
         raise ValueError("no data rows")
     return header, records
+
+
+def require_columns(df: DataFrame, required=REQUIRED_HEADERS) -> DataFrame:
+    """Reject an empty ticket frame or one missing a required column (snake_case names), naming them."""
+    names = [snake_case(h) for h in required]
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
+    if df.isEmpty():
+        raise ValueError("no data rows")
+    return df

@@ -206,3 +206,22 @@ def test_join_matcher_handles_edge_punctuation(spark):
     got = {r["number"]: (r["category"], r["confidence"]) for r in CL.keyword_classify_by_join(t, rules).collect()}
     want = {r["number"]: (r["category"], r["confidence"]) for r in CL.keyword_classify(t, rules).collect()}
     assert got == want and got["1"] == ("Software", 1.0) and got["2"] == ("Network", 1.0)
+
+
+def test_kpi_formulas_follow_column_presence(spark):
+    rows = [("INC1", 2.0, True, None), ("INC2", float("nan"), None, True), ("INC3", 4.0, None, None)]
+    t = spark.createDataFrame(rows, "number string, resolve_time double, is_closed boolean, is_critical boolean")
+    r = M.kpi_metrics(t).first()
+    # No created/resolved: mean resolve_time (NaN ignored); no is_resolved: is_closed; no made_sla: 0.
+    assert tuple(r) == (3, 1, 3.0, 33.33, 0.0)
+
+
+def test_required_columns_are_named(spark):
+    from servicelens.sources.exports import require_columns
+
+    df = spark.createDataFrame([("a", "b", "c")], "short_description string, service_offering string, assignment_group string")
+    with pytest.raises(ValueError, match="missing required columns: created"):
+        require_columns(df)
+    empty = spark.createDataFrame([], "short_description string, service_offering string, assignment_group string, created timestamp_ntz")
+    with pytest.raises(ValueError, match="no data rows"):
+        require_columns(empty)
