@@ -141,13 +141,18 @@ def recurring_incident_report(clusters: DataFrame, rca: DataFrame) -> DataFrame:
     return clusters.join(rca, "cluster", "left").select("cluster", "occurrences", "avg_mttr", "rca", "recommendations")
 
 
-def reopen_insights(t: DataFrame, latest_reopen_replies: DataFrame) -> DataFrame:
-    """Per domain with reopened tickets: the count and the model's logged insight (null if none)."""
-    counts = (
+def reopen_counts(t: DataFrame) -> DataFrame:
+    """Per non-null domain: the number of reopened tickets (domains without any are absent)."""
+    return (
         t.where(F.col("last_reopened_at").isNotNull() & F.col("domain").isNotNull())
         .groupBy("domain")
         .agg(F.count(F.lit(1)).alias("reopened"))
     )
+
+
+def reopen_insights(t: DataFrame, latest_reopen_replies: DataFrame) -> DataFrame:
+    """Per domain with reopened tickets: the count and the model's logged insight (null if none)."""
+    counts = reopen_counts(t)
     ins = latest_reopen_replies.select(F.col("subject").alias("domain"), F.col("reply").alias("insight"))
     return counts.join(ins, "domain", "left").select("domain", "reopened", "insight")
 

@@ -61,8 +61,7 @@ def ask_reopen_insights(spark: SparkSession, table_dir: str, model: Callable[[st
     t = tickets(spark, table_dir)
     digest = RC.reopen_digest(t)
     answered = ask_model(spark, digest, model, "reopen-insights")
-    counts = RC.reopen_insights(t, spark.createDataFrame([], "subject string, reply string"))
-    return counts.drop("insight").join(answered.select("domain", F.col("reply").alias("insight")), "domain", "left")
+    return RC.reopen_counts(t).join(answered.select("domain", F.col("reply").alias("insight")), "domain", "left")
 
 
 def ask_root_causes(spark: SparkSession, table_dir: str, model: Callable[[str], str]) -> DataFrame:
