@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.functions.masking import as_text, mask_sensitive
-from servicelens.operators.wordlists import Lexicon, WordLists
+from servicelens.operators.wordlists import Lexicon, WordLists, WordTables
 
 REOPEN_CONTEXT_COLUMNS = (
     "short_description",
@@ -89,11 +89,54 @@ def clean_token_array(text: Column, lists: WordLists) -> Column:
     return _clean(F.split(F.lower(text), r"(?U)\s+"), lists)
 
 
-def clean_tokens(t: DataFrame, lists: WordLists) -> DataFrame:
+def clean_tokens(t: DataFrame, lists: WordLists | WordTables) -> DataFrame:
     text = C.combined_text(available=t.columns)
+    if isinstance(lists, WordTables):
+        return _clean_tokens_by_join(t.select("number", text.alias("_text")), lists)
     return t.select("number", clean_token_array(text, lists).alias("tokens"))
 
 
+# ---------------------------------------------------------------- join paths for large word lists
+
+
+def _lemma_rows(rows: DataFrame, tables: WordTables) -> DataFrame:
+    """(number, pos, tok) -> (number, pos, lemma) after dropping general stop words (joins)."""
+    general = tables.stop_words.where(F.col("list_name") == "general").select(F.col("word").alias("tok")).distinct()
+    kept = rows.where(F.length("tok") >= 3).join(general, "tok", "left_anti")
+    lem = tables.lemma_exceptions.select(F.col("word").alias("tok"), F.col("lemma").alias("_exc")).dropDuplicates(["tok"])
+    return kept.join(lem, "tok", "left").select("number", "pos", F.coalesce("_exc", lemmatize(F.col("tok"), {})).alias("lemma"))
+
+
+def _regroup(rows: DataFrame, value: str) -> DataFrame:
+    """(number, pos, value) -> (number, array of values in position order); bounded by one ticket's text."""
+    return rows.groupBy("number").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", value))), lambda x: x[value]).alias("tokens")
+    )
+
+
+def _clean_tokens_by_join(docs: DataFrame, tables: WordTables) -> DataFrame:
+    rows = docs.select("number", F.posexplode(F.split(F.lower("_text"), r"(?U)\s+")).alias("pos", "tok"))
+    grouped = _regroup(_lemma_rows(rows, tables), "lemma")
+    return docs.select("number").join(grouped, "number", "left").select(
+        "number", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens")
+    )
+
+
+def _bigram_tokens_by_join(pairs: DataFrame, tables: WordTables) -> DataFrame:
+    letters = F.regexp_replace(F.lower("short_description"), "[^a-z]", " ")
+    rows = pairs.select(
+        "number", F.posexplode(F.split(F.trim(letters), r"\s+")).alias("pos", "tok")
+    )
+    lem = _lemma_rows(rows, tables)
+    bigram_stops = tables.stop_words.where(F.col("list_name") == "bigram").select(F.col("word").alias("lemma")).distinct()
+    return _regroup(lem.join(bigram_stops, "lemma", "left_anti"), "lemma")
+
+
+def _pairs_of(tokens: Column) -> Column:
+    k = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.zip_with(F.slice(tokens, 1, k), F.slice(tokens, 2, k), lambda a, b: F.concat_ws(" ", a, b))
+
+
 def bigram_array(text: Column, lists: WordLists) -> Column:
     """Adjacent pairs 'first second' of cleaned a-z tokens within one text."""
     letters = F.regexp_replace(F.lower(text), "[^a-z]", " ")
@@ -103,16 +146,19 @@ def bigram_array(text: Column, lists: WordLists) -> Column:
     return F.zip_with(F.slice(toks, 1, k), F.slice(toks, 2, k), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def bigram_counts(t: DataFrame, lists: WordLists, top: int = 200) -> DataFrame:
+def bigram_counts(t: DataFrame, lists: WordLists | WordTables, top: int = 200) -> DataFrame:
     """Top `top` bigrams per category (count desc, bigram asc), pairs never spanning tickets."""
-    pairs = t.select(C.clean_category().alias("category"), "short_description").where(
+    pairs = t.select("number", C.clean_category().alias("category"), "short_description").where(
         F.col("category").isNotNull() & F.col("short_description").isNotNull()
     )
-    counts = (
-        pairs.select("category", F.explode(bigram_array(F.col("short_description"), lists)).alias("bigram"))
-        .groupBy("category", "bigram")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    if isinstance(lists, WordTables):
+        toks = _bigram_tokens_by_join(pairs, lists)
+        grams = pairs.select("number", "category").join(toks, "number").select(
+            "category", F.explode(_pairs_of(F.col("tokens"))).alias("bigram")
+        )
+    else:
+        grams = pairs.select("category", F.explode(bigram_array(F.col("short_description"), lists)).alias("bigram"))
+    counts = grams.groupBy("category", "bigram").agg(F.count(F.lit(1)).alias("n"))
     # row_number <= top becomes a partial WindowGroupLimit before the shuffle: a category
     # never brings more than `top` rows per partition into one task.
     w = Window.partitionBy("category").orderBy(F.col("n").desc(), F.col("bigram").asc())
@@ -166,8 +212,53 @@ def sentiment_struct(words: Column, lex: Lexicon) -> Column:
     return F.struct(polarity.cast("double").alias("polarity"), subjectivity.cast("double").alias("subjectivity"))
 
 
-def with_sentiment(t: DataFrame, lex: Lexicon) -> DataFrame:
+def _normalized_lexicon(lexicon: DataFrame) -> DataFrame:
+    """Lower-cased lexicon; when two entries coincide, the one already in lower case wins."""
+    w = Window.partitionBy(F.lower("word")).orderBy((F.col("word") == F.lower("word")).desc(), F.col("word"))
+    return (
+        lexicon.withColumn("_r", F.row_number().over(w))
+        .where("_r = 1")
+        .select(F.lower("word").alias("w"), "kind", "polarity", "subjectivity", "multiplier")
+    )
+
+
+def _sentiment_by_join(t: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(number, polarity, subjectivity) with the lexicon joined instead of compiled."""
+    lex = _normalized_lexicon(lexicon)
+    staged = t.select("number", _words(C.combined_text(available=t.columns)).alias("_words"))
+    rows = staged.select(
+        "number",
+        F.explode(
+            F.transform("_words", lambda x, i: F.struct(x.alias("w"), F.get("_words", i - 1).alias("p1"), F.get("_words", i - 2).alias("p2")))
+        ).alias("r"),
+    ).select("number", "r.w", "r.p1", "r.p2")
+    pol = lex.where(F.col("kind") == "polarity").select("w", F.col("polarity").cast("bigint").alias("pol"), F.col("subjectivity").cast("bigint").alias("sub"))
+    inten = lex.where(F.col("kind") == "intensifier").select(F.col("w").alias("p1"), F.coalesce(F.col("multiplier"), F.lit(100)).cast("bigint").alias("mult"))
+    negs = lex.where(F.col("kind") == "negation").select(F.col("w").alias("negw"), F.lit(True).alias("_neg"))
+    hits = rows.join(pol, "w").join(inten, "p1", "left")
+    hits = hits.withColumn("negw", F.when(F.col("mult").isNotNull(), F.col("p2")).otherwise(F.col("p1"))).join(negs, "negw", "left")
+    negated = F.coalesce(F.col("_neg"), F.lit(False)) | F.coalesce(F.col("negw").endswith("n't"), F.lit(False))
+    mult = F.coalesce("mult", F.lit(100))
+    scored = hits.select(
+        "number",
+        (F.col("pol") * mult * F.when(negated, F.lit(-50)).otherwise(F.lit(100))).alias("p"),
+        (F.col("sub") * mult).alias("s"),
+    )
+    agg = scored.groupBy("number").agg(F.sum("p").alias("_p"), F.sum("s").alias("_s"), F.count(F.lit(1)).alias("_k"))
+    return agg.select(
+        "number",
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_p") / F.col("_k") / F.lit(1e6))).alias("polarity"),
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_s") / F.col("_k") / F.lit(1e4))).alias("subjectivity"),
+    )
+
+
+def with_sentiment(t: DataFrame, lex: Lexicon | DataFrame) -> DataFrame:
     """Add polarity and subjectivity of the combined ticket text (words computed once per ticket)."""
+    if isinstance(lex, DataFrame):
+        scores = _sentiment_by_join(t, lex)
+        return t.join(scores, "number", "left").withColumn("polarity", F.coalesce("polarity", F.lit(0.0))).withColumn(
+            "subjectivity", F.coalesce("subjectivity", F.lit(0.0))
+        )
     staged = t.withColumn("_words", _words(C.combined_text(available=t.columns)))
     staged = staged.withColumn("_sent", sentiment_struct(F.col("_words"), lex))
     return (

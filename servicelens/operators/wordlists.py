@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from servicelens.session import collect_bounded
+from servicelens.session import collect_bounded, small_enough
 
 MAX_LIST_ROWS = 50_000
 
@@ -63,3 +63,23 @@ class Lexicon:
             elif r["kind"] == "negation":
                 neg.add(w)
         return Lexicon(pol, subj, inten, frozenset(neg))
+
+
+@dataclass(frozen=True)
+class WordTables:
+    """Word lists kept as DataFrames, for lists too large to compile into expressions."""
+
+    stop_words: DataFrame
+    lemma_exceptions: DataFrame
+
+
+def word_lists_for(stop_words: DataFrame, lemma_exceptions: DataFrame):
+    """Compiled lists when both tables are within the bound, otherwise the tables themselves."""
+    if small_enough(stop_words, MAX_LIST_ROWS) and small_enough(lemma_exceptions, MAX_LIST_ROWS):
+        return WordLists.from_tables(stop_words, lemma_exceptions)
+    return WordTables(stop_words, lemma_exceptions)
+
+
+def lexicon_for(lexicon: DataFrame):
+    """A compiled Lexicon when the table is within the bound, otherwise the table itself."""
+    return Lexicon.from_table(lexicon) if small_enough(lexicon, MAX_LIST_ROWS) else lexicon

@@ -1,0 +1,35 @@
+"""Word lists too large to compile take a join path that gives the same results."""
+
+import pytest
+
+from servicelens.operators import text as TX
+from servicelens.operators.wordlists import Lexicon, WordLists, WordTables
+from servicelens.sources.tables import read_table, tickets
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, sf_dir):
+    t = tickets(spark, sf_dir)
+    sw, le = read_table(spark, sf_dir, "stop_words"), read_table(spark, sf_dir, "lemma_exceptions")
+    lx = read_table(spark, sf_dir, "sentiment_lexicon")
+    return t, WordLists.from_tables(sw, le), WordTables(sw, le), Lexicon.from_table(lx), lx
+
+
+def _same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_tokens(inputs):
+    t, wl, wt, _, _ = inputs
+    _same(TX.clean_tokens(t, wl), TX.clean_tokens(t, wt))
+
+
+def test_bigrams(inputs):
+    t, wl, wt, _, _ = inputs
+    _same(TX.bigram_counts(t, wl), TX.bigram_counts(t, wt))
+
+
+def test_sentiment(inputs):
+    t, _, _, lex, lx = inputs
+    _same(TX.sentiment_scores(t, lex), TX.sentiment_scores(t, lx))
+    _same(TX.category_scorecard(t, lex), TX.category_scorecard(t, lx))
