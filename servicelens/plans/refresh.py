@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import metrics as M
 from servicelens.operators import text as TX
-from servicelens.operators.wordlists import Lexicon, WordLists
+from servicelens.operators.wordlists import lexicon_for, word_lists_for
 from servicelens.session import new_run_dir
 from servicelens.sources.tables import read_table, tickets
 
@@ -55,8 +55,8 @@ def dashboard_refresh(
     M.filter_domain(t, domain).write.parquet(f"{run}/tickets")
     base = spark.read.parquet(f"{run}/tickets")
     panels = dict(PANELS)
-    lists = WordLists.from_tables(read_table(spark, table_dir, "stop_words"), read_table(spark, table_dir, "lemma_exceptions"))
-    lex = Lexicon.from_table(read_table(spark, table_dir, "sentiment_lexicon"))
+    lists = word_lists_for(read_table(spark, table_dir, "stop_words"), read_table(spark, table_dir, "lemma_exceptions"))
+    lex = lexicon_for(read_table(spark, table_dir, "sentiment_lexicon"))
     panels["bigram_counts"] = lambda x: TX.bigram_counts(x, lists)
     panels["sentiment_summary"] = lambda x: TX.sentiment_summary(x, lex)
     panels["category_scorecard"] = lambda x: TX.category_scorecard(x, lex)
