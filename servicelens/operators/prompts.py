@@ -14,15 +14,17 @@ written once and read back, so downstream actions never call the model.
 
 from __future__ import annotations
 
-import sys
-
 import hashlib
 import json
+import sys
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from servicelens.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -30,14 +32,24 @@ ship_with_tasks(sys.modules[__name__])
 REPLY_SCHEMA = "prompt_id string, prompt string, reply string"
 
 
-def _ledger_call(model: Callable[[str], str], ledger: str | None):
-    def ask(prompt: str) -> str | None:
+def _ledger_call(model: Callable[[str], str], ledger: str | None, timeout_s: float | None):
+    def call(prompt: str) -> str | None:
         try:
             out = model(prompt)
         except Exception:
             return None
         return out if isinstance(out, str) else None
 
+    def ask(prompt: str) -> str | None:
+        if timeout_s is None:
+            return call(prompt)
+        # A call that outlives the timeout counts as failed; its thread is left to finish on its own.
+        box: list = []
+        worker = threading.Thread(target=lambda: box.append(call(prompt)), daemon=True)
+        worker.start()
+        worker.join(timeout_s)
+        return box[0] if box else None
+
     if ledger is None:
         return ask
 
@@ -73,17 +85,22 @@ def complete_prompts(
     concurrency: int = 8,
     ledger: str | None = None,
     replies_path: str | None = None,
+    timeout_s: float | None = 60.0,
+    calls_per_task: int = 1,
 ) -> DataFrame:
-    """`prompts` plus a `reply` column (null on failure), one model call per distinct prompt."""
+    """`prompts` plus a `reply` column (null on failure or timeout), one model call per distinct prompt.
+
+    `concurrency` tasks answer prompts, each making up to `calls_per_task` calls at once.
+    """
     distinct = prompts.select(F.col(prompt_col).alias("prompt")).where(F.col("prompt").isNotNull()).distinct()
     distinct = distinct.select(F.sha2("prompt", 256).alias("prompt_id"), "prompt")
 
     def answer(batches):
-        ask = _ledger_call(model, ledger)
-        for pdf in batches:
-            yield pd.DataFrame(
-                {"prompt_id": pdf["prompt_id"], "prompt": pdf["prompt"], "reply": [ask(p) for p in pdf["prompt"]]}
-            )
+        ask = _ledger_call(model, ledger, timeout_s)
+        with ThreadPoolExecutor(max_workers=max(1, calls_per_task)) as pool:
+            for pdf in batches:
+                replies = list(pool.map(ask, pdf["prompt"]))
+                yield pd.DataFrame({"prompt_id": pdf["prompt_id"], "prompt": pdf["prompt"], "reply": replies})
 
     replies = distinct.repartition(concurrency, "prompt_id").mapInPandas(answer, REPLY_SCHEMA)
     if replies_path is not None:

@@ -11,11 +11,10 @@ records.
 
 from __future__ import annotations
 
-import sys
-
 import csv
 import io
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame

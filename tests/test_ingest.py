@@ -107,3 +107,25 @@ def test_workbook_reader(spark):
     files = spark.createDataFrame([(9, bytearray(_workbook()))], "file_id bigint, content binary")
     got = XL.parse_workbooks(files).first()
     assert list(got["header"]) == header and [list(r) for r in got["records"]] == records
+
+
+def test_prompt_completion_nulls_failures_and_timeouts(spark):
+    import time
+
+    from servicelens.operators.prompts import complete_prompts
+
+    def model(prompt: str) -> str:
+        # A made-up model: echoes, fails on "bad", hangs on "slow".
+        if prompt == "bad":
+            raise RuntimeError("no answer")
+        if prompt == "slow":
+            time.sleep(5)
+        return prompt.upper()
+
+    ledger = tempfile.mkdtemp(prefix="ledger-")
+    df = spark.createDataFrame([("a",), ("a",), ("bad",), ("slow",), (None,)], "prompt string")
+    got = {r["prompt"]: r["reply"] for r in complete_prompts(df, model, timeout_s=1.0, ledger=ledger, calls_per_task=2).collect()}
+    assert got == {"a": "A", "bad": None, "slow": None, None: None}
+    # The ledger remembers every call: a second run answers "a" from it and never calls again.
+    again = {r["prompt"]: r["reply"] for r in complete_prompts(df, lambda p: "other", ledger=ledger).collect()}
+    assert again["a"] == "A" and again["bad"] is None
