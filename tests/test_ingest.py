@@ -129,3 +129,12 @@ def test_prompt_completion_nulls_failures_and_timeouts(spark):
     # The ledger remembers every call: a second run answers "a" from it and never calls again.
     again = {r["prompt"]: r["reply"] for r in complete_prompts(df, lambda p: "other", ledger=ledger).collect()}
     assert again["a"] == "A" and again["bad"] is None
+
+
+def test_csv_download_keeps_awkward_text(spark):
+    # Made-up values: a lone carriage return, a CRLF, quotes with padding, empty text, null, a tab.
+    rows = [("1", "a\rb"), ("2", "c\r\nd"), ("3", ' lead "q", trail '), ("4", ""), ("5", None), ("6", "\ttab")]
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    ingest.write_tickets_csv(spark.createDataFrame(rows, "number string, v string"), path)
+    back = {r["number"]: r["v"] for r in ingest.read_tickets_csv(spark, path).collect()}
+    assert back == {"1": "a\rb", "2": "c\r\nd", "3": ' lead "q", trail ', "4": None, "5": None, "6": "\ttab"}
