@@ -33,8 +33,8 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows (reads at most max_rows + 1)."""
-    return len(df.limit(max_rows + 1).collect()) <= max_rows
+    """True when `df` has at most `max_rows` rows (counts at most max_rows + 1; no rows reach the driver)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
