@@ -48,3 +48,17 @@ def test_batch_upserts_in_any_order_give_the_snapshot(spark, sf_dir):
     got = SN.read_ticket_table(spark, table).drop("resolve_time", "business_resolve_time")
     want = current_tickets(inc).drop("resolve_time", "business_resolve_time")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_each_flow_stage_sums_to_the_complete_tickets(spark, sf_dir):
+    t = current_tickets(read_table(spark, sf_dir, "incidents"))
+    complete = (
+        t.where(F.col("channel").isNotNull() & F.col("priority").isNotNull() & F.col("incident_state").isNotNull())
+        .where(F.regexp_replace("category", r"(?U)^\s+|\s+$", "").isNotNull())
+        .count()
+    )
+    sums = {r["stage"]: r["n"] for r in M.flow_edges(t).groupBy("stage").agg(F.sum("tickets").alias("n")).collect()}
+    assert sums == {1: complete, 2: complete, 3: complete}
+    nodes = M.flow_nodes(t).orderBy("node_id").collect()
+    assert [r["node_id"] for r in nodes] == list(range(len(nodes)))
+    assert [r["stage"] for r in nodes] == sorted(r["stage"] for r in nodes)
