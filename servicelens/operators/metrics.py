@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.operators.quantiles import approx_group_quantiles, exact_group_quantiles
+from servicelens.session import bounded_broadcast
 
 CLOSED_STATES = ("Resolved", "Closed", "Canceled")
 
@@ -239,8 +240,8 @@ def resolution_box_stats(t: DataFrame, category: str) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    # One row per priority: a small, bounded side.
-    w = values.join(F.broadcast(fences), "priority").groupBy("priority").agg(
+    # One row per priority: broadcast after a size check, shuffled otherwise.
+    w = values.join(bounded_broadcast(fences.cache(), 100_000), "priority").groupBy("priority").agg(
         F.min(F.when(F.col("hours") >= F.col("_lo"), F.col("hours"))).alias("lower_whisker"),
         F.max(F.when(F.col("hours") <= F.col("_hi"), F.col("hours"))).alias("upper_whisker"),
         F.count_if((F.col("hours") < F.col("_lo")) | (F.col("hours") > F.col("_hi"))).alias("outliers"),
