@@ -34,6 +34,7 @@ def topic_words(cv, lda, top: int = 10) -> DataFrame:
         (F.col("topic") + 1).cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
     ).select("topic", (F.col("pos") + 1).cast("int").alias("term_rank"), F.col("tw.termIndices").alias("term_index"), F.col("tw.termWeights").alias("weight"))
+    # The vocabulary holds at most vocab_size terms (the model bounds it).
     return ex.join(F.broadcast(vocab_df), "term_index").select("topic", "term_rank", "word", "weight")
 
 
