@@ -1,0 +1,38 @@
+"""Property: Spark's masking agrees with Python's `re` on the same five rules."""
+
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from servicelens.functions.masking import mask_sensitive
+
+# The same rules in Python's Unicode-aware re syntax.
+PY_RULES = [
+    (r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b", "XXX.XXX.XXX.XXX"),
+    (r"[\w.-]+@[\w.-]+", "user@domain.com"),
+    (r"INC\d+", "INCXXXXX"),
+    (r"RITM\d+", "RITMXXXXX"),
+    (r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}", "2025-XX-XX XX:XX:XX"),
+]
+
+
+def py_mask(s: str) -> str:
+    for p, r in PY_RULES:
+        s = re.sub(p, r, s)
+    return s
+
+
+pieces = st.sampled_from(
+    ["10.0.0.1", "999.1.1.1", "1.2.3", "josé@exämple.com.", "a.b-c@d.e", "@", "INC0042", "inc12", "RITM7",
+     "2023-01-05T10:43:34", "2023-01-05 10:43:34", " ", ".", "-", "é", "x", "7", "\n", "_", "ü1", "ÄÖ"]
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(parts=st.lists(pieces, min_size=1, max_size=12))
+def test_spark_masking_matches_python(spark, parts):
+    text = "".join(parts)
+    got = spark.createDataFrame([(text,)], "t string").select(mask_sensitive(F.col("t"))).first()[0]
+    assert got == py_mask(text)
