@@ -30,6 +30,8 @@ def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str,
     if names:
         EX.ticket_rows(records, names).write.mode("append").parquet(table_path)
     parsed.unpersist()
+    if not path_exists(spark, table_path):  # nothing accepted yet
+        return spark.createDataFrame([], "file_id bigint, row_no bigint")
     return spark.read.parquet(table_path)
 
 
@@ -37,13 +39,17 @@ def ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | None = No
     run = run_dir or new_run_dir(spark, "ingest-exports")
     files = read_table(spark, table_dir, "export_files")
     table = ingest_export_files(spark, files, f"{run}/tickets", f"{run}/rejects")
-    cols = [c for c, _ in EX.INGEST_COLUMNS]
+    return contract_view(table)
+
+
+def contract_view(table: DataFrame) -> DataFrame:
+    """The standard ticket columns of an ingested table; columns no export carried are null."""
     present = set(table.columns)
-    return table.select(
-        "file_id", "row_no", *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in cols]
-    ).withColumn("created", F.col("created").cast("timestamp_ntz")).withColumn(
-        "resolved", F.col("resolved").cast("timestamp_ntz")
-    )
+    cols = []
+    for c, header in EX.INGEST_COLUMNS:
+        kind = "timestamp_ntz" if header in EX.TIMESTAMP_HEADERS else "string"
+        cols.append((F.col(c) if c in present else F.lit(None)).cast(kind).alias(c))
+    return table.select("file_id", "row_no", *cols)
 
 
 def export_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:

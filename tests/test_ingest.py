@@ -138,3 +138,15 @@ def test_csv_download_keeps_awkward_text(spark):
     ingest.write_tickets_csv(spark.createDataFrame(rows, "number string, v string"), path)
     back = {r["number"]: r["v"] for r in ingest.read_tickets_csv(spark, path).collect()}
     assert back == {"1": "a\rb", "2": "c\r\nd", "3": ' lead "q", trail ', "4": None, "5": None, "6": "\ttab"}
+
+
+def test_no_accepted_file_gives_an_empty_table(spark):
+    # Made-up uploads that are all unusable.
+    files = spark.createDataFrame(
+        [(1, "a.txt", "x"), (2, "b.csv", None), (3, "c.csv", "Short description\nx\n")], "file_id bigint, file_name string, content string"
+    )
+    run = tempfile.mkdtemp(prefix="ingest-empty-")
+    table = ingest.ingest_export_files(spark, files, f"{run}/t", f"{run}/r")
+    out = ingest.contract_view(table)
+    assert out.count() == 0 and out.columns[:3] == ["file_id", "row_no", "number"]
+    assert spark.read.parquet(f"{run}/r").count() == 3
