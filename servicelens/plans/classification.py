@@ -117,11 +117,17 @@ def categorize_exports(spark: SparkSession, table_dir: str, store: str | None =
         cascaded.select("fingerprint", "row_no", "number", "predicted_category", "classification_method", "confidence").write.mode(
             "append"
         ).partitionBy("fingerprint").parquet(root)
+    records.unpersist()
+    if not path_exists(spark, root):  # no accepted export yet
+        return spark.createDataFrame(
+            [],
+            "file_id bigint, row_no bigint, number string, predicted_category string, "
+            "classification_method string, confidence double, fingerprint string",
+        )
     stored = spark.read.parquet(root)
     out = fps.select("file_id", "fingerprint").join(stored, "fingerprint").select(
         "file_id", "row_no", "number", "predicted_category", "classification_method", "confidence", "fingerprint"
     )
-    records.unpersist()
     return out
 
 
