@@ -105,7 +105,7 @@ def categorize_exports(spark: SparkSession, table_dir: str, store: str | None =
         else spark.createDataFrame([], "fingerprint string")
     )
     todo = fps.where(F.col("file_id") == F.col("first_file_id")).join(done, "fingerprint", "left_anti")
-    rows = EX.contract_rows(records).join(todo.select("file_id", "fingerprint"), "file_id")
+    rows = EX.standard_rows(records).join(todo.select("file_id", "fingerprint"), "file_id")
     if rows.limit(1).count():
         t = tickets(spark, table_dir)
         lab = CL.labelled(t)

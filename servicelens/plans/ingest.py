@@ -39,10 +39,10 @@ def ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | None = No
     run = run_dir or new_run_dir(spark, "ingest-exports")
     files = read_table(spark, table_dir, "export_files")
     table = ingest_export_files(spark, files, f"{run}/tickets", f"{run}/rejects")
-    return contract_view(table)
+    return standard_view(table)
 
 
-def contract_view(table: DataFrame) -> DataFrame:
+def standard_view(table: DataFrame) -> DataFrame:
     """The standard ticket columns of an ingested table; columns no export carried are null."""
     present = set(table.columns)
     cols = []

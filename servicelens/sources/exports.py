@@ -143,7 +143,7 @@ INGEST_COLUMNS = (
 )
 
 
-def contract_rows(records: DataFrame) -> DataFrame:
+def standard_rows(records: DataFrame) -> DataFrame:
     """The standard ticket columns of every accepted record (absent columns give null)."""
     return records.select("file_id", "row_no", *[typed_value(h).alias(c) for c, h in INGEST_COLUMNS])
 

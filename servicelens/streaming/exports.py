@@ -35,7 +35,7 @@ def start_export_ingest(
         rejects = verdicts.where(~F.col("accepted")).select("file_id", "file_name", "reason")
         write_once(s, rejects, batch_folder(rejects_path, batch_id))
         records = EX.accepted_records(parsed)
-        write_once(s, EX.contract_rows(records), batch_folder(table_path, batch_id))
+        write_once(s, EX.standard_rows(records), batch_folder(table_path, batch_id))
         parsed.unpersist()
 
     stream = source_stream(spark, source_path, max_files_per_trigger)

@@ -37,7 +37,7 @@ def test_rejects_carry_reasons(spark):
     v = {r["file_id"]: r["reason"] for r in EX.judged(files, parsed).collect()}
     assert v[1] is None and v[2] == "missing required columns: Created" and v[3] == "no data rows"
     assert v[4] == "unsupported file type" and v[5] == "unsupported file type"
-    rows = EX.contract_rows(EX.accepted_records(parsed)).collect()
+    rows = EX.standard_rows(EX.accepted_records(parsed)).collect()
     assert len(rows) == 1 and rows[0]["short_description"] == 'a, "b"' and str(rows[0]["created"]) == "2023-01-05 10:43:00"
     assert rows[0]["number"] is None and rows[0]["priority"] == "1"
     with pytest.raises(ValueError, match="missing required columns"):
@@ -147,6 +147,6 @@ def test_no_accepted_file_gives_an_empty_table(spark):
     )
     run = tempfile.mkdtemp(prefix="ingest-empty-")
     table = ingest.ingest_export_files(spark, files, f"{run}/t", f"{run}/r")
-    out = ingest.contract_view(table)
+    out = ingest.standard_view(table)
     assert out.count() == 0 and out.columns[:3] == ["file_id", "row_no", "number"]
     assert spark.read.parquet(f"{run}/r").count() == 3
