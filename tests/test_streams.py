@@ -46,8 +46,16 @@ def test_alert_stream_never_repeats_a_number(spark, sf_dir):
     run_to_end(AL.start_priority_alerts(spark, f"{root}/src", sink, ck, interval_minutes=None))
     alerts = AL.read_alerts(spark, sink)
     assert alerts.count() == alerts.select("number").distinct().count() > 0
-    matching = inc.where(F.lower("priority").contains("critical") | F.lower("priority").contains("high")).select("number")
+    hit = (F.lower("priority").contains("critical") | F.lower("priority").contains("high")) & F.col("opened").isNotNull()
+    matching = inc.where(hit).select("number")
     assert alerts.select("number").subtract(matching).count() == 0
+    # Must appear: every matching number of the first chunk, and second-chunk numbers whose
+    # opened is within 7 days of the greatest opened read in the first chunk.
+    first = inc.where(F.col("number") < "INC0000001500")
+    latest = first.agg(F.max("opened")).first()[0]
+    second_ok = inc.where((F.col("number") >= "INC0000001500") & hit & (F.col("opened") >= F.lit(latest) - F.expr("INTERVAL 7 DAYS")))
+    must = first.where(hit).select("number").union(second_ok.select("number")).distinct()
+    assert must.subtract(alerts.select("number")).count() == 0
 
 
 def test_alert_stream_single_pass_alerts_every_matching_ticket(spark, sf_dir):
