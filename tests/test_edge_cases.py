@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicelens.functions.masking import mask_sensitive
+from servicelens.functions import columns as C
 from servicelens.operators import classify as CL
 from servicelens.operators import forecast as FC
 from servicelens.operators import metrics as M
@@ -225,3 +226,23 @@ def test_required_columns_are_named(spark):
     empty = spark.createDataFrame([], "short_description string, service_offering string, assignment_group string, created timestamp_ntz")
     with pytest.raises(ValueError, match="no data rows"):
         require_columns(empty)
+
+
+def test_junk_created_is_null_counted_but_not_trended(spark):
+    raw = spark.createDataFrame([("INC1", "junk"), ("INC2", "2024-01-07 23:00:00")], "number string, created_text string")
+    t = raw.select("number", C.parse_timestamp("created_text").alias("created")).withColumn("category", F.lit("Network"))
+    assert [r["created"] for r in t.orderBy("number").collect()] == [None, ts("2024-01-07 23:00:00")]
+    assert M.kpi_metrics(t).first()["total_incidents"] == 2
+    assert M.daily_trend(t).first()["tickets"] == 1
+
+
+def test_all_text_null_gives_empty_text_neutral_and_no_tokens(spark):
+    cols = "number string, short_description string, additional_comments string, work_notes string, comments_and_work_notes string, description string"
+    t = spark.createDataFrame([("INC1", None, None, None, None, None)], cols)
+    lex = Lexicon(polarity={"good": 70}, subjectivity={"good": 60})
+    assert TX.sentiment_scores(t, lex).first()[1:] == (0.0, 0.0)
+    assert TX.clean_tokens(t, LISTS).first()["tokens"] == []
+    assert M.ticket_features(
+        t.withColumn("created", F.lit(None).cast("timestamp_ntz")).withColumn("resolved", F.lit(None).cast("timestamp_ntz"))
+        .withColumn("made_sla", F.lit(None).cast("string")).withColumn("last_reopened_at", F.lit(None).cast("timestamp_ntz"))
+    ).first()["text"] == ""
