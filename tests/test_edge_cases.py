@@ -246,3 +246,18 @@ def test_all_text_null_gives_empty_text_neutral_and_no_tokens(spark):
         t.withColumn("created", F.lit(None).cast("timestamp_ntz")).withColumn("resolved", F.lit(None).cast("timestamp_ntz"))
         .withColumn("made_sla", F.lit(None).cast("string")).withColumn("last_reopened_at", F.lit(None).cast("timestamp_ntz"))
     ).first()["text"] == ""
+
+
+def test_weekday_counts_has_seven_rows_with_null_for_empty_days(spark):
+    rows = [("INC1", ts("2024-01-01 09:00:00"), None, None, None, None, None, None, None),
+            ("INC2", ts("2024-01-08 10:00:00"), None, None, None, None, None, None, None)]
+    got = [(r["weekday"], r["day_no"], r["tickets"]) for r in M.weekday_counts(T(spark, rows)).orderBy("day_no").collect()]
+    days = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    assert got == [(d, i + 1, 2 if i == 0 else None) for i, d in enumerate(days)]
+
+
+def test_heatmap_zero_fills_observed_grid(spark):
+    rows = [("INC1", ts("2024-01-01 09:00:00"), None, None, None, None, "P1", None, None),
+            ("INC2", ts("2024-01-02 14:00:00"), None, None, None, None, "P2", None, None)]
+    got = {(r["weekday"], r["hour"]): r["tickets"] for r in M.weekday_hour_heatmap(T(spark, rows)).collect()}
+    assert got == {("Monday", 9): 1, ("Monday", 14): 0, ("Tuesday", 9): 0, ("Tuesday", 14): 1}
