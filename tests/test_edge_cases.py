@@ -261,3 +261,19 @@ def test_heatmap_zero_fills_observed_grid(spark):
             ("INC2", ts("2024-01-02 14:00:00"), None, None, None, None, "P2", None, None)]
     got = {(r["weekday"], r["hour"]): r["tickets"] for r in M.weekday_hour_heatmap(T(spark, rows)).collect()}
     assert got == {("Monday", 9): 1, ("Monday", 14): 0, ("Tuesday", 9): 0, ("Tuesday", 14): 1}
+
+
+def test_period_report_without_previous_tickets(spark):
+    base = ts("2024-03-01 08:00:00")
+    rows = [(f"INC{i}", base + dt.timedelta(days=i), base + dt.timedelta(days=i, hours=2), None, None, None, None, None, None) for i in range(3)]
+    r = M.period_report(T(spark, rows), days=30).first()
+    assert (r["period_start"], r["period_end"]) == (dt.date(2024, 2, 3), dt.date(2024, 3, 3))
+    assert (r["tickets"], r["prev_tickets"], r["ticket_change_pct"], r["mttr_hours"]) == (3, 0, None, 2.0)
+    assert r["prev_mttr_hours"] is None and r["mttr_change_pct"] is None
+
+
+def test_method_filter_names_null_explicitly(spark):
+    d = spark.createDataFrame([(1, "ML"), (2, None), (3, "LLM")], "triage_id bigint, classification_method string")
+    assert sorted(r[0] for r in M.filter_methods(d, ["ML"]).collect()) == [1]
+    assert sorted(r[0] for r in M.filter_methods(d, ["ML", None]).collect()) == [1, 2]
+    assert sorted(r[0] for r in M.filter_methods(d, None).collect()) == [1, 2, 3]
