@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.llm import decontaminate, language, lines, neighbours, quality, repeats, simhash, subwords, wordmodel
+from servicelens.llm import decontaminate, language, lines, maintext, neighbours, quality, repeats, simhash, subwords, wordmodel
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +38,10 @@ def subword_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
     return subwords.report(_table(spark, folder, "documents"), tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return maintext.report(_table(spark, folder, "pages"))
+
+
 def word_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return wordmodel.report(_table(spark, folder, "documents"))
 
