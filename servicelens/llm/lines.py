@@ -72,21 +72,29 @@ class LineIndex:
 
 
 def drop_shared_lines(
-    documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES
+    documents: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
+    batches: int = BATCHES,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Drop lines found in at least `min_documents` documents from all of them but the one with the greatest doc_id.
 
     Lines are compared without ASCII white space at their ends and with A-Z
     lower-cased; only lines with `min_chars` or more characters then are
     dropped, each time they occur. Returns `doc_id`, `text` (the other lines,
-    joined by newlines), `n_lines` (before dropping) and `n_dropped`, one row
-    per input row.
+    joined by newlines), `n_lines` (before dropping), `n_dropped` and the
+    columns named in `carry`, one row per input row.
 
     Null and empty texts are one empty line. Rows without a doc_id are kept
     whole and not counted; rows that repeat a doc_id count as one document.
     Other columns are ignored.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("string").alias("text"),
+        F.struct(F.lit(True).alias("_"), *(documents[c] for c in carry)).alias("carried"),
+    )
     each = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     key = _line_key(F.col("line"))
     long = each.select("doc_id", "at", key.alias("line")).where(F.char_length("line") >= min_chars)
@@ -98,7 +106,7 @@ def drop_shared_lines(
     shared = written(index.shared(min_documents), "shared-lines")
     dropped = lines.join(shared, _KEY).where("doc_id < last").groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
 
-    def keep(ids, texts, dropped):
+    def keep(ids, texts, dropped, carried):
         kept, n_lines, n_dropped = [], [], []
         for text, gone in zip(texts_of(texts), dropped):
             parts = text.split(b"\n")
@@ -109,10 +117,12 @@ def drop_shared_lines(
             kept.append(b"\n".join(compress(parts, stay)))
             n_lines.append(len(parts))
             n_dropped.append(len(parts) - int(stay.sum()))
-        return {"doc_id": ids, "text": pa.array(kept, pa.binary()), "n_lines": n_lines, "n_dropped": n_dropped}
+        return {"doc_id": ids, "text": pa.array(kept, pa.binary()), "n_lines": n_lines, "n_dropped": n_dropped, "carried": carried}
 
-    joined = docs.join(written(dropped, "dropped-lines"), "doc_id", "left").select("doc_id", "text", "dropped")
-    return map_columns(joined, keep, "doc_id long, text string, n_lines long, n_dropped long")
+    joined = docs.join(written(dropped, "dropped-lines"), "doc_id", "left").select("doc_id", "text", "dropped", "carried")
+    carried = docs.schema["carried"].dataType.simpleString()
+    kept = map_columns(joined, keep, f"doc_id long, text string, n_lines long, n_dropped long, carried {carried}")
+    return kept.select("doc_id", "text", "n_lines", "n_dropped", *(F.col(f"carried.{c}").alias(c) for c in carry))
 
 
 def report(documents: DataFrame) -> DataFrame:

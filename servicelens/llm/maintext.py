@@ -53,7 +53,7 @@ class _Page(HTMLParser):
         self.parents, self.tags, self.signs, self.texts, self.linked = [-1], ["html"], [0], [None], [0]
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.counts: dict[str, int] = {"html": 1}
-        self.run = -1
+        self.run, self.hidden = -1, 0
         self.feed(html)
         self.close()
 
@@ -69,6 +69,7 @@ class _Page(HTMLParser):
         while len(self.open) > 1:
             name = self.open.pop()[0]
             self.counts[name] -= 1
+            self.hidden -= name in HIDDEN
             if name not in INLINE:
                 self.run = -1
             if name == tag:
@@ -101,6 +102,7 @@ class _Page(HTMLParser):
             node = self.open[-1][1]
         self.open.append((tag, node))
         self.counts[tag] = self.counts.get(tag, 0) + 1
+        self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body") and self.counts.get(tag):
@@ -109,7 +111,7 @@ class _Page(HTMLParser):
             self.run = -1
 
     def handle_data(self, data: str) -> None:
-        if any(self.counts.get(tag) for tag in HIDDEN):
+        if self.hidden:
             return
         if self.run < 0:
             if data.isspace():
