@@ -14,7 +14,8 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.llm.arrow import map_columns, texts_of
@@ -26,12 +27,30 @@ BATCHES = 4
 RUNS_PER_LEVEL = 2
 
 _KEY = ["key", "check"]
-_SPACE = " \t\n\x0b\f\r"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_SPACE = b" \t\n\x0b\f\r"
 
 
-def _line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(_SPACE)), _UPPER, _LOWER)
+def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each line of `min_chars` or more characters: doc_id, at, hash (key and check), and whether it is new in its text."""
+
+    def split(ids, texts):
+        rows, at, digests, new = [], [], [], []
+        for row, text in enumerate(texts_of(texts)):
+            seen = set()
+            for number, line in enumerate(text.split(b"\n")):
+                line = line.strip(_SPACE).lower()
+                if len(line) < min_chars or len(line) < 4 * min_chars and len(line.decode()) < min_chars:
+                    continue
+                digest = xxhash.xxh128_digest(line)
+                rows.append(row)
+                at.append(number)
+                digests.append(digest)
+                new.append(digest not in seen)
+                seen.add(digest)
+        hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        return {"doc_id": ids.take(pa.array(rows, pa.int64())), "at": at, "key": hashes[:, 0], "check": hashes[:, 1], "new": new}
+
+    return map_columns(docs, split, "doc_id long, at int, key long, check long, new boolean")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -47,13 +66,14 @@ class LineIndex:
         self.recurring: list[DataFrame] = []
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch of lines (key, check, doc_id); no document may come in two batches."""
-        own = written(lines.distinct().groupBy(_KEY).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last")), "batch-lines")
+        """Add a batch of lines (key, check, doc_id), each once per document; no document may come in two batches."""
+        own = lines.groupBy(_KEY).agg(F.count("*").alias("documents"), F.max("doc_id").alias("last"))
         runs = [run for level in self.levels for run in level]
         if runs:
-            known = _union(runs).select(_KEY)
-            self.recurring.append(written(own.join(known, _KEY, "left_semi"), "recurring-lines"))
-            own = own.join(known, _KEY, "left_anti")
+            known = _union(runs).select(*_KEY, F.lit(True).alias("known"))
+            own = written(own.join(known, _KEY, "left"), "batch-lines")
+            self.recurring.append(own.where("known").drop("known"))
+            own = own.where("known is null").drop("known")
         self._place(own, 0)
 
     def _place(self, run: DataFrame, level: int) -> None:
@@ -87,7 +107,7 @@ def drop_shared_lines(
     columns named in `carry`, one row per input row.
 
     Null and empty texts are one empty line. Rows without a doc_id are kept
-    whole and not counted; rows that repeat a doc_id count as one document.
+    whole and not counted; each row that repeats a doc_id counts as a document.
     Other columns are ignored.
     """
     docs = documents.select(
@@ -95,14 +115,12 @@ def drop_shared_lines(
         F.col("text").cast("string").alias("text"),
         F.struct(F.lit(True).alias("_"), *(documents[c] for c in carry)).alias("carried"),
     )
-    each = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    key = _line_key(F.col("line"))
-    long = each.select("doc_id", "at", key.alias("line")).where(F.char_length("line") >= min_chars)
-    lines = written(long.select("doc_id", "at", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check")), "lines")
+    lines = written(_long_lines(docs.where("doc_id is not null").select("doc_id", "text"), min_chars), "lines")
 
     index = LineIndex()
     for batch in range(batches):
-        index.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch).select(*_KEY, "doc_id"))
+        mine = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch
+        index.add(lines.where(mine & F.col("new")).select(*_KEY, "doc_id"))
     shared = written(index.shared(min_documents), "shared-lines")
     dropped = lines.join(shared, _KEY).where("doc_id < last").groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
 
@@ -119,7 +137,9 @@ def drop_shared_lines(
             n_dropped.append(len(parts) - int(stay.sum()))
         return {"doc_id": ids, "text": pa.array(kept, pa.binary()), "n_lines": n_lines, "n_dropped": n_dropped, "carried": carried}
 
-    joined = docs.join(written(dropped, "dropped-lines"), "doc_id", "left").select("doc_id", "text", "dropped", "carried")
+    # Hashing the line numbers spares a sort of all texts.
+    dropped = written(dropped, "dropped-lines").hint("shuffle_hash")
+    joined = docs.join(dropped, "doc_id", "left").select("doc_id", "text", "dropped", "carried")
     carried = docs.schema["carried"].dataType.simpleString()
     kept = map_columns(joined, keep, f"doc_id long, text string, n_lines long, n_dropped long, carried {carried}")
     return kept.select("doc_id", "text", "n_lines", "n_dropped", *(F.col(f"carried.{c}").alias(c) for c in carry))
