@@ -137,7 +137,7 @@ def keyword_matches_by_join(t: DataFrame, rules: DataFrame) -> DataFrame:
     )
     edge_ok = F.col("keyword").rlike(r"^[\p{L}\p{Nd}].*[\p{L}\p{Nd}]$|^[\p{L}\p{Nd}]$")
     joinable, odd = norm.where(edge_ok), norm.where(~edge_ok)
-    widths = sorted({int(r["w"]) for r in joinable.select("w").distinct().limit(1000).collect()})
+    widths = sorted({int(r["w"]) for r in joinable.select("w").distinct().collect()})
     docs = t.select("number", keyword_text(t.columns).alias("_txt")).withColumn("_p", _pieces(F.col("_txt")))
     n_pieces = F.size("_p")
     docs = docs.withColumn(

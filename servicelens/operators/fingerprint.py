@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 
 def row_hashes(cols: list[Column]) -> tuple[Column, Column]:
-    return F.xxhash64(F.lit("servicelens/a"), *cols), F.xxhash64(F.lit("servicelens/b"), *cols)
+    """Two hashes over all columns. Hashing skips nulls, so each value is preceded by whether it is one."""
+    marked = [part for c in cols for part in (c.isNull(), c)]
+    return F.xxhash64(F.lit("servicelens/a"), *marked), F.xxhash64(F.lit("servicelens/b"), *marked)
 
 
 def multiset_aggs(cols: list[Column]) -> list[Column]:

@@ -76,7 +76,8 @@ def recurring_digest(t: DataFrame, max_tickets: int = 50) -> DataFrame:
         F.lit(" | Group: "), _na(mask_sensitive("assignment_group")),
         F.lit(" | Priority: "), _na(mask_sensitive("priority")),
     )
-    firsts = first_members(m.select("cluster", "number", line.alias("line")), "cluster", max_tickets)
+    shown = m.select("cluster", "number", "short_description", "category", "assignment_group", "priority")
+    firsts = first_members(shown, "cluster", max_tickets).select("cluster", "number", line.alias("line"))
     return firsts.groupBy("cluster").agg(
         F.count(F.lit(1)).cast("int").alias("tickets_in_prompt"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("number", "line"))), lambda x: x["line"]), "\n").alias(
@@ -101,7 +102,8 @@ def reopen_digest(t: DataFrame, max_tickets: int = 20) -> DataFrame:
         F.lit(" | Reopened: "), _na(masked("last_reopened_at")),
         F.lit(" | Notes: "), _na(F.substring(masked("work_notes"), 1, 100)),
     )
-    firsts = first_members(r.select("domain", "number", line.alias("line")), "domain", max_tickets)
+    shown = r.select("domain", "number", "short_description", "created", "channel", "configuration_item", "last_reopened_at", "work_notes")
+    firsts = first_members(shown, "domain", max_tickets).select("domain", "number", line.alias("line"))
     return firsts.groupBy("domain").agg(
         F.count(F.lit(1)).cast("int").alias("tickets_in_prompt"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("number", "line"))), lambda x: x["line"]), "\n").alias(

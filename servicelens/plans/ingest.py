@@ -17,10 +17,10 @@ def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str,
     Files already present in the table (by file_id) are skipped, so a rerun
     after a stop neither repeats nor loses a file. Returns the whole table.
     """
-    if path_exists(spark, table_path):
+    if path_exists(spark, f"{table_path}/_SUCCESS"):  # else a first write was stopped
         done = spark.read.parquet(table_path).select("file_id").distinct()
         files = files.join(done, "file_id", "left_anti")
-    if path_exists(spark, rejects_path):
+    if path_exists(spark, f"{rejects_path}/_SUCCESS"):
         files = files.join(spark.read.parquet(rejects_path).select("file_id"), "file_id", "left_anti")
     parsed = EX.parse_csv_files(files).cache()
     verdicts = EX.judged(files, parsed)
@@ -30,9 +30,9 @@ def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str,
     if names:
         EX.ticket_rows(records, names).write.mode("append").parquet(table_path)
     parsed.unpersist()
-    if not path_exists(spark, table_path):  # nothing accepted yet
+    if not path_exists(spark, f"{table_path}/_SUCCESS"):  # nothing accepted yet
         return spark.createDataFrame([], "file_id bigint, row_no bigint")
-    return spark.read.parquet(table_path)
+    return spark.read.option("mergeSchema", True).parquet(table_path)  # exports differ in their columns
 
 
 def ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -110,7 +110,7 @@ def read_workbook(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     header = [rows[0].get(i) or "" for i in range(width)]
     records = []
     for cells in rows[1:]:
-        rec = [cells.get(i) for i in range(width)]
+        rec = [cells.get(i) for i in range(max(width, max(cells, default=-1) + 1))]
         if any(x is not None for x in rec):
             records.append(rec)
     return header, records
@@ -118,16 +118,17 @@ def read_workbook(content: bytes) -> tuple[list[str], list[list[str | None]]]:
 
 def _parse_batches(batches):
     for pdf in batches:
-        ids, headers, records = [], [], []
+        ids, headers, records, errors = [], [], [], []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
             try:
-                h, r = read_workbook(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
-                h, r = [], []
+                (h, r), error = read_workbook(bytes(content)), None
+            except Exception as e:  # damaged workbooks fail in many ways; one must not stop the others
+                h, r, error = [], [], f"{type(e).__name__}: {e}"
             ids.append(int(fid))
             headers.append(h)
             records.append(r)
-        yield pd.DataFrame({"file_id": ids, "header": headers, "records": records})
+            errors.append(error)
+        yield pd.DataFrame({"file_id": ids, "header": headers, "records": records, "error": errors})
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:

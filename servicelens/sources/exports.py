@@ -27,10 +27,11 @@ from servicelens.session import ship_with_tasks
 ship_with_tasks(sys.modules[__name__])
 
 REQUIRED_HEADERS = ("Short description", "Service offering", "Assignment group", "Created")
+#: The csv module's own default would reject long work notes.
+_LONGEST_FIELD = 2**31 - 1
 TIMESTAMP_HEADERS = ("Created", "Opened", "Resolved", "Closed", "Last reopened at", "Updated")
-MAX_EXPORT_COLUMNS = 2_000
 
-PARSED_SCHEMA = "file_id bigint, header array<string>, records array<array<string>>"
+PARSED_SCHEMA = "file_id bigint, header array<string>, records array<array<string>>, error string"
 
 
 def snake_case(name: str) -> str:
@@ -39,7 +40,11 @@ def snake_case(name: str) -> str:
 
 
 def tokenize_csv(content: str, delimiter: str = ",") -> tuple[list[str], list[list[str | None]]]:
-    """Header names and data records of one CSV text; empty cells become None."""
+    """Header names and data records of one CSV text; empty cells become None.
+
+    A record has at least as many cells as the header; cells beyond it are kept.
+    """
+    csv.field_size_limit(_LONGEST_FIELD)
     if content.startswith("\ufeff"):
         content = content[1:]
     rows = csv.reader(io.StringIO(content, newline=""), delimiter=delimiter)
@@ -49,7 +54,7 @@ def tokenize_csv(content: str, delimiter: str = ",") -> tuple[list[str], list[li
     for r in rows:
         if not r:
             continue  # blank line
-        cells = [c if c != "" else None for c in r[:width]]
+        cells = [c if c != "" else None for c in r]
         cells += [None] * (width - len(cells))
         records.append(cells)
     return header, records
@@ -58,13 +63,17 @@ def tokenize_csv(content: str, delimiter: str = ",") -> tuple[list[str], list[li
 def _tokenizer(delimiter: str):
     def run(batches):
         for pdf in batches:
-            ids, headers, records = [], [], []
+            ids, headers, records, errors = [], [], [], []
             for fid, content in zip(pdf["file_id"], pdf["content"]):
-                h, r = tokenize_csv(content, delimiter)
+                try:
+                    (h, r), error = tokenize_csv(content, delimiter), None
+                except csv.Error as e:
+                    h, r, error = [], [], str(e)
                 ids.append(int(fid))
                 headers.append(h)
                 records.append(r)
-            yield pd.DataFrame({"file_id": ids, "header": headers, "records": records})
+                errors.append(error)
+            yield pd.DataFrame({"file_id": ids, "header": headers, "records": records, "error": errors})
 
     return run
 
@@ -82,12 +91,13 @@ def parse_csv_files(files: DataFrame, delimiter: str = ",") -> DataFrame:
 def judged(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every file with accepted (bool) and reason (null when accepted)."""
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
-    p = parsed.select("file_id", "header", F.size("records").alias("_n"))
+    p = parsed.select("file_id", "header", "error", F.size("records").alias("_n"))
     j = files.select("file_id", "file_name", "content").join(p, "file_id", "left")
     missing = F.array_except(required, F.coalesce(F.col("header"), F.array().cast("array<string>")))
     reason = (
         F.when(~is_csv_name(F.col("file_name")), F.lit("unsupported file type"))
         .when(F.col("content").isNull(), F.lit("no content"))
+        .when(F.col("error").isNotNull(), F.concat(F.lit("unreadable: "), F.col("error")))
         .when(F.size(missing) > 0, F.concat(F.lit("missing required columns: "), F.array_join(missing, ", ")))
         .when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("no data rows"))
     )
@@ -110,26 +120,30 @@ def cell(name: str) -> Column:
 
 
 def typed_value(name: str) -> Column:
-    return C.parse_timestamp(cell(name)) if name in TIMESTAMP_HEADERS else cell(name)
+    is_time = snake_case(name) in {snake_case(h) for h in TIMESTAMP_HEADERS}
+    return C.parse_timestamp(cell(name)) if is_time else cell(name)
 
 
 def export_header_names(records: DataFrame) -> list[str]:
-    """Distinct header names over accepted files (bounded by the export column vocabulary)."""
-    rows = records.select(F.explode(F.array_distinct("header")).alias("h")).distinct().limit(MAX_EXPORT_COLUMNS + 1).collect()
-    if len(rows) > MAX_EXPORT_COLUMNS:
-        raise ValueError("exports carry more distinct column names than supported")
+    """Distinct header names over accepted files; the written table has a column for each."""
+    rows = records.select(F.explode(F.array_distinct("header")).alias("h")).distinct().collect()
     return sorted(r["h"] for r in rows)
 
 
 def ticket_rows(records: DataFrame, names: list[str]) -> DataFrame:
-    """All export columns under snake_case names (timestamps typed), keyed by (file_id, row_no)."""
-    cols, seen = [], {"file_id", "row_no"}
-    for n in names:
-        s = snake_case(n)
-        if s and s not in seen:
-            seen.add(s)
-            cols.append(typed_value(n).alias(s))
-    return records.select("file_id", "row_no", *cols)
+    """All export columns under snake_case names (timestamps typed), keyed by (file_id, row_no).
+
+    Spellings that give one name share a column; where a file has several, the
+    usual spelling wins. `unnamed_cells` holds what a record has beyond its header.
+    """
+    usual = {h for _, h in INGEST_COLUMNS} | set(TIMESTAMP_HEADERS)
+    spellings: dict[str, list[str]] = {}
+    for n in sorted(names, key=lambda n: (n not in usual, n)):
+        spellings.setdefault(snake_case(n), []).append(n)
+    cols = [F.coalesce(*map(typed_value, own)).alias(s) for s, own in spellings.items() if s not in ("", "file_id", "row_no", "unnamed_cells")]
+    width = F.size("header")
+    unnamed = F.when(F.size("cells") > width, F.slice("cells", width + 1, F.size("cells") - width))
+    return records.select("file_id", "row_no", *cols, unnamed.alias("unnamed_cells"))
 
 
 INGEST_COLUMNS = (
@@ -150,7 +164,8 @@ def standard_rows(records: DataFrame) -> DataFrame:
 
 def file_fingerprints(records: DataFrame) -> DataFrame:
     """Per accepted file: record count, order-insensitive fingerprint and the first file with it."""
-    cells = F.transform("cells", lambda x: F.regexp_replace(x, "\r\n", "\n"))
+    # Hashing skips nulls, so an empty cell gets a text that no other cell has.
+    cells = F.transform("cells", lambda x: F.coalesce(F.concat(F.lit("="), F.regexp_replace(x, "\r\n", "\n")), F.lit("")))
     per = records.groupBy("file_id").agg(F.first("header").alias("header"), *multiset_aggs([cells]))
     fp = per.select(
         "file_id",

@@ -1,12 +1,14 @@
 """Export ingest, fingerprints, CSV download and workbook parsing."""
 
 import io
+import os
 import tempfile
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans import dashboard, ingest
 from servicelens.sources import excel as XL
 from servicelens.sources import exports as EX
@@ -150,3 +152,46 @@ def test_no_accepted_file_gives_an_empty_table(spark):
     out = ingest.standard_view(table)
     assert out.count() == 0 and out.columns[:3] == ["file_id", "row_no", "number"]
     assert spark.read.parquet(f"{run}/r").count() == 3
+
+
+HEAD = "Short description,Service offering,Assignment group,Created"
+
+
+def _files(spark, *contents):
+    # Made-up uploads, one per text.
+    rows = [(i, f"{i}.csv", c) for i, c in enumerate(contents, 1)]
+    return spark.createDataFrame(rows, "file_id bigint, file_name string, content string")
+
+
+def test_fingerprint_sees_where_an_empty_cell_is(spark):
+    files = _files(spark, f"{HEAD}\nx,,g,1\n", f"{HEAD}\nx,g,,1\n", f"{HEAD}\nx,,g,1\n")
+    fp = {r["file_id"]: r["fingerprint"] for r in EX.file_fingerprints(EX.accepted_records(EX.parse_csv_files(files))).collect()}
+    assert fp[1] == fp[3] != fp[2]
+    a, b = (spark.createDataFrame([row], "a string, b string") for row in (("x", None), (None, "x")))
+    assert frame_fingerprint(a) != frame_fingerprint(b)
+
+
+def test_long_fields_and_surplus_cells_are_kept(spark):
+    parsed = EX.parse_csv_files(_files(spark, f"{HEAD}\n{'n' * 140_000},s,g,1,more,still more\n"))
+    records = EX.accepted_records(parsed)
+    row = EX.ticket_rows(records, EX.export_header_names(records)).first()
+    assert len(row["short_description"]) == 140_000 and row["unnamed_cells"] == ["more", "still more"]
+
+
+@pytest.mark.parametrize("numbered_first", [True, False])
+def test_later_exports_may_have_other_columns(spark, numbered_first):
+    run = tempfile.mkdtemp(prefix="ingest-")
+    contents = [f"Number,{HEAD},PRIORITY\nINC1,x,s,g,1,high\n", f"{HEAD},Priority\ny,s,g,1,low\n"]
+    files = _files(spark, *(contents if numbered_first else contents[::-1]))
+    for file_id in (1, 2):
+        table = ingest.ingest_export_files(spark, files.where(F.col("file_id") == file_id), f"{run}/t", f"{run}/r")
+    rows = {(r["short_description"], r["number"], r["priority"]) for r in ingest.standard_view(table).collect()}
+    assert rows == {("x", "INC1", "high"), ("y", None, "low")}
+
+
+def test_rerun_completes_a_first_write_that_was_stopped(spark):
+    run = tempfile.mkdtemp(prefix="ingest-")
+    os.makedirs(f"{run}/t/_temporary/0")  # what a stopped write leaves
+    os.makedirs(f"{run}/r/_temporary/0")
+    table = ingest.ingest_export_files(spark, _files(spark, f"{HEAD}\nx,s,g,1\n"), f"{run}/t", f"{run}/r")
+    assert [r["short_description"] for r in table.collect()] == ["x"]
