@@ -9,7 +9,7 @@ expanding windows by exploding each series row into the cut-offs it feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
@@ -115,6 +115,34 @@ def forecast_next(series: DataFrame, coefficients: DataFrame | None = None) -> D
     )
 
 
+def forecast_accuracy(series: DataFrame, k: int = 3) -> DataFrame:
+    """Per month from the second on: how well the months before it would have predicted it.
+
+    Each category's line is fitted to its earlier months only, as a running aggregate.
+    `top_hits` counts categories that are both among the `k` largest forecasts and the
+    `k` largest counts.
+    """
+    earlier = Window.partitionBy("category").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    line = F.regr_intercept("tickets", "t").over(earlier) + F.regr_slope("tickets", "t").over(earlier) * F.col("t")
+    first_count = F.avg("tickets").over(earlier)
+    known = series.withColumn("predicted", F.greatest(F.lit(0.0), F.when(F.col("t") > 1, line).otherwise(first_count)))
+
+    def place(value) -> Column:
+        return F.row_number().over(Window.partitionBy("t").orderBy(value.desc(), F.col("category").asc()))
+
+    placed = known.where(F.col("t") > 0).select(
+        "month", "predicted", "tickets",
+        ((place(F.round("predicted", 6)) <= k) & (place(F.col("tickets")) <= k)).alias("hit"),
+    )
+    missed_by = F.sum(F.abs(F.col("predicted") - F.col("tickets")))
+    return placed.groupBy("month").agg(
+        F.sum("predicted").alias("predicted"),
+        F.sum("tickets").alias("actual"),
+        (F.greatest(F.lit(0.0), 1.0 - F.try_divide(missed_by, F.sum("tickets"))) * 100.0).alias("_accuracy"),
+        F.count_if("hit").cast("int").alias("top_hits"),
+    ).select("month", "predicted", "actual", F.when(F.col("actual") > 0, F.col("_accuracy")).alias("accuracy_pct"), "top_hits")
+
+
 def top_forecasts(forecasts: DataFrame, positive_only: bool = False, k: int = 3) -> DataFrame:
     f = forecasts.where(F.col("forecast") > 0) if positive_only else forecasts
     order = Window.orderBy(F.col("forecast").desc(), F.col("category").asc())

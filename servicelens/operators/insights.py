@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
@@ -48,36 +48,80 @@ def backlog_aging(t: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def sla_breach_drivers(t: DataFrame) -> DataFrame:
+    """Missed SLAs per creation month and value of each driver: group, channel and configuration item.
+
+    A ticket with an SLA value other than 'true' missed it; one without a value is unjudged.
+    `share_pct` is the value's share of all that the month missed.
+    """
+    drivers = [
+        F.struct(F.lit(c).alias("driver"), F.col(c).cast("string").alias("value"))
+        for c in ("assignment_group", "channel", "configuration_item")
+    ]
+    counts = (
+        t.where(F.col("created").isNotNull())
+        .select(C.month_label("created").alias("month"), "made_sla", F.inline(F.array(*drivers)))
+        .groupBy("month", "driver", "value")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.count_if(F.col("made_sla").isNotNull() & ~C.sla_met()).alias("missed"),
+            F.count_if(F.col("made_sla").isNull()).alias("unjudged"),
+        )
+        .where(F.col("missed") > 0)
+    )
+    of_month = F.sum("missed").over(Window.partitionBy("month", "driver"))
+    return counts.withColumn("share_pct", C.pct(F.col("missed"), of_month)).select(
+        "month", "driver", "value", "tickets", "missed", "unjudged",
+        C.pct(F.col("missed"), F.col("tickets")).alias("missed_pct"), "share_pct",
+    )
+
+
 def change_incident_overlap(changes: DataFrame, t: DataFrame, after_hours: int = 24) -> DataFrame:
     """Per current change: tickets on its configuration item created during the planned
     window, and within `after_hours` after it.
 
-    A range join on a skewed key (one configuration item can carry a tenth of
-    all tickets) done as an equi-join on (configuration item, day): tickets
-    are first pre-aggregated per (item, creation time), each change is
-    exploded into the days its window touches (a handful), and the exact
-    time test runs after the join, so no item's tickets are paired with all
-    of its changes.
+    No ticket is paired with a change. How many tickets an item had by a given time is a
+    running count, and a change needs it at three times: before its start, at its end and
+    `after_hours` later. Running counts restart each day, so that a busy item spreads over
+    many tasks, and the totals of earlier days are added.
     """
-    tickets = (
-        t.where(F.col("configuration_item").isNotNull() & F.col("created").isNotNull())
-        .groupBy("configuration_item", "created")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("day", F.to_date("created"))
-    )
     horizon = F.col("planned_end") + F.make_dt_interval(F.lit(0), F.lit(after_hours))
     c = changes.select(
         "change_id", "configuration_item", F.lower(C.strip("risk")).alias("risk"), "planned_start", "planned_end",
         horizon.alias("_until"),
     )
-    valid = F.col("planned_start").isNotNull() & F.col("planned_end").isNotNull() & (F.col("planned_end") >= F.col("planned_start"))
-    days = c.where(valid & F.col("configuration_item").isNotNull()).select(
-        "change_id", "configuration_item", "planned_start", "planned_end", "_until",
-        F.explode(F.sequence(F.to_date("planned_start"), F.to_date("_until"))).alias("day"),
+    created = (
+        t.where(F.col("configuration_item").isNotNull() & F.col("created").isNotNull())
+        .groupBy("configuration_item", F.col("created").alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # At equal times a window's start comes before the tickets, and its other limits after them.
+    limits = F.array(
+        F.struct(F.col("planned_start").alias("at"), F.lit(0).alias("turn"), F.lit("before").alias("limit")),
+        F.struct(F.col("planned_end").alias("at"), F.lit(2).alias("turn"), F.lit("end").alias("limit")),
+        F.struct(F.col("_until").alias("at"), F.lit(2).alias("turn"), F.lit("until").alias("limit")),
+    )
+    asked = c.where(F.col("configuration_item").isNotNull() & (F.col("planned_end") >= F.col("planned_start"))).select(
+        "configuration_item", F.inline(limits), "change_id"
     )
-    hits = days.join(tickets, ["configuration_item", "day"]).groupBy("change_id").agg(
-        F.sum(F.when((F.col("created") >= F.col("planned_start")) & (F.col("created") <= F.col("planned_end")), F.col("n")).otherwise(0)).alias("during"),
-        F.sum(F.when((F.col("created") > F.col("planned_end")) & (F.col("created") <= F.col("_until")), F.col("n")).otherwise(0)).alias("after"),
+    events = created.withColumn("turn", F.lit(1)).unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    within_day = Window.partitionBy("configuration_item", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_days = Window.partitionBy("configuration_item").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = events.groupBy("configuration_item", "day").agg(F.sum("n").alias("n")).select(
+        "configuration_item", "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("earlier")
+    )
+    reached = (
+        events.withColumn("today", F.coalesce(F.sum("n").over(within_day), F.lit(0)))
+        .where(F.col("change_id").isNotNull())
+        .join(by_day, ["configuration_item", "day"])
+        .withColumn("by_then", F.col("earlier") + F.col("today"))
+    )
+
+    def count_at(limit: str):
+        return F.max(F.when(F.col("limit") == limit, F.col("by_then")))
+
+    hits = reached.groupBy("change_id").agg(
+        (count_at("end") - count_at("before")).alias("during"), (count_at("until") - count_at("end")).alias("after")
     )
     return c.join(hits, "change_id", "left").select(
         "change_id",

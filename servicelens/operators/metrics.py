@@ -231,23 +231,48 @@ def _resolution_values(t: DataFrame) -> DataFrame:
     )
 
 
+def _boxes(values: DataFrame, group: str) -> DataFrame:
+    """Per group of (group, hours): size, exact quartiles and the fences 1.5 IQR beyond them."""
+    q = exact_group_quantiles(values, group, "hours", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return q.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
+
+
+def _box_stats(values: DataFrame, group: str) -> DataFrame:
+    boxes = _boxes(values, group).cache()
+    inside = F.col("hours").between(F.col("low_fence"), F.col("high_fence"))
+    # One row per group: broadcast after a size check, shuffled otherwise.
+    w = values.join(bounded_broadcast(boxes.select(group, "low_fence", "high_fence"), 100_000), group).groupBy(group).agg(
+        F.min(F.when(F.col("hours") >= F.col("low_fence"), F.col("hours"))).alias("lower_whisker"),
+        F.max(F.when(F.col("hours") <= F.col("high_fence"), F.col("hours"))).alias("upper_whisker"),
+        F.count_if(~inside).cast("bigint").alias("outliers"),
+    )
+    return boxes.join(w, group).select(group, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+
+
 def resolution_box_stats(t: DataFrame, category: str) -> DataFrame:
     """Exact quartiles (linear interpolation), 1.5 IQR whiskers and outlier count per priority."""
-    values = _resolution_values(filter_category(t, category))
-    q = exact_group_quantiles(values, "priority", "hours", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = q.select(
-        "priority",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    # One row per priority: broadcast after a size check, shuffled otherwise.
-    w = values.join(bounded_broadcast(fences.cache(), 100_000), "priority").groupBy("priority").agg(
-        F.min(F.when(F.col("hours") >= F.col("_lo"), F.col("hours"))).alias("lower_whisker"),
-        F.max(F.when(F.col("hours") <= F.col("_hi"), F.col("hours"))).alias("upper_whisker"),
-        F.count_if((F.col("hours") < F.col("_lo")) | (F.col("hours") > F.col("_hi"))).alias("outliers"),
-    )
-    return q.join(w, "priority").select(
-        "priority", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint")
+    return _box_stats(_resolution_values(filter_category(t, category)), "priority")
+
+
+def _grouped_resolutions(t: DataFrame) -> DataFrame:
+    """number, hours and box (category, priority) of tickets that have all of them."""
+    return t.select("number", _cat().alias("category"), "priority", C.resolution_hours().alias("hours")).dropna(
+        subset=["category", "priority", "hours"]
+    ).select("number", "hours", F.struct("category", "priority").alias("box"))
+
+
+def resolution_boxes(t: DataFrame) -> DataFrame:
+    """The box plot of every category and priority, as in resolution_box_stats."""
+    return _box_stats(_grouped_resolutions(t).select("box", "hours"), "box").select("box.*", "*").drop("box")
+
+
+def resolution_outliers(t: DataFrame) -> DataFrame:
+    """Tickets beyond the fences of their category's and priority's box plot."""
+    values = _grouped_resolutions(t)
+    boxes = bounded_broadcast(_boxes(values.select("box", "hours"), "box").cache(), 100_000)
+    return values.join(boxes, "box").where(~F.col("hours").between(F.col("low_fence"), F.col("high_fence"))).select(
+        "number", "box.category", "box.priority", F.col("hours").alias("resolution_hours"), "q1", "median", "q3"
     )
 
 

@@ -64,6 +64,10 @@ def resolution_box_stats(spark: SparkSession, table_dir: str, category: str = DE
     return M.resolution_box_stats(tickets(spark, table_dir), category)
 
 
+def resolution_outliers(spark: SparkSession, table_dir: str) -> DataFrame:
+    return M.resolution_outliers(tickets(spark, table_dir))
+
+
 def approx_resolution_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.approx_resolution_quantiles(tickets(spark, table_dir))
 
@@ -233,6 +237,15 @@ SELECT q.priority, q.n::BIGINT AS n, q.q1, q.median, q.q3,
 FROM q JOIN v USING (priority) GROUP BY q.priority, q.n, q.q1, q.median, q.q3
 """
 
+RESOLUTION_OUTLIERS_SQL = f"""
+WITH {TICKETS}, v AS (SELECT number, {CAT} AS category, priority, {HOURS} AS h FROM t
+    WHERE category IS NOT NULL AND priority IS NOT NULL AND created IS NOT NULL AND resolved IS NOT NULL),
+q AS (SELECT category, priority, quantile_cont(h, 0.25) AS q1, quantile_cont(h, 0.5) AS median, quantile_cont(h, 0.75) AS q3
+      FROM v GROUP BY 1, 2)
+SELECT number, category, priority, h AS resolution_hours, q1, median, q3 FROM v JOIN q USING (category, priority)
+WHERE h < q1 - 1.5 * (q3 - q1) OR h > q3 + 1.5 * (q3 - q1)
+"""
+
 REOPEN_SUMMARY_SQL = f"""
 WITH {TICKETS}
 SELECT count(last_reopened_at)::BIGINT AS reopened,

@@ -52,6 +52,10 @@ def forecast_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return FC.forecast_history(series, FC.top_forecasts(FC.forecast_next(series)))
 
 
+def forecast_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
+    return FC.forecast_accuracy(FC.monthly_series(tickets(spark, table_dir)))
+
+
 def publish_forecasts(spark: SparkSession, table_dir: str, store: str | None = None) -> str:
     """Fit (or reuse) coefficients, forecast, and write the top three as JSON Lines; returns the path."""
     series = FC.monthly_series(tickets(spark, table_dir)).cache()
@@ -148,3 +152,17 @@ WITH {_NEXT}, top AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY forecast
 SELECT s.category, s.month, 'actual' AS kind, s.tickets::DOUBLE AS value FROM s JOIN top USING (category)
 UNION ALL SELECT category, month, 'forecast', forecast FROM top
 """
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {_SERIES},
+past_fit AS (SELECT now.t, now.month, now.category, now.tickets,
+             CASE WHEN now.t = 1 THEN avg(past.tickets)
+                  ELSE greatest(0.0, regr_intercept(past.tickets, past.t) + regr_slope(past.tickets, past.t) * now.t) END AS p
+      FROM s now JOIN s past ON past.category = now.category AND past.t < now.t GROUP BY 1, 2, 3, 4),
+placed AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY round(p, 6) DESC, category) AS pr,
+             row_number() OVER (PARTITION BY t ORDER BY tickets DESC, category) AS ar FROM past_fit)
+SELECT month, sum(p) AS predicted, sum(tickets)::BIGINT AS actual,
+       CASE WHEN sum(tickets) > 0 THEN 100.0 * greatest(0.0, 1.0 - sum(abs(p - tickets)) / sum(tickets)) END AS accuracy_pct,
+       count_if(pr <= 3 AND ar <= 3)::INT AS top_hits
+FROM placed GROUP BY month
+"""

@@ -21,8 +21,26 @@ def change_incident_overlap(spark: SparkSession, table_dir: str, after_hours: in
     return IN.change_incident_overlap(changes(spark, table_dir), tickets(spark, table_dir), after_hours)
 
 
+def sla_breach_drivers(spark: SparkSession, table_dir: str) -> DataFrame:
+    return IN.sla_breach_drivers(tickets(spark, table_dir))
+
+
 # ------------------------------------------------------------------ equivalent SQL
 
+SLA_BREACH_DRIVERS_SQL = f"""
+WITH {TICKETS},
+x AS (SELECT strftime(created, '%Y-%m') AS month, lower(made_sla) AS sla, assignment_group, channel, configuration_item
+      FROM t WHERE created IS NOT NULL),
+d AS (SELECT month, sla, 'assignment_group' AS driver, assignment_group AS value FROM x
+      UNION ALL SELECT month, sla, 'channel', channel FROM x
+      UNION ALL SELECT month, sla, 'configuration_item', configuration_item FROM x),
+m AS (SELECT month, count(*) AS missed FROM x WHERE sla <> 'true' GROUP BY 1)
+SELECT d.month, driver, value, count(*)::BIGINT AS tickets, count_if(sla <> 'true')::BIGINT AS missed,
+       count_if(sla IS NULL)::BIGINT AS unjudged, 100.0 * count_if(sla <> 'true') / count(*) AS missed_pct,
+       100.0 * count_if(sla <> 'true') / any_value(m.missed) AS share_pct
+FROM d JOIN m USING (month) GROUP BY 1, 2, 3 HAVING count_if(sla <> 'true') > 0
+"""
+
 MONTHLY_SLA_TREND_SQL = f"""
 WITH {TICKETS}
 SELECT strftime(created, '%Y-%m') AS month, {CAT} AS category, count(*)::BIGINT AS tickets,

@@ -36,6 +36,7 @@ PANELS = {
     "flow_nodes": M.flow_nodes,
     "facet_counts": M.facet_counts,
     "group_scorecard": M.group_scorecard,
+    "resolution_boxes": M.resolution_boxes,
     "approx_resolution_quantiles": M.approx_resolution_quantiles,
 }
 
