@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.session import new_run_dir
+from servicelens.sources import excel as XL
 from servicelens.sources import exports as EX
-from servicelens.sources.store import path_exists
+from servicelens.sources.store import complete_attempts, first_complete, new_attempt, path_exists, write_once
 from servicelens.sources.tables import read_table, tickets
 
 
 def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
-    """Append the records of not-yet-ingested accepted files to `table_path`; log rejects.
+    """Append the records of not-yet-ingested accepted CSV files to `table_path`; log rejects.
 
     Files already present in the table (by file_id) are skipped, so a rerun
     after a stop neither repeats nor loses a file. Returns the whole table.
     """
+    return _ingest(spark, files, EX.parse_csv_files, ".csv", table_path, rejects_path)
+
+
+def ingest_workbook_files(spark: SparkSession, files: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
+    """ingest_export_files for .xlsx workbooks (content binary). Both can share a table."""
+    return _ingest(spark, files, XL.parse_workbooks, ".xlsx", table_path, rejects_path)
+
+
+def _ingest(
+    spark: SparkSession, files: DataFrame, parse: Callable[[DataFrame], DataFrame], suffix: str, table_path: str, rejects_path: str
+) -> DataFrame:
     if path_exists(spark, f"{table_path}/_SUCCESS"):  # else a first write was stopped
         done = spark.read.parquet(table_path).select("file_id").distinct()
         files = files.join(done, "file_id", "left_anti")
     if path_exists(spark, f"{rejects_path}/_SUCCESS"):
         files = files.join(spark.read.parquet(rejects_path).select("file_id"), "file_id", "left_anti")
-    parsed = EX.parse_csv_files(files).cache()
-    verdicts = EX.judged(files, parsed)
+    parsed = parse(files).cache()
+    verdicts = EX.judged(files, parsed, suffix)
     verdicts.where(~F.col("accepted")).select("file_id", "file_name", "reason").write.mode("append").parquet(rejects_path)
     records = EX.accepted_records(parsed)
     names = EX.export_header_names(records)
@@ -35,6 +49,41 @@ def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str,
     return spark.read.option("mergeSchema", True).parquet(table_path)  # exports differ in their columns
 
 
+def ingest_workbooks(spark: SparkSession, files: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """The standard ticket columns of uploaded workbooks (file_id, file_name, content)."""
+    run = run_dir or new_run_dir(spark, "ingest-workbooks")
+    return standard_view(ingest_workbook_files(spark, files, f"{run}/tickets", f"{run}/rejects"))
+
+
+def merge_export_files(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
+    """Merge uploads that are new to the table kept in folder `table`; returns its tickets.
+
+    Each merge writes the next version beside the last. Merging a file twice changes
+    nothing, so a job stopped anywhere can simply run again. One job at a time may write.
+    """
+    version, states = 0, None
+    while (path := first_complete(spark, f"{table}/version={version + 1}")) is not None:
+        version, states = version + 1, spark.read.parquet(path)
+    seen = complete_attempts(spark, f"{table}/files")
+    if seen:
+        files = files.join(spark.read.parquet(*seen).select("file_id"), "file_id", "left_anti")
+    if states is None or not files.isEmpty():
+        new = EX.ticket_states(EX.accepted_records(EX.parse_csv_files(files)), files)
+        merged = new if states is None else EX.newest_states(states.unionByName(new))
+        states = spark.read.parquet(write_once(spark, merged, f"{table}/version={version + 1}"))
+        files.select("file_id").write.parquet(new_attempt(f"{table}/files"))
+    return EX.merged_tickets(states)
+
+
+def merge_exports(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
+    """One current row per ticket over all uploaded exports."""
+    return merge_export_files(spark, read_table(spark, table_dir, "export_files"), table or new_run_dir(spark, "merged-exports"))
+
+
+def export_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    return EX.quality_report(read_table(spark, table_dir, "export_files"))
+
+
 def ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "ingest-exports")
     files = read_table(spark, table_dir, "export_files")

@@ -74,7 +74,7 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
 
 
 def read_workbook(content: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header and records of the first sheet; empty cells become None."""
+    """Header and records of the first sheet; empty cells become None, and rows keep their places."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -84,6 +84,7 @@ def read_workbook(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     sheet = ET.fromstring(z.read(_first_sheet(z)))
     rows = []
     for row in sheet.findall("m:sheetData/m:row", _NS):
+        rows += [{}] * (int(row.get("r", 0)) - len(rows) - 1)  # rows without cells may be left out
         cells = {}
         for i, c in enumerate(row.findall("m:c", _NS)):
             idx = _col_index(c.get("r")) if c.get("r") else i
@@ -98,21 +99,21 @@ def read_workbook(content: bytes) -> tuple[list[str], list[list[str | None]]]:
             elif v is not None and v.text is not None:
                 val = v.text
                 if t not in ("str", "e") and int(c.get("s", "0")) in dates:
-                    stamp = _EPOCH + dt.timedelta(days=float(v.text))
-                    val = stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+                    stamp = _EPOCH + dt.timedelta(seconds=round(float(v.text) * 86_400))
+                    val = stamp.isoformat(" ")
             else:
                 val = None
             cells[idx] = None if val == "" else val
         rows.append(cells)
+    while rows and not any(v is not None for v in rows[-1].values()):
+        rows.pop()  # formatted rows below the data
     if not rows:
         return [], []
     width = max(rows[0].keys(), default=-1) + 1
     header = [rows[0].get(i) or "" for i in range(width)]
     records = []
     for cells in rows[1:]:
-        rec = [cells.get(i) for i in range(max(width, max(cells, default=-1) + 1))]
-        if any(x is not None for x in rec):
-            records.append(rec)
+        records.append([cells.get(i) for i in range(max(width, max(cells, default=-1) + 1))])
     return header, records
 
 
@@ -132,8 +133,9 @@ def _parse_batches(batches):
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
-    """(file_id, header, records) for rows (file_id, content binary) holding .xlsx workbooks."""
-    return files.where(F.col("content").isNotNull()).select("file_id", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    """(file_id, header, records, error) for rows (file_id, file_name, content binary) named .xlsx."""
+    workbooks = files.where(F.lower("file_name").endswith(".xlsx") & F.col("content").isNotNull())
+    return workbooks.select("file_id", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:

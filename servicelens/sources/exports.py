@@ -88,20 +88,55 @@ def parse_csv_files(files: DataFrame, delimiter: str = ",") -> DataFrame:
     return candidates.mapInPandas(_tokenizer(delimiter), PARSED_SCHEMA)
 
 
-def judged(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def judged(files: DataFrame, parsed: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Every file with accepted (bool) and reason (null when accepted)."""
+    p = parsed.select("file_id", "header", "error", F.size("records").alias("records"))
+    return _with_verdict(_without_content(files).join(p, "file_id", "left"), suffix).select(
+        "file_id", "file_name", "accepted", "reason"
+    )
+
+
+def _without_content(files: DataFrame) -> DataFrame:
+    return files.select("file_id", "file_name", F.col("content").isNull().alias("no_content"))
+
+
+def missing_columns() -> Column:
+    """The required headers that `header` lacks, in their usual order."""
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
-    p = parsed.select("file_id", "header", "error", F.size("records").alias("_n"))
-    j = files.select("file_id", "file_name", "content").join(p, "file_id", "left")
-    missing = F.array_except(required, F.coalesce(F.col("header"), F.array().cast("array<string>")))
+    return F.array_except(required, F.coalesce(F.col("header"), F.array().cast("array<string>")))
+
+
+def _with_verdict(files: DataFrame, suffix: str) -> DataFrame:
+    """Add accepted and reason to (file_name, no_content, header, error, records)."""
     reason = (
-        F.when(~is_csv_name(F.col("file_name")), F.lit("unsupported file type"))
-        .when(F.col("content").isNull(), F.lit("no content"))
+        F.when(~F.coalesce(F.lower("file_name").endswith(suffix), F.lit(False)), F.lit("unsupported file type"))
+        .when(F.col("no_content"), F.lit("no content"))
         .when(F.col("error").isNotNull(), F.concat(F.lit("unreadable: "), F.col("error")))
-        .when(F.size(missing) > 0, F.concat(F.lit("missing required columns: "), F.array_join(missing, ", ")))
-        .when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("no data rows"))
+        .when(F.size(missing_columns()) > 0, F.concat(F.lit("missing required columns: "), F.array_join(missing_columns(), ", ")))
+        .when(F.coalesce(F.col("records"), F.lit(0)) == 0, F.lit("no data rows"))
+    )
+    return files.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def quality_report(files: DataFrame) -> DataFrame:
+    """Per uploaded file: whether it is accepted, why not, and what in it could not be read.
+
+    Files without a .csv name or content have null counts.
+    """
+    rows = parse_csv_files(files).select("file_id", "header", "error", F.explode_outer("records").alias("cells"))
+    unread = [F.when(cell(h).isNotNull() & typed_value(h).isNull(), 1).otherwise(0) for h in ("Created", "Resolved")]
+    found = rows.groupBy("file_id").agg(
+        F.first("header").alias("header"),
+        F.first("error").alias("error"),
+        F.count("cells").alias("records"),
+        F.count_if(F.size("cells") > F.size("header")).alias("wide_records"),
+        F.sum(unread[0] + unread[1]).alias("unread_times"),
+    )
+    judged_files = _with_verdict(_without_content(files).join(found, "file_id", "left"), ".csv")
+    return judged_files.select(
+        "file_id", "accepted", "reason", F.when(F.col("header").isNotNull(), missing_columns()).alias("missing_columns"),
+        "records", "wide_records", "unread_times",
     )
-    return j.select("file_id", "file_name", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -162,6 +197,33 @@ def standard_rows(records: DataFrame) -> DataFrame:
     return records.select("file_id", "row_no", *[typed_value(h).alias(c) for c, h in INGEST_COLUMNS])
 
 
+#: Ticket columns that uploads can update.
+MERGED_COLUMNS = tuple((c, h) for c, h in INGEST_COLUMNS if c != "number")
+
+
+def ticket_states(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per ticket number, each column's last value with its place (upload time, file, row).
+
+    Only files that have a column give it a value, so an upload without the column leaves it
+    alone, and one with an empty cell empties it.
+    """
+    placed = records.join(files.select("file_id", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at")), "file_id")
+    place = ("uploaded_at", "file_id", "row_no")
+    states = [
+        F.when(F.array_contains("header", h), F.struct(*place, typed_value(h).alias("value"))).alias(c) for c, h in MERGED_COLUMNS
+    ]
+    return newest_states(placed.select(cell("Number").alias("number"), "uploaded_at", *states).where("number is not null"))
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """Merge states of any number of uploads. Their order and repeats make no difference."""
+    return states.groupBy("number").agg(*[F.max(c).alias(c) for c in ("uploaded_at", *dict(MERGED_COLUMNS))])
+
+
+def merged_tickets(states: DataFrame) -> DataFrame:
+    return states.select("number", *[F.col(c)["value"].alias(c) for c in dict(MERGED_COLUMNS)], "uploaded_at")
+
+
 def file_fingerprints(records: DataFrame) -> DataFrame:
     """Per accepted file: record count, order-insensitive fingerprint and the first file with it."""
     # Hashing skips nulls, so an empty cell gets a text that no other cell has.

@@ -1,5 +1,6 @@
 """Export ingest, fingerprints, CSV download and workbook parsing."""
 
+import datetime as dt
 import io
 import os
 import tempfile
@@ -106,7 +107,7 @@ def test_workbook_reader(spark):
     header, records = XL.read_workbook(_workbook())
     assert header == ["Short description", "Created", "Count"]
     assert records == [["VPN down", "2023-03-15 12:00:00", "7"], ["Mail slow", None, "TRUE"]]
-    files = spark.createDataFrame([(9, bytearray(_workbook()))], "file_id bigint, content binary")
+    files = spark.createDataFrame([(9, "9.xlsx", bytearray(_workbook()))], "file_id bigint, file_name string, content binary")
     got = XL.parse_workbooks(files).first()
     assert list(got["header"]) == header and [list(r) for r in got["records"]] == records
 
@@ -195,3 +196,47 @@ def test_rerun_completes_a_first_write_that_was_stopped(spark):
     os.makedirs(f"{run}/r/_temporary/0")
     table = ingest.ingest_export_files(spark, _files(spark, f"{HEAD}\nx,s,g,1\n"), f"{run}/t", f"{run}/r")
     assert [r["short_description"] for r in table.collect()] == ["x"]
+
+
+def test_workbooks_join_the_table_of_csv_exports(spark):
+    # A workbook that lacks columns, and one that is none: both are rejected with a reason.
+    run = tempfile.mkdtemp(prefix="ingest-")
+    ingest.ingest_export_files(spark, _files(spark, f"{HEAD}\nx,s,g,1\n"), f"{run}/t", f"{run}/r")
+    books = spark.createDataFrame(
+        [(8, "8.xlsx", bytearray(_workbook())), (9, "9.XLSX", bytearray(b"no workbook"))], "file_id bigint, file_name string, content binary"
+    )
+    table = ingest.ingest_workbook_files(spark, books, f"{run}/t", f"{run}/r")
+    assert [r["file_id"] for r in table.collect()] == [1]
+    reasons = {r["file_id"]: r["reason"] for r in spark.read.parquet(f"{run}/r").collect()}
+    assert reasons[8] == "missing required columns: Service offering, Assignment group" and reasons[9].startswith("unreadable: ")
+
+
+def test_quality_report_names_what_is_wrong(spark):
+    files = _files(spark, f"{HEAD},Resolved\nx,s,g,junk,\ny,s,g,2024-01-02 03:04:05,never,more\n", "Created\nsoon\n", f"{HEAD}\n", None)
+    got = {r["file_id"]: tuple(r)[1:] for r in EX.quality_report(files).collect()}
+    lacks = ["Short description", "Service offering", "Assignment group"]
+    assert got[1] == (True, None, [], 2, 1, 2)
+    assert got[2] == (False, "missing required columns: " + ", ".join(lacks), lacks, 1, 0, 1)
+    assert got[3] == (False, "no data rows", [], 0, 0, 0)
+    assert got[4] == (False, "no content", None, None, None, None)
+
+
+def test_merged_uploads_do_not_depend_on_their_order(spark):
+    # Made-up uploads: the second lacks Priority, the third empties it and has the latest time but one.
+    contents = {
+        1: (1, f"Number,{HEAD},Priority\nA,old,s,g,2024-01-01 00:00:00,high\nB,b,s,g,junk,low\n,none,s,g,1,low\n"),
+        2: (3, f"Number,{HEAD}\nA,first,s,g,2024-01-02 00:00:00\nA,new,,g,2024-01-03 00:00:00\n"),
+        3: (2, f"Number,{HEAD},Priority\nA,mid,s,g,junk,\n"),
+    }
+
+    def day(d):
+        return dt.datetime(2024, 1, d)
+
+    rows = [(i, f"{i}.csv", day(d), c) for i, (d, c) in contents.items()]
+    files = spark.createDataFrame(rows, "file_id bigint, file_name string, uploaded_at timestamp_ntz, content string")
+    want = {("A", "new", None, "g", None, day(3), None, day(3)), ("B", "b", "s", "g", "low", None, None, day(1))}
+    for order in ([(1, 2, 3)], [(2,), (3,), (1,)], [(1, 3), (1, 2, 3)]):
+        table = tempfile.mkdtemp(prefix="merged-")
+        for ids in order:
+            merged = ingest.merge_export_files(spark, files.where(F.col("file_id").isin(*ids)), table)
+        assert {tuple(r) for r in merged.collect()} == want
