@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
+from servicelens.functions.masking import mask_sensitive
 from servicelens.session import collect_bounded
 
 # The label set of the categorisation cascade.
@@ -243,6 +244,43 @@ def classify_prompt(available=None) -> Column:
     )
 
 
+def undecided(t: DataFrame, rules: DataFrame, decisions: DataFrame, threshold: float = CASCADE_THRESHOLD) -> DataFrame:
+    """Tickets that neither keywords nor an earlier decision categorise with enough confidence."""
+    confidence = F.col("confidence")
+    settled = decisions.where(
+        (F.col("classification_method") == "LLM") | ((confidence >= threshold) & ~F.isnan(confidence))
+    ).select("number")
+    open_ = with_keyword_scores(t, rules).where(F.col("_kw.confidence") < threshold).select(t.columns)
+    return open_.join(settled, "number", "left_anti")
+
+
+def _masked_texts() -> list[Column]:
+    return [mask_sensitive(c).alias(c) for c in KEYWORD_TEXT_COLUMNS]
+
+
+def masked_groups(t: DataFrame) -> DataFrame:
+    """Distinct masked texts with their number of tickets, and the prompt that asks for a category."""
+    groups = t.select(*_masked_texts()).groupBy(*KEYWORD_TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("tickets"))
+    return groups.withColumn("prompt", classify_prompt())
+
+
+def judged_replies(answered: DataFrame) -> DataFrame:
+    """masked_groups with a model's reply to each, as category and confidence."""
+    v = validate_reply(F.col("reply"))
+    return answered.select(
+        *KEYWORD_TEXT_COLUMNS, "tickets", v["predicted_category"].alias("category"), v["confidence"].alias("confidence")
+    )
+
+
+def answers_by_ticket(t: DataFrame, judged: DataFrame) -> DataFrame:
+    """The decision on every ticket whose masked text the model was asked about."""
+    masked = t.select("number", *_masked_texts()).alias("t")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"j.{c}")) for c in KEYWORD_TEXT_COLUMNS]
+    return masked.join(judged.alias("j"), same).select(
+        "number", F.col("category").alias("predicted_category"), "confidence", F.lit("LLM").alias("classification_method")
+    )
+
+
 # ---------------------------------------------------------------- learned model
 
 
@@ -317,12 +355,17 @@ def holdout_split(lab: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- cascade
 
 
+#: The method of tickets that no stage has settled.
+UNANSWERED = "None"
+
+
 def cascade(t: DataFrame, rules: DataFrame, model, llm: DataFrame | None, threshold: float = CASCADE_THRESHOLD) -> DataFrame:
     """Ticket columns plus predicted_category, classification_method and confidence.
 
     Keyword scores and model predictions are narrow projections of each
     row; the language-model stage is one many-to-one join on number with
-    replies that are already partitioned by number.
+    replies that are already partitioned by number. Tickets that no stage
+    settles have method UNANSWERED and no category.
     """
     scored = with_keyword_scores(t, rules).withColumn("_ml_text", keyword_text(t.columns))
     scored = with_predictions(model, scored, "_ml_text", "_ml_").drop("_ml_text").withColumnRenamed(
@@ -342,12 +385,24 @@ def cascade(t: DataFrame, rules: DataFrame, model, llm: DataFrame | None, thresh
         *t.columns,
         F.when(kw_ok, F.col("_kw.category"))
         .when(ml_ok, F.col("_ml_cat"))
-        .otherwise(F.coalesce("_llm_cat", F.lit(LLM_FALLBACK_LABEL)))
+        .otherwise(F.col("_llm_cat"))
         .alias("predicted_category"),
-        F.when(kw_ok, "Keyword").when(ml_ok, "ML").otherwise("LLM").alias("classification_method"),
+        F.when(kw_ok, "Keyword").when(ml_ok, "ML")
+        .when(F.col("_llm_cat").isNotNull(), "LLM")
+        .otherwise(UNANSWERED)
+        .alias("classification_method"),
         F.when(kw_ok, F.col("_kw.confidence"))
         .when(ml_ok, F.col("_ml_conf"))
-        .otherwise(F.coalesce("_llm_conf", F.lit(LLM_FALLBACK_CONFIDENCE)))
+        .otherwise(F.col("_llm_conf"))
         .cast("double")
         .alias("confidence"),
     )
+
+
+def with_answers(categorised: DataFrame, answers: DataFrame) -> DataFrame:
+    """Cascade results with a model's answers in place of UNANSWERED."""
+    decision = ("predicted_category", "classification_method", "confidence")
+    new = answers.select("number", F.struct(*decision).alias("_answer"))
+    return categorised.join(new, "number", "left").select(
+        *[F.coalesce(F.col("_answer")[c], F.col(c)).alias(c) if c in decision else F.col(c) for c in categorised.columns]
+    )

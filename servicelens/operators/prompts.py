@@ -4,11 +4,14 @@ The model is any picklable callable `model(prompt: str) -> str`. Prompts are
 deduplicated, spread over `concurrency` tasks and answered on the executors
 through `mapInPandas`; any exception (or a non-string reply) gives null.
 
-Paid calls must not repeat when Spark re-runs a task or re-evaluates a lazy
-plan. With a `ledger` folder on shared storage, each prompt's call is
-recorded before it is made and its reply after: a retried task reads the
-reply instead of calling again, and a call that was started but never
-finished is not repeated (its reply stays null). The replies are then
+Paid calls must not repeat when Spark re-runs a task, runs two copies of it, or
+a job is repeated. With a `ledger` folder on shared storage, a task claims a
+prompt before it calls. Any other task waits for that reply for as long as a
+call may take, and goes without if none comes, so a prompt is asked at most once
+per ledger. On a mounted folder the claim is a file that only one task can
+create. Object stores have no such file here: each task writes a claim of its own
+and calls only if it sees no other, so if two claim at the same moment, neither
+calls. The replies are then
 written once and read back, so downstream actions never call the model.
 """
 
@@ -16,8 +19,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
+import re
 import sys
 import threading
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -29,6 +36,8 @@ from servicelens.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
+#: How long to wait for another task's call where calls have no timeout.
+LONGEST_WAIT_S = 60.0
 REPLY_SCHEMA = "prompt_id string, prompt string, reply string"
 
 
@@ -55,29 +64,57 @@ def _ledger_call(model: Callable[[str], str], ledger: str | None, timeout_s: flo
 
     import pyarrow.fs as pafs
 
-    # Hadoop-style "file:/x" paths are plain local paths for pyarrow.
-    uri = "/" + ledger[len("file:"):].lstrip("/") if ledger.startswith("file:") else ledger
-    fs, root = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+    fs, root = _file_system(ledger)
+
+    def stored(folder: str) -> tuple[bool, str | None]:
+        if fs.get_file_info(f"{folder}/reply").type == pafs.FileType.NotFound:
+            return False, None
+        with fs.open_input_stream(f"{folder}/reply") as f:
+            return True, json.loads(f.read().decode("utf-8"))["reply"]
+
+    def claimed(folder: str, mine: str) -> bool:
+        if isinstance(fs, pafs.LocalFileSystem):
+            try:
+                os.close(os.open(f"{folder}/claim", os.O_CREAT | os.O_EXCL))
+            except FileExistsError:
+                return False
+            return True
+        with fs.open_output_stream(f"{folder}/claim-{mine}") as f:
+            f.write(b"1")
+        return sum(i.base_name.startswith("claim-") for i in fs.get_file_info(pafs.FileSelector(folder))) == 1
 
     def once(prompt: str) -> str | None:
-        key = hashlib.sha256(prompt.encode("utf-8")).hexdigest()
-        started, done = f"{root}/{key}.started", f"{root}/{key}.reply"
-        if fs.get_file_info(done).type != pafs.FileType.NotFound:
-            with fs.open_input_stream(done) as f:
-                return json.loads(f.read().decode("utf-8"))["reply"]
-        if fs.get_file_info(started).type != pafs.FileType.NotFound:
-            return None  # an earlier attempt made this call and did not finish: never call twice
-        fs.create_dir(root, recursive=True)
-        with fs.open_output_stream(started) as f:
-            f.write(b"1")
+        folder = f"{root}/{hashlib.sha256(prompt.encode('utf-8')).hexdigest()}"
+        done, reply = stored(folder)
+        if done:
+            return reply
+        fs.create_dir(folder, recursive=True)
+        mine = uuid.uuid4().hex
+        if not claimed(folder, mine):
+            until = time.monotonic() + (timeout_s or LONGEST_WAIT_S)
+            while not done and time.monotonic() < until:
+                time.sleep(0.2)
+                done, reply = stored(folder)
+            return reply
         reply = ask(prompt)
-        with fs.open_output_stream(done) as f:
+        with fs.open_output_stream(f"{folder}/draft-{mine}") as f:
             f.write(json.dumps({"reply": reply}).encode("utf-8"))
+        fs.move(f"{folder}/draft-{mine}", f"{folder}/reply")
         return reply
 
     return once
 
 
+def _file_system(folder: str):
+    """pyarrow's file system and path for a folder as Hadoop names it (s3a://, s3n:// and file: included)."""
+    import pyarrow.fs as pafs
+
+    uri = re.sub(r"^s3[an]://", "s3://", folder)
+    if "://" in uri and not uri.startswith("file:"):
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), re.sub(r"^file:/+", "/", uri)
+
+
 def complete_prompts(
     prompts: DataFrame,
     model: Callable[[str], str],

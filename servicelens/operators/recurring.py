@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.functions.masking import as_text, mask_sensitive
+from servicelens.operators.numbering import with_global_row_number
 
 # Fixed recurring-problem rules: cluster name and lower-case substrings of the short description.
 CLUSTER_RULES = (
@@ -67,23 +68,35 @@ def _na(c: Column) -> Column:
     return F.coalesce(c, F.lit("N/A"))
 
 
+_SHOWN = ("short_description", "category", "assignment_group", "priority")
+
+
+def _with_lines(members: DataFrame) -> DataFrame:
+    """Add `line`, a member's masked text in a prompt."""
+    titles = zip(("Description: ", " | Category: ", " | Group: ", " | Priority: "), _SHOWN)
+    return members.withColumn("line", F.concat(*[x for title, c in titles for x in (F.lit(title), _na(mask_sensitive(c)))]))
+
+
+def _prompt() -> list[Column]:
+    """The number of a prompt's tickets, and their lines in number order."""
+    lines = F.sort_array(F.collect_list(F.struct("number", "line")))
+    return [F.count(F.lit(1)).cast("int").alias("tickets"), F.array_join(F.transform(lines, lambda x: x["line"]), "\n").alias("prompt")]
+
+
 def recurring_digest(t: DataFrame, max_tickets: int = 50) -> DataFrame:
     """One masked prompt per cluster from its first `max_tickets` members by number."""
-    m = cluster_members(t)
-    line = F.concat(
-        F.lit("Description: "), _na(mask_sensitive("short_description")),
-        F.lit(" | Category: "), _na(mask_sensitive("category")),
-        F.lit(" | Group: "), _na(mask_sensitive("assignment_group")),
-        F.lit(" | Priority: "), _na(mask_sensitive("priority")),
-    )
-    shown = m.select("cluster", "number", "short_description", "category", "assignment_group", "priority")
-    firsts = first_members(shown, "cluster", max_tickets).select("cluster", "number", line.alias("line"))
-    return firsts.groupBy("cluster").agg(
-        F.count(F.lit(1)).cast("int").alias("tickets_in_prompt"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("number", "line"))), lambda x: x["line"]), "\n").alias(
-            "prompt"
-        ),
+    firsts = first_members(cluster_members(t).select("cluster", "number", *_SHOWN), "cluster", max_tickets)
+    return _with_lines(firsts).groupBy("cluster").agg(*_prompt()).withColumnRenamed("tickets", "tickets_in_prompt")
+
+
+def recurring_batches(t: DataFrame, batch_size: int = 50) -> DataFrame:
+    """All members of each cluster by number, in batches of `batch_size` with a masked prompt each."""
+    numbered = with_global_row_number(
+        cluster_members(t).select("cluster", "number", *_SHOWN), [F.col("cluster").asc(), F.col("number").asc()], "_row"
     )
+    starts = numbered.groupBy("cluster").agg(F.min("_row").alias("_start"))
+    batch = (F.floor((F.col("_row") - F.col("_start")) / batch_size) + 1).cast("int")
+    return _with_lines(numbered.join(starts, "cluster")).groupBy("cluster", batch.alias("batch_no")).agg(*_prompt())
 
 
 def reopen_digest(t: DataFrame, max_tickets: int = 20) -> DataFrame:
@@ -164,8 +177,6 @@ def reopen_insights(t: DataFrame, latest_reopen_replies: DataFrame) -> DataFrame
 
 def change_batches(changes: DataFrame, batch_size: int = 50) -> DataFrame:
     """Current changes by change_id in consecutive batches, each a compact JSON array."""
-    from servicelens.operators.numbering import with_global_row_number
-
     numbered = with_global_row_number(
         changes.select("change_id", "type", "risk", "status"), [F.col("change_id").asc()], "_row"
     )

@@ -213,8 +213,8 @@ def sentiment_struct(words: Column, lex: Lexicon) -> Column:
 
 
 def _normalized_lexicon(lexicon: DataFrame) -> DataFrame:
-    """Lower-cased lexicon; when two entries coincide, the one already in lower case wins."""
-    w = Window.partitionBy(F.lower("word")).orderBy((F.col("word") == F.lower("word")).desc(), F.col("word"))
+    """Lower-cased lexicon; when entries coincide, one already in lower case wins, else the first by spelling."""
+    w = Window.partitionBy(F.lower("word")).orderBy((F.col("word") == F.lower("word")).desc(), "word", "kind")
     return (
         lexicon.withColumn("_r", F.row_number().over(w))
         .where("_r = 1")

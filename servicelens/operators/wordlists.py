@@ -49,10 +49,10 @@ class Lexicon:
         rows = collect_bounded(
             lexicon.select("word", "kind", "polarity", "subjectivity", "multiplier"), MAX_LIST_ROWS, "sentiment_lexicon"
         )
-        # When two entries coincide after lower-casing, the one already in lower case wins.
+        # When entries coincide after lower-casing, one already in lower case wins, else the first by spelling.
         chosen: dict = {}
-        for r in sorted(rows, key=lambda r: (r["word"] == r["word"].lower(), r["word"])):
-            chosen[r["word"].lower()] = r
+        for r in sorted(rows, key=lambda r: (r["word"] != r["word"].lower(), r["word"], r["kind"])):
+            chosen.setdefault(r["word"].lower(), r)
         pol, subj, inten, neg = {}, {}, {}, set()
         for w, r in chosen.items():
             if r["kind"] == "polarity":

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.operators import classify as CL
 from servicelens.operators.fingerprint import frame_fingerprint
+from servicelens.plans.recurring import ask_model
 from servicelens.plans.sqlparts import TICKETS
+from servicelens.session import new_run_dir
 from servicelens.sources.store import first_complete, new_attempt, store_root, write_once
-from servicelens.sources.tables import latest_replies, read_table, tickets
+from servicelens.sources.tables import decisions, latest_replies, read_table, tickets
 
 
 def keyword_classify(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -54,11 +58,32 @@ def ml_holdout_accuracy(spark: SparkSession, table_dir: str, store: str | None =
     return float(r["acc"] or 0.0)
 
 
-def categorize_incidents(spark: SparkSession, table_dir: str, store: str | None = None) -> DataFrame:
+def ask_ticket_categories(
+    spark: SparkSession, table_dir: str, model: Callable[[str], str] | None = None, ledger: str | None = None
+) -> DataFrame:
+    """Texts of undecided tickets with the model's category for each; null without a model.
+
+    With a model, the decision on every such ticket is stored below the work folder.
+    """
+    rules = read_table(spark, table_dir, "keyword_rules")
+    left = CL.undecided(tickets(spark, table_dir), rules, decisions(spark, table_dir))
+    if model is None:
+        return CL.masked_groups(left).drop("prompt").withColumns(
+            {"category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
+    judged = CL.judged_replies(ask_model(spark, CL.masked_groups(left), model, "ticket-categories", ledger))
+    write_once(spark, CL.answers_by_ticket(left, judged), new_run_dir(spark, "ticket-decisions"))
+    return judged
+
+
+def categorize_incidents(
+    spark: SparkSession, table_dir: str, store: str | None = None, model: Callable[[str], str] | None = None, ledger: str | None = None
+) -> DataFrame:
     """Cascade every current ticket and store the result under the data fingerprint.
 
     The stored table is reused while the tickets, rules and logged replies are
     unchanged, so a repeated upload of the same data is not recategorised.
+    Tickets that stay open go to `model`, if there is one, once per distinct masked text.
     """
     t = tickets(spark, table_dir)
     rules = read_table(spark, table_dir, "keyword_rules")
@@ -79,10 +104,16 @@ def categorize_incidents(spark: SparkSession, table_dir: str, store: str | None
     if done is None:
         lab = CL.labelled(t)
         train, _ = CL.holdout_split(lab.where(F.col("label").isNotNull()))
-        model = trained_model(spark, train, store)
-        result = CL.cascade(t, rules, model, CL.llm_classify(replies)).withColumn("fingerprint", F.lit(key))
+        learned = trained_model(spark, train, store)
+        result = CL.cascade(t, rules, learned, CL.llm_classify(replies)).withColumn("fingerprint", F.lit(key))
         done = write_once(spark, result, out)
-    return spark.read.parquet(done)
+    categorised = spark.read.parquet(done)
+    if model is None:
+        return categorised
+    left = categorised.where(F.col("classification_method") == CL.UNANSWERED)
+    judged = CL.judged_replies(ask_model(spark, CL.masked_groups(left), model, "categorize-incidents", ledger))
+    answered = CL.with_answers(categorised, CL.answers_by_ticket(left, judged))
+    return spark.read.parquet(write_once(spark, answered, new_run_dir(spark, "categorized-with-model")))
 
 
 def categorize_exports(spark: SparkSession, table_dir: str, store: str | None = None) -> DataFrame:

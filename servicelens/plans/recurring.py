@@ -12,6 +12,7 @@ from servicelens.operators.prompts import complete_prompts
 from servicelens.plans.sqlparts import CHANGES, HOURS, TICKETS
 from servicelens.plans.text import _mask_sql, _ts
 from servicelens.session import new_run_dir
+from servicelens.sources.store import store_root, write_once
 from servicelens.sources.tables import changes, latest_replies, read_table, tickets
 
 
@@ -44,10 +45,38 @@ def change_review(spark: SparkSession, table_dir: str) -> DataFrame:
     return RC.change_batches(changes(spark, table_dir))
 
 
-def ask_model(spark: SparkSession, prompts: DataFrame, model: Callable[[str], str], purpose: str) -> DataFrame:
-    """Answer each distinct prompt once through `model`, with a call ledger on shared storage."""
+def ask_model(
+    spark: SparkSession, prompts: DataFrame, model: Callable[[str], str], purpose: str, ledger: str | None = None
+) -> DataFrame:
+    """`prompts` with the model's `reply` to each distinct prompt (null on failure).
+
+    Calls are recorded in `ledger`, by default one lasting folder per named model, so that a
+    repeated job asks nothing twice. A local function or lambda has no lasting name; its
+    calls are recorded for this run only.
+    """
     run = new_run_dir(spark, purpose)
-    return complete_prompts(prompts, model, ledger=f"{run}/ledger", replies_path=f"{run}/replies")
+    if ledger is None:
+        kind = model if hasattr(model, "__qualname__") else type(model)
+        name = f"{kind.__module__}.{kind.__qualname__}"
+        ledger = f"{run}/calls" if "<" in name or "__main__" in name else f"{store_root(spark)}/model-calls/{name}"
+    return complete_prompts(prompts, model, ledger=ledger, replies_path=f"{run}/replies")
+
+
+def recurring_summaries(
+    spark: SparkSession, table_dir: str, model: Callable[[str], str] | None = None, ledger: str | None = None
+) -> DataFrame:
+    """Every recurring ticket in batches, with the model's summary of each (null without a model).
+
+    Summaries are stored below the work folder.
+    """
+    batches = RC.recurring_batches(tickets(spark, table_dir))
+    if model is None:
+        return batches.withColumn("summary", F.lit(None).cast("string"))
+    batches = ask_model(spark, batches, model, "recurring-summaries", ledger).withColumnRenamed("reply", "summary")
+    stored = write_once(
+        spark, batches.select("cluster", "batch_no", "tickets", "prompt", "summary"), new_run_dir(spark, "stored-summaries")
+    )
+    return spark.read.parquet(stored)
 
 
 def review_changes(spark: SparkSession, table_dir: str, model: Callable[[str], str]) -> DataFrame:

@@ -33,3 +33,12 @@ def test_sentiment(inputs):
     t, _, _, lex, lx = inputs
     _same(TX.sentiment_scores(t, lex), TX.sentiment_scores(t, lx))
     _same(TX.category_scorecard(t, lex), TX.category_scorecard(t, lx))
+
+
+def test_spellings_of_one_word_are_settled_alike(spark):
+    # Made-up lexicon: neither spelling is in lower case.
+    rows = [("Slow", "polarity", -80, 10, None), ("SLOW", "polarity", -20, 10, None)]
+    lexicon = spark.createDataFrame(rows, "word string, kind string, polarity int, subjectivity int, multiplier int")
+    t = spark.createDataFrame([("1", "slow")], "number string, short_description string")
+    for lex in (Lexicon.from_table(lexicon), lexicon):
+        assert TX.sentiment_scores(t, lex).first()["polarity"] == -0.2

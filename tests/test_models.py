@@ -1,6 +1,7 @@
 """Learned model, topics and embedding similarity: invariants and brute-force checks."""
 
 import tempfile
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import similarity as SM
 from servicelens.plans import classification, topics
-from servicelens.sources.tables import read_table
+from servicelens.sources.tables import read_table, tickets
 
 
 def test_ticket_model_beats_half_on_held_out_tickets(spark, sf_dir):
@@ -24,7 +25,7 @@ def test_cascade_gives_every_ticket_one_decision(spark, sf_dir):
     store = tempfile.mkdtemp(prefix="cascade-")
     out = classification.categorize_incidents(spark, sf_dir, store)
     assert out.count() == out.select("number").distinct().count()
-    assert {r[0] for r in out.select("classification_method").distinct().collect()} <= {"Keyword", "ML", "LLM"}
+    assert {r[0] for r in out.select("classification_method").distinct().collect()} <= {"Keyword", "ML", "LLM", "None"}
     again = classification.categorize_incidents(spark, sf_dir, store)
     assert again.select("fingerprint").first()[0] == out.select("fingerprint").first()[0]
 
@@ -57,6 +58,37 @@ def test_near_duplicate_pairs_against_all_pairs(spark, data_root):
     assert len(pairs) == len(got) and pairs <= truth and len(pairs) >= 0.95 * len(truth)
 
 
+def test_known_fixes_against_all_pairs(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    rows = duckdb.sql(f"""
+        WITH t AS (SELECT number, incident_state AS s FROM '{d}/incidents.parquet'
+                   QUALIFY row_number() OVER (PARTITION BY number ORDER BY updated DESC) = 1),
+        v AS (SELECT number, embedding::DOUBLE[] AS e FROM '{d}/ticket_vectors.parquet' WHERE embedding IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY number ORDER BY embedded_at DESC, vec_id DESC) = 1),
+        p AS (SELECT o.number, c.number AS similar_number, list_cosine_similarity(vo.e, vc.e) AS x
+              FROM t o JOIN v vo ON vo.number = o.number, t c JOIN v vc ON vc.number = c.number
+              WHERE coalesce(o.s NOT IN ('Resolved', 'Closed', 'Canceled'), true) AND c.s IN ('Resolved', 'Closed'))
+        SELECT number, similar_number, x FROM p WHERE x >= 0.7
+        QUALIFY row_number() OVER (PARTITION BY number ORDER BY round(x, 9) DESC, similar_number) <= 5""").fetchall()
+    want = {(a, b): x for a, b, x in rows}
+    got = {(r[0], r[1]): r[2] for r in SM.known_fixes(tickets(spark, d), read_table(spark, d, "ticket_vectors")).collect()}
+    assert want and len(want.keys() & got.keys()) >= 0.95 * len(want)
+    assert max(Counter(a for a, _ in got).values()) <= 5 and min(got.values()) >= 0.7
+    assert all(abs(got[p] - want[p]) < 1e-9 for p in want.keys() & got.keys())
+
+
+def test_candidates_grow_slower_than_the_square_of_the_input(spark):
+    # Unrelated made-up vectors: every candidate pair is chance.
+    def candidates_per_point(n):
+        x = np.random.default_rng(3).standard_normal((n, 64))
+        pts = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, vec array<double>")
+        b = SM.buckets(pts, n, 0.3)
+        return b.join(b.withColumnRenamed("id", "other"), ["band", "key"]).where("id < other").count() / n
+
+    # Eight times the points would give each eight times the candidates if all were compared.
+    assert candidates_per_point(4000) < 4 * candidates_per_point(500)
+
+
 def test_clusters_are_components_and_resume(spark, data_root):
     d = f"{data_root}/sf0.1"
     ids, truth = _truth(f"{d}/ticket_vectors.parquet", 0.3)
