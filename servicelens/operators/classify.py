@@ -1,7 +1,6 @@
 """Categorisation cascade: keyword rules, a learned model and a language model.
 
-Stage 1 compiles the (small, fixed) rule table into one whole-word regular
-expression test per keyword, evaluated JVM-side per ticket with no shuffle.
+Stage 1 joins the whole-word spans of each ticket with the keyword rules.
 Stage 2 is an MLlib pipeline (hashed term frequencies, IDF, multinomial
 logistic regression). Stage 3 validates a language model's category replies.
 The cascade routes each ticket to the first stage that is confident enough.
@@ -9,14 +8,11 @@ The cascade routes each ticket to the first stage that is confident enough.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.functions.masking import mask_sensitive
-from servicelens.session import collect_bounded
 
 # The label set of the categorisation cascade.
 LABELS = (
@@ -36,7 +32,6 @@ LABELS = (
 )
 
 KEYWORD_TEXT_COLUMNS = ("short_description", "service_offering", "assignment_group")
-MAX_RULES = 20_000
 CASCADE_THRESHOLD = 0.6
 LLM_CONFIDENCE, LLM_FALLBACK_CONFIDENCE, LLM_FALLBACK_LABEL = 0.85, 0.5, "Other"
 
@@ -59,153 +54,75 @@ def normalized_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _whole_word(keyword: str) -> str:
-    return r"(?<![\p{L}\p{Nd}])" + re.escape(keyword) + r"(?![\p{L}\p{Nd}])"
-
-
-def _rule_table(rules: DataFrame) -> dict[str, list]:
-    rows = collect_bounded(normalized_rules(rules), MAX_RULES, "keyword rules")
-    by_cat: dict[str, list] = {}
-    for r in rows:
-        by_cat.setdefault(r["category"], []).append((r["keyword"], int(r["weight"])))
-    return by_cat
-
-
-def with_keyword_scores(t: DataFrame, rules: DataFrame, out: str = "_kw") -> DataFrame:
-    """Add struct `out` = (category, confidence): the top-scoring category (ties by name) and
-    its share of all matched weight.
+_ALNUM = r"[\p{L}\p{Nd}]"
 
-    Three staged projections, so that the normalised text is built once and
-    each keyword is tested once per ticket (the optimizer does not re-inline
-    the non-trivial intermediate columns).
-    """
-    by_cat = _rule_table(rules)
-    if not by_cat:
-        return t.withColumn(out, F.struct(F.lit(None).cast("string").alias("category"), F.lit(0.0).alias("confidence")))
-    text = F.col("_kw_text")
-    scores = []
-    for cat in sorted(by_cat):
-        # The substring test is cheap and short-circuits the regular expression for most tickets.
-        hits = [
-            F.when(text.contains(k) & text.rlike(_whole_word(k)), F.lit(w)).otherwise(F.lit(0)) for k, w in by_cat[cat]
-        ]
-        total = hits[0]
-        for h in hits[1:]:
-            total = total + h
-        scores.append(F.struct(F.lit(cat).alias("category"), total.cast("bigint").alias("score")))
-    staged = t.withColumn("_kw_text", keyword_text(t.columns)).withColumn("_kw_scores", F.array(*scores))
-    staged = staged.withColumn(
-        "_kw_best",
-        F.struct(
-            F.array_max(F.transform("_kw_scores", lambda x: x["score"])).alias("top"),
-            F.aggregate("_kw_scores", F.lit(0).cast("bigint"), lambda acc, x: acc + x["score"]).alias("total"),
-        ),
-    )
-    top, total = F.col("_kw_best.top"), F.col("_kw_best.total")
-    winner = F.array_min(
-        F.transform(F.filter("_kw_scores", lambda x: x["score"] == top), lambda x: x["category"])
-    )
-    return staged.withColumn(
-        out,
-        F.struct(
-            F.when(total > 0, winner).alias("category"),
-            F.when(total > 0, top / total).otherwise(F.lit(0.0)).cast("double").alias("confidence"),
-        ),
-    ).drop("_kw_text", "_kw_scores", "_kw_best")
 
+def _whole_word(keyword: Column) -> Column:
+    """Pattern of a keyword with no letter or digit directly before or after it."""
+    escaped = F.regexp_replace(keyword, r"([^\p{L}\p{Nd} ])", r"\\$1")
+    return F.concat(F.lit(f"(?<!{_ALNUM})"), escaped, F.lit(f"(?!{_ALNUM})"))
 
-_ALNUM = r"[\p{L}\p{Nd}]"
 
+def _numbers_to(n: Column) -> Column:
+    """0, 1, ... n - 1."""
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
-def _pieces(text: Column) -> Column:
-    """The text cut into alternating letter/digit runs and separator runs, in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+"), 0)
 
+def keyword_matches(t: DataFrame, rules: DataFrame, keys: tuple[str, ...] = ("number",)) -> DataFrame:
+    """(*keys, category, keyword, weight) for every rule that matches a ticket, by an equi-join.
 
-def keyword_matches_by_join(t: DataFrame, rules: DataFrame) -> DataFrame:
-    """(number, category, keyword, weight) for every matched rule, by an equi-join.
-
-    A keyword that starts and ends with a letter or digit can only match a
-    span that starts at the beginning of a letter/digit run and ends at the
-    end of one, so each ticket emits the spans of w consecutive runs for every
-    run count w used by the keywords, and the spans are joined with the rules
-    on (w, text). No rule table is collected, so its size is unbounded.
-    Keywords with punctuation at either edge are matched by regular
-    expression instead (they must be few).
+    A match begins and ends with whole runs of letters and digits, but for punctuation at a
+    keyword's edges. So each ticket emits the spans of w consecutive runs for every run count
+    w of the keywords, and these meet the rules. Keywords without letters or digits meet the
+    tickets that have their first character. Rules with punctuation at an edge are then
+    checked against the text.
     """
-    norm = normalized_rules(rules).withColumn(
-        "w", F.size(F.regexp_extract_all("keyword", F.lit(r"[\p{L}\p{Nd}]+"), 0))
-    )
-    edge_ok = F.col("keyword").rlike(r"^[\p{L}\p{Nd}].*[\p{L}\p{Nd}]$|^[\p{L}\p{Nd}]$")
-    joinable, odd = norm.where(edge_ok), norm.where(~edge_ok)
-    widths = sorted({int(r["w"]) for r in joinable.select("w").distinct().collect()})
-    docs = t.select("number", keyword_text(t.columns).alias("_txt")).withColumn("_p", _pieces(F.col("_txt")))
-    n_pieces = F.size("_p")
-    docs = docs.withColumn(
-        "_runs",
-        F.filter(
-            F.when(n_pieces > 0, F.sequence(F.lit(0), n_pieces - 1)).otherwise(F.array().cast("array<int>")),
-            lambda i: F.get("_p", i).rlike("^" + _ALNUM),
-        ),
-    )
+    core = F.regexp_replace("keyword", r"^[^\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+$", "")
+    norm = normalized_rules(rules).withColumns({
+        "w": F.size(F.regexp_extract_all("keyword", F.lit(f"{_ALNUM}+"), 0)),
+        "span": F.when(core == "", F.substring("keyword", 1, 1)).otherwise(core),
+        "edged": core != F.col("keyword"),
+    })
+    widths = sorted(r["w"] for r in norm.select("w").distinct().collect())
+    pieces = F.regexp_extract_all("text", F.lit(f"{_ALNUM}+|[^\\p{{L}}\\p{{Nd}}]+"), 0)
+    docs = t.select(*keys, keyword_text(t.columns).alias("text")).withColumn("pieces", pieces)
+    docs = docs.withColumn("runs", F.filter(_numbers_to(F.size("pieces")), lambda i: F.get("pieces", i).rlike("^" + _ALNUM)))
 
     def spans_of(w: int) -> Column:
-        nk = F.size("_runs") - w + 1
-        ks = F.when(nk >= 1, F.sequence(F.lit(0), nk - 1)).otherwise(F.array().cast("array<int>"))
-
         def span(k: Column) -> Column:
-            first, last = F.get("_runs", k), F.get("_runs", k + w - 1)
-            text = F.array_join(F.slice("_p", first + 1, last - first + 1), "")
-            return F.struct(F.lit(w).alias("w"), text.alias("span"))
+            first, last = F.get("runs", k), F.get("runs", k + w - 1)
+            return F.struct(F.lit(w).alias("w"), F.array_join(F.slice("pieces", first + 1, last - first + 1), "").alias("span"))
 
-        return F.transform(ks, span)
+        if w == 0:
+            marks = F.array_distinct(F.split(F.regexp_replace("text", _ALNUM, ""), ""))
+            return F.transform(marks, lambda c: F.struct(F.lit(0).alias("w"), c.alias("span")))
+        return F.transform(_numbers_to(F.size("runs") - w + 1), span)
 
-    spans = [spans_of(w) for w in widths]
-    empty = F.array().cast("array<struct<w:int,span:string>>")
-    cands = docs.select("number", F.explode(F.flatten(F.array(*spans)) if spans else empty).alias("c")).select(
-        "number", F.col("c.w").alias("w"), F.col("c.span").alias("keyword")
-    )
-    hits = cands.join(joinable, ["w", "keyword"]).select("number", "category", "keyword", "weight")
-    if odd.limit(1).count():
-        odd_rows = collect_bounded(odd, MAX_RULES, "keyword rules with punctuation at an edge")
-        conds = [
-            F.when(F.col("_txt").rlike(_whole_word(r["keyword"])), F.struct(F.lit(r["category"]).alias("category"), F.lit(r["keyword"]).alias("keyword"), F.lit(r["weight"]).cast("bigint").alias("weight")))
-            for r in odd_rows
-        ]
-        extra = docs.select("number", F.explode(F.filter(F.array(*conds), lambda x: x.isNotNull())).alias("h")).select(
-            "number", "h.category", "h.keyword", "h.weight"
-        )
-        hits = hits.unionByName(extra)
-    return hits.distinct()
+    none = F.array().cast("array<struct<w:int,span:string>>")
+    spans = docs.select(*keys, F.inline(F.array_distinct(F.concat(none, *map(spans_of, widths)))))
+    hits = spans.join(norm, ["w", "span"]).select(*keys, "category", "keyword", "weight", "edged")
+    exact = hits.where(~F.col("edged")).drop("edged")
+    checked = hits.where("edged").drop("edged").join(docs.select(*keys, "text"), list(keys))
+    return exact.unionByName(checked.where(F.rlike("text", _whole_word(F.col("keyword")))).drop("text"))
 
 
-def keyword_classify_by_join(t: DataFrame, rules: DataFrame) -> DataFrame:
-    """keyword_classify for rule tables of any size (shuffle-based)."""
-    scores = keyword_matches_by_join(t, rules).groupBy("number", "category").agg(F.sum("weight").alias("score"))
-    per = scores.groupBy("number").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("category").alias("category"), F.col("score").alias("score"))).alias("best"),
-        F.sum("score").alias("total"),
-    )
-    return t.select("number").join(per, "number", "left").select(
-        "number",
-        F.col("best.category").alias("category"),
-        F.coalesce(F.col("best.score") / F.col("total"), F.lit(0.0)).cast("double").alias("confidence"),
-        F.lit("Keyword").alias("classification_method"),
+def with_keyword_scores(t: DataFrame, rules: DataFrame, out: str = "_kw", keys: tuple[str, ...] = ("number",)) -> DataFrame:
+    """Add struct `out` = (category, confidence): the top-scoring category (ties by name) and
+    its share of all matched weight. `keys` identify a row of `t`.
+    """
+    scores = keyword_matches(t, rules, keys).groupBy(*keys, "category").agg(F.sum("weight").alias("score"))
+    per = scores.groupBy(*keys).agg(
+        F.min(F.struct((-F.col("score")).alias("_first"), "category", "score")).alias("_best"), F.sum("score").alias("_total")
     )
+    confidence = F.coalesce(F.try_divide(F.col("_best.score"), F.col("_total")), F.lit(0.0)).cast("double")
+    found = F.struct(F.when(F.col("_total") > 0, F.col("_best.category")).alias("category"), confidence.alias("confidence"))
+    return t.join(per, list(keys), "left").select(*[t[c] for c in t.columns], found.alias(out))
 
 
 def keyword_classify(t: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per ticket: top keyword category and confidence. Small rule tables are compiled into
-    expressions (no shuffle); larger ones go through the join-based matcher."""
-    if normalized_rules(rules).limit(MAX_RULES + 1).count() > MAX_RULES:
-        return keyword_classify_by_join(t, rules)
+    """Per ticket: top keyword category and confidence."""
     s = with_keyword_scores(t.select(*[c for c in t.columns if c in ("number",) + KEYWORD_TEXT_COLUMNS]), rules)
-    return s.select(
-        "number",
-        F.col("_kw.category").alias("category"),
-        F.col("_kw.confidence").alias("confidence"),
-        F.lit("Keyword").alias("classification_method"),
-    )
+    return s.select("number", "_kw.category", "_kw.confidence", F.lit("Keyword").alias("classification_method"))
 
 
 def validate_reply(reply: Column) -> Column:
@@ -359,15 +276,22 @@ def holdout_split(lab: DataFrame) -> tuple[DataFrame, DataFrame]:
 UNANSWERED = "None"
 
 
-def cascade(t: DataFrame, rules: DataFrame, model, llm: DataFrame | None, threshold: float = CASCADE_THRESHOLD) -> DataFrame:
+def cascade(
+    t: DataFrame,
+    rules: DataFrame,
+    model,
+    llm: DataFrame | None,
+    threshold: float = CASCADE_THRESHOLD,
+    keys: tuple[str, ...] = ("number",),
+) -> DataFrame:
     """Ticket columns plus predicted_category, classification_method and confidence.
 
-    Keyword scores and model predictions are narrow projections of each
-    row; the language-model stage is one many-to-one join on number with
-    replies that are already partitioned by number. Tickets that no stage
+    `keys` identify a row of `t`. Keyword scores join on them, model predictions
+    are narrow projections of each row, and the language-model stage is one
+    many-to-one join on number. Tickets that no stage
     settles have method UNANSWERED and no category.
     """
-    scored = with_keyword_scores(t, rules).withColumn("_ml_text", keyword_text(t.columns))
+    scored = with_keyword_scores(t, rules, keys=keys).withColumn("_ml_text", keyword_text(t.columns))
     scored = with_predictions(model, scored, "_ml_text", "_ml_").drop("_ml_text").withColumnRenamed(
         "_ml_predicted_category", "_ml_cat"
     ).withColumnRenamed("_ml_confidence", "_ml_conf")

@@ -143,7 +143,7 @@ def categorize_exports(spark: SparkSession, table_dir: str, store: str | None =
         train, _ = CL.holdout_split(lab.where(F.col("label").isNotNull()))
         model = trained_model(spark, train, store)
         replies = latest_replies(read_table(spark, table_dir, "model_replies"), "classify", ok_only=False)
-        cascaded = CL.cascade(rows, read_table(spark, table_dir, "keyword_rules"), model, CL.llm_classify(replies))
+        cascaded = CL.cascade(rows, read_table(spark, table_dir, "keyword_rules"), model, CL.llm_classify(replies), keys=("file_id", "row_no"))
         # Appending new fingerprints never touches stored ones.
         cascaded.select("fingerprint", "row_no", "number", "predicted_category", "classification_method", "confidence").write.mode(
             "append"

@@ -187,16 +187,7 @@ def test_category_trimmed_but_case_kept(spark):
     assert got == {"Network": 1, "network": 1}
 
 
-def test_join_matcher_equals_compiled_rules(spark, sf_dir):
-    from servicelens.sources.tables import read_table, tickets
-
-    t = tickets(spark, sf_dir)
-    rules = read_table(spark, sf_dir, "keyword_rules")
-    a, b = CL.keyword_classify(t, rules), CL.keyword_classify_by_join(t, rules)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_join_matcher_handles_edge_punctuation(spark):
+def test_keywords_may_have_punctuation_at_their_edges(spark):
     rules = spark.createDataFrame(
         [("Software", "c++", 3), ("Network", "vpn  client", 2), ("Network", "vpn", 1)], "category string, keyword string, weight int"
     )
@@ -204,9 +195,8 @@ def test_join_matcher_handles_edge_punctuation(spark):
         [("1", "C++ build fails", None, None), ("2", "vpn client-side", None, None), ("3", "ac++x", None, None)],
         "number string, short_description string, service_offering string, assignment_group string",
     )
-    got = {r["number"]: (r["category"], r["confidence"]) for r in CL.keyword_classify_by_join(t, rules).collect()}
-    want = {r["number"]: (r["category"], r["confidence"]) for r in CL.keyword_classify(t, rules).collect()}
-    assert got == want and got["1"] == ("Software", 1.0) and got["2"] == ("Network", 1.0)
+    got = {r["number"]: (r["category"], r["confidence"]) for r in CL.keyword_classify(t, rules).collect()}
+    assert got == {"1": ("Software", 1.0), "2": ("Network", 1.0), "3": (None, 0.0)}
 
 
 def test_kpi_formulas_follow_column_presence(spark):
