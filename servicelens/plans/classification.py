@@ -12,7 +12,8 @@ from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.recurring import ask_model
 from servicelens.plans.sqlparts import TICKETS
 from servicelens.session import new_run_dir
-from servicelens.sources.store import first_complete, new_attempt, store_root, write_once
+from servicelens.sources import exports as EX
+from servicelens.sources.store import complete_attempts, first_complete, new_attempt, store_root, write_once
 from servicelens.sources.tables import decisions, latest_replies, read_table, tickets
 
 
@@ -117,49 +118,37 @@ def categorize_incidents(
 
 
 def categorize_exports(spark: SparkSession, table_dir: str, store: str | None = None) -> DataFrame:
-    """Categorise the records of accepted export files, stored under each file's content fingerprint.
+    """Categorise the records of accepted export files, each distinct record once.
 
-    Files whose fingerprint already has a stored categorisation (a re-upload of
-    the same data, in any row order) are not recategorised: their rows are
-    read back from the store by fingerprint and row, keyed to the new file_id.
+    Decisions are stored by a record's content, so a re-upload in any row order reuses them.
+    Other rules, replies or training tickets start a new store. A write that was stopped
+    is not read; its records are categorised again.
     """
-    from servicelens.sources import exports as EX
-    from servicelens.sources.store import path_exists
-
-    root = f"{store or store_root(spark)}/categorized-exports"
     files = read_table(spark, table_dir, "export_files")
     records = EX.accepted_records(EX.parse_csv_files(files)).cache()
-    fps = EX.file_fingerprints(records)
-    done = (
-        spark.read.parquet(root).select("fingerprint").distinct()
-        if path_exists(spark, root)
-        else spark.createDataFrame([], "fingerprint string")
-    )
-    todo = fps.where(F.col("file_id") == F.col("first_file_id")).join(done, "fingerprint", "left_anti")
-    rows = EX.standard_rows(records).join(todo.select("file_id", "fingerprint"), "file_id")
-    if rows.limit(1).count():
-        t = tickets(spark, table_dir)
-        lab = CL.labelled(t)
-        train, _ = CL.holdout_split(lab.where(F.col("label").isNotNull()))
-        model = trained_model(spark, train, store)
-        replies = latest_replies(read_table(spark, table_dir, "model_replies"), "classify", ok_only=False)
-        cascaded = CL.cascade(rows, read_table(spark, table_dir, "keyword_rules"), model, CL.llm_classify(replies), keys=("file_id", "row_no"))
-        # Appending new fingerprints never touches stored ones.
-        cascaded.select("fingerprint", "row_no", "number", "predicted_category", "classification_method", "confidence").write.mode(
-            "append"
-        ).partitionBy("fingerprint").parquet(root)
-    records.unpersist()
-    if not path_exists(spark, root):  # no accepted export yet
-        return spark.createDataFrame(
-            [],
-            "file_id bigint, row_no bigint, number string, predicted_category string, "
-            "classification_method string, confidence double, fingerprint string",
-        )
-    stored = spark.read.parquet(root)
-    out = fps.select("file_id", "fingerprint").join(stored, "fingerprint").select(
+    content = F.to_json(F.struct(*[c for c, _ in EX.INGEST_COLUMNS]), {"ignoreNullFields": "false"})
+    rows = EX.standard_rows(records).withColumn("record", F.sha2(content, 256))
+    rules = read_table(spark, table_dir, "keyword_rules")
+    replies = CL.llm_classify(latest_replies(read_table(spark, table_dir, "model_replies"), "classify", ok_only=False))
+    train, _ = CL.holdout_split(CL.labelled(tickets(spark, table_dir)).where(F.col("label").isNotNull()))
+    inputs = [frame_fingerprint(x)[:16] for x in (CL.normalized_rules(rules), replies, train)]
+    root = f"{store or store_root(spark)}/categorized-records/{'-'.join(inputs)}"
+
+    def stored() -> DataFrame:
+        done = complete_attempts(spark, root)
+        schema = "record string, predicted_category string, classification_method string, confidence double"
+        return spark.read.parquet(*done).dropDuplicates(["record"]) if done else spark.createDataFrame([], schema)
+
+    new = rows.join(stored(), "record", "left_anti").dropDuplicates(["record"])
+    # Written first, because the cascade reads them several times.
+    new = spark.read.parquet(write_once(spark, new, new_run_dir(spark, "new-records")))
+    if not new.isEmpty():
+        decided = CL.cascade(new, rules, trained_model(spark, train, store), replies, keys=("record",))
+        decided.select("record", "predicted_category", "classification_method", "confidence").write.parquet(new_attempt(root))
+    fingerprints = EX.file_fingerprints(records).select("file_id", "fingerprint")
+    return rows.join(stored(), "record").join(fingerprints, "file_id").select(
         "file_id", "row_no", "number", "predicted_category", "classification_method", "confidence", "fingerprint"
     )
-    return out
 
 
 # ------------------------------------------------------------------ equivalent SQL

@@ -1,5 +1,6 @@
 """Learned model, topics and embedding similarity: invariants and brute-force checks."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -125,4 +126,20 @@ def test_export_categorisation_is_reused_by_fingerprint(spark, sf_dir):
     n = first.count()
     assert n == first.select("file_id", "row_no").distinct().count() > 0
     again = classification.categorize_exports(spark, sf_dir, store)
-    assert again.exceptAll(first).count() == 0 and again.count() == n
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, first.collect()))
+
+
+def test_shuffled_upload_keeps_each_tickets_category(spark, sf_dir):
+    # Made-up uploads of the same two tickets in both orders, beside the given tables.
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    for name in ("incidents", "keyword_rules", "model_replies"):
+        os.symlink(f"{sf_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    head = "Number,Short description,Service offering,Assignment group,Created"
+    rows = ["N1,the vpn is down,,,", "N2,zzz,,,"]
+    uploads = [(1, "a.csv", "\n".join([head, *rows])), (2, "b.csv", "\n".join([head, *rows[::-1]]))]
+    store = tempfile.mkdtemp(prefix="exports-")
+    for n in (1, 2):
+        path = f"{folder}/export_files.parquet"
+        spark.createDataFrame(uploads[:n], "file_id bigint, file_name string, content string").write.mode("overwrite").parquet(path)
+        out = classification.categorize_exports(spark, folder, store).collect()
+        assert len(out) == 2 * n and len({(r["number"], *r[3:]) for r in out}) == 2
