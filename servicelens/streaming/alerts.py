@@ -1,9 +1,8 @@
 """Raise each critical or high priority ticket once as it arrives on the ticket stream.
 
-The stream is watermarked on `opened` with a 7-day delay and deduplicated by
-number within the watermark, so the state holds one entry per alerted ticket
-of the last 7 days and is then forgotten. Alerts go to a Parquet file sink,
-whose commit log makes each micro-batch appear exactly once across restarts.
+The stream is deduplicated by ticket number for as long as it lives, restarts
+included. Alerts go to a Parquet file sink, whose commit log makes each
+micro-batch appear exactly once.
 """
 
 from __future__ import annotations
@@ -18,15 +17,14 @@ from servicelens.streaming.common import apply_trigger, source_stream
 ALERT_COLUMNS = ("number", "priority", "opened", "short_description")
 
 
-def priority_alert_stream(stream: DataFrame, delay: str = "7 days") -> DataFrame:
+def priority_alert_stream(stream: DataFrame) -> DataFrame:
+    """The first matching row of each ticket number.
+
+    Every alerted number stays in the stream's state, because a later version of a ticket may
+    have any `opened`. For many alerts use the RocksDB state store, which keeps them on disk.
+    """
     matched = stream.where(high_priority("priority") & F.col("opened").isNotNull())
-    # Watermarks need a zoned timestamp; the naive `opened` is kept for output.
-    timed = matched.withColumn("_event_time", F.col("opened").cast("timestamp"))
-    return (
-        timed.withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark(["number"])
-        .select(*ALERT_COLUMNS)
-    )
+    return matched.select(*ALERT_COLUMNS).dropDuplicates(["number"])
 
 
 def start_priority_alerts(
