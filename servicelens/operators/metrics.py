@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.operators.quantiles import approx_group_quantiles, exact_group_quantiles
-from servicelens.session import bounded_broadcast
 
 CLOSED_STATES = ("Resolved", "Closed", "Canceled")
 
@@ -239,15 +238,12 @@ def _boxes(values: DataFrame, group: str) -> DataFrame:
 
 
 def _box_stats(values: DataFrame, group: str) -> DataFrame:
-    boxes = _boxes(values, group).cache()
     inside = F.col("hours").between(F.col("low_fence"), F.col("high_fence"))
-    # One row per group: broadcast after a size check, shuffled otherwise.
-    w = values.join(bounded_broadcast(boxes.select(group, "low_fence", "high_fence"), 100_000), group).groupBy(group).agg(
+    return values.join(_boxes(values, group), group).groupBy(group, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("hours") >= F.col("low_fence"), F.col("hours"))).alias("lower_whisker"),
         F.max(F.when(F.col("hours") <= F.col("high_fence"), F.col("hours"))).alias("upper_whisker"),
         F.count_if(~inside).cast("bigint").alias("outliers"),
     )
-    return boxes.join(w, group).select(group, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def resolution_box_stats(t: DataFrame, category: str) -> DataFrame:
@@ -270,8 +266,7 @@ def resolution_boxes(t: DataFrame) -> DataFrame:
 def resolution_outliers(t: DataFrame) -> DataFrame:
     """Tickets beyond the fences of their category's and priority's box plot."""
     values = _grouped_resolutions(t)
-    boxes = bounded_broadcast(_boxes(values.select("box", "hours"), "box").cache(), 100_000)
-    return values.join(boxes, "box").where(~F.col("hours").between(F.col("low_fence"), F.col("high_fence"))).select(
+    return values.join(_boxes(values.select("box", "hours"), "box"), "box").where(~F.col("hours").between(F.col("low_fence"), F.col("high_fence"))).select(
         "number", "box.category", "box.priority", F.col("hours").alias("resolution_hours"), "q1", "median", "q3"
     )
 

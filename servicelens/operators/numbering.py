@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.operators.quantiles import _checkpointed
-from servicelens.session import bounded_broadcast
 
 
 def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
@@ -20,7 +19,6 @@ def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_
     s = _checkpointed(s)
     seg = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
     seg = seg.withColumn("_off", F.sum("_c").over(Window.orderBy("_pid")) - F.col("_c"))
-    # One row per partition; cached so the size check and the join share one evaluation.
-    seg = bounded_broadcast(seg.select("_pid", "_off", "_m0").cache(), 1_000_000)
-    out = s.join(seg, "_pid").withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint"))
+    # One row per partition.
+    out = s.join(F.broadcast(seg.select("_pid", "_off", "_m0")), "_pid").withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("bigint"))
     return out.drop("_pid", "_mid", "_off", "_m0")

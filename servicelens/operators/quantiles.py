@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from servicelens.session import bounded_broadcast
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Freeze a range-partitioned frame so that both passes see identical partitions."""
@@ -37,9 +35,6 @@ def ranked_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
     seg = seg.withColumn(
         "_off", F.sum("_c").over(Window.partitionBy("_g").orderBy("_pid")) - F.col("_c")
     ).withColumn("_n", F.sum("_c").over(Window.partitionBy("_g")))
-    # One row per (partition, group): bounded by partitions x groups; cached so the
-    # size check and the join share one evaluation.
-    seg = bounded_broadcast(seg.cache(), 1_000_000)
     return s.join(seg, ["_pid", "_g"]).select(
         F.col("_g").alias(group),
         F.col("_v").alias(value),

@@ -1,19 +1,19 @@
 """Text analytics: masking, cleaned tokens, bigrams and lexicon sentiment.
 
-All of it is expressed with built-in string and higher-order array functions,
-so it runs inside whole-stage code generation on the executors. Only the
-aggregations (bigram counts, sentiment summaries) shuffle, and they combine
-map-side first.
+All of it is expressed with built-in functions and joins with the word lists,
+which Spark broadcasts while they are small. Only the aggregations (bigram
+counts, sentiment summaries) shuffle, and they combine map-side first.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.functions.masking import as_text, mask_sensitive
-from servicelens.operators.wordlists import Lexicon, WordLists, WordTables
 
 REOPEN_CONTEXT_COLUMNS = (
     "short_description",
@@ -53,15 +53,22 @@ def reopened_subset(t: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tokens
 
 
-def _in_set(x: Column, words) -> Column:
-    words = sorted(words)
-    return x.isin(words) if words else F.lit(False)
+@dataclass(frozen=True)
+class WordLists:
+    """stop_words (word, list_name: general or bigram) and lemma_exceptions (word, lemma)."""
+
+    stop_words: DataFrame
+    lemma_exceptions: DataFrame
+
+    def stops(self, list_name: str, token: str) -> DataFrame:
+        named = self.stop_words.where(F.col("list_name") == list_name)
+        return named.select(F.col("word").alias(token), F.lit(True).alias(f"_{list_name}_stop")).distinct()
 
 
-def lemmatize(tok: Column, lemmas: dict) -> Column:
-    """Exception list first, then plural-suffix rules."""
+def lemmatize(tok: Column) -> Column:
+    """Plural-suffix rules for words without an exception."""
     n = F.length(tok)
-    rule = (
+    return (
         F.when((n > 4) & tok.endswith("ies"), F.concat(tok.substr(F.lit(1), n - 3), F.lit("y")))
         .when(
             tok.endswith("sses") | tok.endswith("xes") | tok.endswith("ches") | tok.endswith("shes"),
@@ -73,92 +80,45 @@ def lemmatize(tok: Column, lemmas: dict) -> Column:
         )
         .otherwise(tok)
     )
-    if not lemmas:
-        return rule
-    exceptions = F.create_map(*[F.lit(x) for kv in sorted(lemmas.items()) for x in kv])
-    return F.coalesce(exceptions[tok], rule)
-
-
-def _clean(tokens: Column, lists: WordLists) -> Column:
-    kept = F.filter(tokens, lambda x: (F.length(x) >= 3) & ~_in_set(x, lists.general_stops))
-    return F.transform(kept, lambda x: lemmatize(x, lists.lemmas))
-
-
-def clean_token_array(text: Column, lists: WordLists) -> Column:
-    """Lower-case, split on white space (punctuation kept), drop stop words and short tokens, lemmatise."""
-    return _clean(F.split(F.lower(text), r"(?U)\s+"), lists)
-
-
-def clean_tokens(t: DataFrame, lists: WordLists | WordTables) -> DataFrame:
-    text = C.combined_text(available=t.columns)
-    if isinstance(lists, WordTables):
-        return _clean_tokens_by_join(t.select("number", text.alias("_text")), lists)
-    return t.select("number", clean_token_array(text, lists).alias("tokens"))
-
-
-# ---------------------------------------------------------------- join paths for large word lists
-
-
-def _lemma_rows(rows: DataFrame, tables: WordTables) -> DataFrame:
-    """(number, pos, tok) -> (number, pos, lemma) after dropping general stop words (joins)."""
-    general = tables.stop_words.where(F.col("list_name") == "general").select(F.col("word").alias("tok")).distinct()
-    kept = rows.where(F.length("tok") >= 3).join(general, "tok", "left_anti")
-    lem = tables.lemma_exceptions.select(F.col("word").alias("tok"), F.col("lemma").alias("_exc")).dropDuplicates(["tok"])
-    return kept.join(lem, "tok", "left").select("number", "pos", F.coalesce("_exc", lemmatize(F.col("tok"), {})).alias("lemma"))
-
-
-def _regroup(rows: DataFrame, value: str) -> DataFrame:
-    """(number, pos, value) -> (number, array of values in position order); bounded by one ticket's text."""
-    return rows.groupBy("number").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", value))), lambda x: x[value]).alias("tokens")
-    )
 
 
-def _clean_tokens_by_join(docs: DataFrame, tables: WordTables) -> DataFrame:
-    rows = docs.select("number", F.posexplode(F.split(F.lower("_text"), r"(?U)\s+")).alias("pos", "tok"))
-    grouped = _regroup(_lemma_rows(rows, tables), "lemma")
-    return docs.select("number").join(grouped, "number", "left").select(
-        "number", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens")
-    )
+def _with_lemma(rows: DataFrame, lists: WordLists) -> DataFrame:
+    """Add `lemma` to rows with a token `tok`; null for stop words and short tokens."""
+    exceptions = lists.lemma_exceptions.groupBy(F.col("word").alias("tok")).agg(F.min("lemma").alias("_exception"))
+    joined = rows.join(lists.stops("general", "tok"), "tok", "left").join(exceptions, "tok", "left")
+    kept = (F.length("tok") >= 3) & F.col("_general_stop").isNull()
+    return joined.withColumn("lemma", F.when(kept, F.coalesce("_exception", lemmatize(F.col("tok")))))
 
 
-def _bigram_tokens_by_join(pairs: DataFrame, tables: WordTables) -> DataFrame:
-    letters = F.regexp_replace(F.lower("short_description"), "[^a-z]", " ")
-    rows = pairs.select(
-        "number", F.posexplode(F.split(F.trim(letters), r"\s+")).alias("pos", "tok")
-    )
-    lem = _lemma_rows(rows, tables)
-    bigram_stops = tables.stop_words.where(F.col("list_name") == "bigram").select(F.col("word").alias("lemma")).distinct()
-    return _regroup(lem.join(bigram_stops, "lemma", "left_anti"), "lemma")
-
+def _in_order(value: str) -> Column:
+    """The non-null values of a ticket's rows (pos, value), in the order of the text."""
+    found = F.collect_list(F.when(F.col(value).isNotNull(), F.struct("pos", value)))
+    return F.transform(F.sort_array(found), lambda x: x[value])
 
-def _pairs_of(tokens: Column) -> Column:
-    k = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, k), F.slice(tokens, 2, k), lambda a, b: F.concat_ws(" ", a, b))
 
+def clean_tokens(t: DataFrame, lists: WordLists) -> DataFrame:
+    """Lower-case, split on white space (punctuation kept), drop stop words and short tokens, lemmatise.
 
-def bigram_array(text: Column, lists: WordLists) -> Column:
-    """Adjacent pairs 'first second' of cleaned a-z tokens within one text."""
-    letters = F.regexp_replace(F.lower(text), "[^a-z]", " ")
-    toks = _clean(F.split(F.trim(letters), r"\s+"), lists)
-    toks = F.filter(toks, lambda x: ~_in_set(x, lists.bigram_stops))
-    k = F.greatest(F.size(toks) - 1, F.lit(0))
-    return F.zip_with(F.slice(toks, 1, k), F.slice(toks, 2, k), lambda a, b: F.concat_ws(" ", a, b))
+    Current tickets are already partitioned by number, so grouping their tokens
+    again needs no shuffle while the word lists are small enough to broadcast.
+    """
+    words = F.split(F.lower(C.combined_text(available=t.columns)), r"(?U)\s+")
+    rows = _with_lemma(t.select("number", F.posexplode(words).alias("pos", "tok")), lists)
+    return rows.groupBy("number").agg(_in_order("lemma").alias("tokens"))
 
 
-def bigram_counts(t: DataFrame, lists: WordLists | WordTables, top: int = 200) -> DataFrame:
+def bigram_counts(t: DataFrame, lists: WordLists, top: int = 200) -> DataFrame:
     """Top `top` bigrams per category (count desc, bigram asc), pairs never spanning tickets."""
-    pairs = t.select("number", C.clean_category().alias("category"), "short_description").where(
+    texts = t.select("number", C.clean_category().alias("category"), "short_description").where(
         F.col("category").isNotNull() & F.col("short_description").isNotNull()
     )
-    if isinstance(lists, WordTables):
-        toks = _bigram_tokens_by_join(pairs, lists)
-        grams = pairs.select("number", "category").join(toks, "number").select(
-            "category", F.explode(_pairs_of(F.col("tokens"))).alias("bigram")
-        )
-    else:
-        grams = pairs.select("category", F.explode(bigram_array(F.col("short_description"), lists)).alias("bigram"))
-    counts = grams.groupBy("category", "bigram").agg(F.count(F.lit(1)).alias("n"))
+    letters = F.regexp_replace(F.lower("short_description"), "[^a-z]", " ")
+    rows = texts.select("number", "category", F.posexplode(F.split(F.trim(letters), r"\s+")).alias("pos", "tok"))
+    rows = _with_lemma(rows, lists).join(lists.stops("bigram", "lemma"), "lemma", "left").where("_bigram_stop is null")
+    tokens = rows.groupBy("number", "category").agg(_in_order("lemma").alias("tokens"))
+    pairs = F.greatest(F.size("tokens") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("tokens", 1, pairs), F.slice("tokens", 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+    counts = tokens.select("category", F.explode(pairs).alias("bigram")).groupBy("category", "bigram").agg(F.count(F.lit(1)).alias("n"))
     # row_number <= top becomes a partial WindowGroupLimit before the shuffle: a category
     # never brings more than `top` rows per partition into one task.
     w = Window.partitionBy("category").orderBy(F.col("n").desc(), F.col("bigram").asc())
@@ -168,115 +128,71 @@ def bigram_counts(t: DataFrame, lists: WordLists | WordTables, top: int = 200) -
 # ---------------------------------------------------------------- sentiment
 
 
-def _lit_map(d: dict, value_type: str) -> Column:
-    if not d:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv]).cast(f"map<string,{value_type}>")
-
-
-def _words(text: Column) -> Column:
-    """Words: maximal runs of letters and apostrophes in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}']+"), 0)
+def _entries(lexicon: DataFrame, kind: str, word: str, value: Column) -> DataFrame:
+    """Entries of one kind by lower-cased word; of several spellings one in lower case wins, else the first."""
+    w = Window.partitionBy(F.lower("word")).orderBy((F.col("word") == F.lower("word")).desc(), "word", "kind")
+    first = lexicon.withColumn("_r", F.row_number().over(w)).where("_r = 1").where(F.col("kind") == kind)
+    return first.select(F.lower("word").alias(word), value.alias(kind))
 
 
-def sentiment_struct(words: Column, lex: Lexicon) -> Column:
-    """struct(polarity, subjectivity) from a word-array column.
+def with_sentiment(t: DataFrame, lexicon: DataFrame, *carried: Column) -> DataFrame:
+    """number, the `carried` columns, and polarity and subjectivity of each ticket's combined text.
 
-    A polarity word scores (polarity, subjectivity); an intensifier just
-    before it multiplies both; a negation before that (or before the word)
-    flips polarity by -0.5. Scores are summed as integers (hundredths^3) so a
-    neutral text is exactly 0 whatever the summation order. `words` must be
-    an already-computed column: it is indexed once per scoring word.
+    Words are runs of letters and apostrophes. A polarity word scores
+    (polarity, subjectivity); an intensifier just before it multiplies both; a
+    negation before that (or before the word) flips polarity by -0.5. Scores are
+    summed as integers (hundredths^3), so that their order does not matter.
     """
-    pol, subj = _lit_map(lex.polarity, "bigint"), _lit_map(lex.subjectivity, "bigint")
-    inten = _lit_map(lex.intensifiers, "bigint")
-    n = F.size(words)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    hits = F.filter(idx, lambda i: _in_set(F.get(words, i), lex.polarity.keys()))
-
-    def score(i: Column) -> Column:
-        w, p1, p2 = F.get(words, i), F.get(words, i - 1), F.get(words, i - 2)
-        has_int = F.coalesce(_in_set(p1, lex.intensifiers.keys()), F.lit(False))
-        mult = F.when(has_int, inten[p1]).otherwise(F.lit(100))
-        negw = F.when(has_int, p2).otherwise(p1)
-        negated = F.coalesce(_in_set(negw, lex.negations) | negw.endswith("n't"), F.lit(False))
-        neg = F.when(negated, F.lit(-50)).otherwise(F.lit(100))
-        return F.struct((pol[w] * mult * neg).alias("p"), (subj[w] * mult).alias("s"))
-
-    vals = F.transform(hits, score)
-    k = F.size(vals)
-    psum = F.aggregate(vals, F.lit(0).cast("bigint"), lambda acc, v: acc + v["p"])
-    ssum = F.aggregate(vals, F.lit(0).cast("bigint"), lambda acc, v: acc + v["s"])
-    polarity = F.when(k > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), psum / k / F.lit(1e6)))).otherwise(0.0)
-    subjectivity = F.when(k > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ssum / k / F.lit(1e4)))).otherwise(0.0)
-    return F.struct(polarity.cast("double").alias("polarity"), subjectivity.cast("double").alias("subjectivity"))
-
-
-def _normalized_lexicon(lexicon: DataFrame) -> DataFrame:
-    """Lower-cased lexicon; when entries coincide, one already in lower case wins, else the first by spelling."""
-    w = Window.partitionBy(F.lower("word")).orderBy((F.col("word") == F.lower("word")).desc(), "word", "kind")
-    return (
-        lexicon.withColumn("_r", F.row_number().over(w))
-        .where("_r = 1")
-        .select(F.lower("word").alias("w"), "kind", "polarity", "subjectivity", "multiplier")
+    words = F.regexp_extract_all(F.lower(C.combined_text(available=t.columns)), F.lit(r"[\p{L}']+"), 0)
+    staged = t.select("number", *carried, words.alias("_words"))
+    names = staged.columns[:-1]
+    near = F.transform("_words", lambda x, i: F.struct(x.alias("word"), F.get("_words", i - 1).alias("before"), F.get("_words", i - 2).alias("second")))
+    rows = staged.select(*names, F.explode_outer(near).alias("_at")).select(*names, "_at.*")
+
+    scores = F.struct(F.coalesce("polarity", F.lit(0)).cast("long").alias("p"), F.coalesce("subjectivity", F.lit(0)).cast("long").alias("s"))
+    factor = F.coalesce("multiplier", F.lit(100)).cast("long")
+    rows = rows.join(_entries(lexicon, "polarity", "word", scores), "word", "left")
+    rows = rows.join(_entries(lexicon, "intensifier", "before", factor), "before", "left")
+    rows = rows.withColumn("negating", F.when(F.col("intensifier").isNotNull(), F.col("second")).otherwise(F.col("before")))
+    rows = rows.join(_entries(lexicon, "negation", "negating", F.lit(True)), "negating", "left")
+
+    negated = F.col("negation").isNotNull() | F.coalesce(F.col("negating").endswith("n't"), F.lit(False))
+    factor = F.coalesce("intensifier", F.lit(100))
+    summed = rows.groupBy(*names).agg(
+        F.sum(F.col("polarity.p") * factor * F.when(negated, -50).otherwise(100)).alias("_p"),
+        F.sum(F.col("polarity.s") * factor).alias("_s"),
+        F.count("polarity").alias("_n"),
     )
+    # greatest and least skip nulls, so a text without scores gets its zero first.
+    mean = lambda total, unit, low: F.greatest(F.lit(low), F.least(F.lit(1.0), F.coalesce(F.try_divide(total, "_n"), F.lit(0.0)) / F.lit(unit)))
+    return summed.select(*names, mean("_p", 1e6, -1.0).alias("polarity"), mean("_s", 1e4, 0.0).alias("subjectivity"))
 
 
-def _sentiment_by_join(t: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(number, polarity, subjectivity) with the lexicon joined instead of compiled."""
-    lex = _normalized_lexicon(lexicon)
-    staged = t.select("number", _words(C.combined_text(available=t.columns)).alias("_words"))
-    rows = staged.select(
-        "number",
-        F.explode(
-            F.transform("_words", lambda x, i: F.struct(x.alias("w"), F.get("_words", i - 1).alias("p1"), F.get("_words", i - 2).alias("p2")))
-        ).alias("r"),
-    ).select("number", "r.w", "r.p1", "r.p2")
-    pol = lex.where(F.col("kind") == "polarity").select("w", F.col("polarity").cast("bigint").alias("pol"), F.col("subjectivity").cast("bigint").alias("sub"))
-    inten = lex.where(F.col("kind") == "intensifier").select(F.col("w").alias("p1"), F.coalesce(F.col("multiplier"), F.lit(100)).cast("bigint").alias("mult"))
-    negs = lex.where(F.col("kind") == "negation").select(F.col("w").alias("negw"), F.lit(True).alias("_neg"))
-    hits = rows.join(pol, "w").join(inten, "p1", "left")
-    hits = hits.withColumn("negw", F.when(F.col("mult").isNotNull(), F.col("p2")).otherwise(F.col("p1"))).join(negs, "negw", "left")
-    negated = F.coalesce(F.col("_neg"), F.lit(False)) | F.coalesce(F.col("negw").endswith("n't"), F.lit(False))
-    mult = F.coalesce("mult", F.lit(100))
-    scored = hits.select(
-        "number",
-        (F.col("pol") * mult * F.when(negated, F.lit(-50)).otherwise(F.lit(100))).alias("p"),
-        (F.col("sub") * mult).alias("s"),
-    )
-    agg = scored.groupBy("number").agg(F.sum("p").alias("_p"), F.sum("s").alias("_s"), F.count(F.lit(1)).alias("_k"))
-    return agg.select(
-        "number",
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_p") / F.col("_k") / F.lit(1e6))).alias("polarity"),
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_s") / F.col("_k") / F.lit(1e4))).alias("subjectivity"),
-    )
+def sentiment_scores(t: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return with_sentiment(t, lexicon)
 
 
-def with_sentiment(t: DataFrame, lex: Lexicon | DataFrame) -> DataFrame:
-    """Add polarity and subjectivity of the combined ticket text (words computed once per ticket)."""
-    if isinstance(lex, DataFrame):
-        scores = _sentiment_by_join(t, lex)
-        return t.join(scores, "number", "left").withColumn("polarity", F.coalesce("polarity", F.lit(0.0))).withColumn(
-            "subjectivity", F.coalesce("subjectivity", F.lit(0.0))
-        )
-    staged = t.withColumn("_words", _words(C.combined_text(available=t.columns)))
-    staged = staged.withColumn("_sent", sentiment_struct(F.col("_words"), lex))
-    return (
-        staged.withColumn("polarity", F.col("_sent.polarity"))
-        .withColumn("subjectivity", F.col("_sent.subjectivity"))
-        .drop("_sent", "_words")
+def scored_tickets(t: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The sentiment of each ticket with what summarise_sentiment and score_categories need."""
+    return with_sentiment(
+        t,
+        lexicon,
+        C.clean_category().alias("category"),
+        C.is_true("is_critical").alias("critical"),
+        C.resolution_hours().alias("hours"),
+        C.sla_met().alias("in_time"),
+        F.col("last_reopened_at").isNotNull().alias("reopened"),
     )
 
 
-def sentiment_scores(t: DataFrame, lex: Lexicon) -> DataFrame:
-    return with_sentiment(t, lex).select("number", "polarity", "subjectivity")
+def sentiment_summary(t: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One 'all' row over every ticket and one row per non-null category (one rollup pass)."""
+    return summarise_sentiment(with_sentiment(t, lexicon, C.clean_category().alias("category")))
 
 
-def sentiment_summary(t: DataFrame, lex: Lexicon) -> DataFrame:
-    """One 'all' row over every ticket and one row per non-null category (one rollup pass)."""
-    s = with_sentiment(t, lex).select(C.clean_category().alias("category"), "polarity", "subjectivity")
+def summarise_sentiment(scored: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
-    r = s.rollup("category").agg(
+    r = scored.rollup("category").agg(
         n.alias("tickets"),
         F.avg("polarity").alias("avg_polarity"),
         F.avg("subjectivity").alias("avg_subjectivity"),
@@ -298,14 +214,17 @@ def sentiment_summary(t: DataFrame, lex: Lexicon) -> DataFrame:
     )
 
 
-def category_scorecard(t: DataFrame, lex: Lexicon) -> DataFrame:
-    s = with_sentiment(t, lex).withColumn("category", C.clean_category()).where(F.col("category").isNotNull())
+def category_scorecard(t: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return score_categories(scored_tickets(t, lexicon))
+
+
+def score_categories(scored: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
-    return s.groupBy("category").agg(
+    return scored.where(F.col("category").isNotNull()).groupBy("category").agg(
         n.alias("tickets"),
-        F.count_if(C.is_true("is_critical")).alias("critical"),
-        F.avg(C.resolution_hours()).alias("mttr_hours"),
-        C.pct(F.count_if(C.sla_met()), n).alias("sla_pct"),
-        C.pct(F.count("last_reopened_at"), n).alias("reopen_pct"),
+        F.count_if("critical").alias("critical"),
+        F.avg("hours").alias("mttr_hours"),
+        C.pct(F.count_if("in_time"), n).alias("sla_pct"),
+        C.pct(F.count_if("reopened"), n).alias("reopen_pct"),
         F.avg("polarity").alias("avg_polarity"),
     )

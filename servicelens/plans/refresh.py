@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import metrics as M
 from servicelens.operators import text as TX
-from servicelens.operators.wordlists import lexicon_for, word_lists_for
+from servicelens.plans.text import lexicon, word_lists
 from servicelens.session import new_run_dir
-from servicelens.sources.tables import read_table, tickets
+from servicelens.sources.tables import tickets
 
 PANELS = {
     "kpi_metrics": M.kpi_metrics,
@@ -56,11 +56,12 @@ def dashboard_refresh(
     M.filter_domain(t, domain).write.parquet(f"{run}/tickets")
     base = spark.read.parquet(f"{run}/tickets")
     panels = dict(PANELS)
-    lists = word_lists_for(read_table(spark, table_dir, "stop_words"), read_table(spark, table_dir, "lemma_exceptions"))
-    lex = lexicon_for(read_table(spark, table_dir, "sentiment_lexicon"))
+    lists = word_lists(spark, table_dir)
+    TX.scored_tickets(base, lexicon(spark, table_dir)).write.parquet(f"{run}/sentiment")
+    scored = spark.read.parquet(f"{run}/sentiment")
     panels["bigram_counts"] = lambda x: TX.bigram_counts(x, lists)
-    panels["sentiment_summary"] = lambda x: TX.sentiment_summary(x, lex)
-    panels["category_scorecard"] = lambda x: TX.category_scorecard(x, lex)
+    panels["sentiment_summary"] = lambda _: TX.summarise_sentiment(scored)
+    panels["category_scorecard"] = lambda _: TX.score_categories(scored)
 
     def build(item):
         name, fn = item

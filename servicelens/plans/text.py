@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from servicelens.operators import text as TX
-from servicelens.operators.wordlists import Lexicon, WordLists, WordTables, lexicon_for, word_lists_for
 from servicelens.plans.sqlparts import CAT, HOURS, SLA, TICKETS
 from servicelens.sources.tables import read_table, tickets
 
 
-def word_lists(spark: SparkSession, table_dir: str) -> WordLists | WordTables:
-    """Stop words and lemma exceptions: compiled when small, joined otherwise."""
-    return word_lists_for(read_table(spark, table_dir, "stop_words"), read_table(spark, table_dir, "lemma_exceptions"))
+def word_lists(spark: SparkSession, table_dir: str) -> TX.WordLists:
+    return TX.WordLists(read_table(spark, table_dir, "stop_words"), read_table(spark, table_dir, "lemma_exceptions"))
 
 
-def lexicon(spark: SparkSession, table_dir: str) -> Lexicon | DataFrame:
-    """The sentiment lexicon: compiled when small, joined otherwise."""
-    return lexicon_for(read_table(spark, table_dir, "sentiment_lexicon"))
+def lexicon(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, "sentiment_lexicon")
 
 
 def mask_sensitive_text(spark: SparkSession, table_dir: str) -> DataFrame:

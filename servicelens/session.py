@@ -1,11 +1,10 @@
-"""Session-level helpers: the shared work folder and bounded broadcasts."""
+"""Session-level helpers: the shared work folder and code shipped with tasks."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -32,24 +31,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows (counts at most max_rows + 1; no rows reach the driver)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the row count is proven small; otherwise a shuffle join."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small dimension table to the driver, refusing anything larger than max_rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to compile into expressions")
-    return rows
-
-
 def ship_with_tasks(module) -> None:
     """Pickle the functions of `module` by value, so Python tasks run them even
     when the package is not installed on the executors."""

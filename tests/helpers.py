@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from servicelens.operators.text import WordLists
+
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -76,3 +78,19 @@ def compare(left, right, label: str = "", limit: int = 5) -> list[str]:
             if len(problems) >= limit:
                 break
     return problems
+
+
+def word_lists(spark, general=(), bigram=(), lemmas=None) -> WordLists:
+    stops = [(w, "general") for w in general] + [(w, "bigram") for w in bigram]
+    return WordLists(
+        spark.createDataFrame(stops, "word string, list_name string").coalesce(1),
+        spark.createDataFrame(list((lemmas or {}).items()), "word string, lemma string").coalesce(1),
+    )
+
+
+def lexicon(spark, polarity, intensifiers=None, negations=()):
+    """polarity maps a word to (polarity, subjectivity)."""
+    rows = [(w, "polarity", *scores, None) for w, scores in polarity.items()]
+    rows += [(w, "intensifier", None, None, m) for w, m in (intensifiers or {}).items()]
+    rows += [(w, "negation", None, None, None) for w in negations]
+    return spark.createDataFrame(rows, "word string, kind string, polarity int, subjectivity int, multiplier int").coalesce(1)

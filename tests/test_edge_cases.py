@@ -14,7 +14,7 @@ from servicelens.operators import recurring as RC
 from servicelens.operators import text as TX
 from servicelens.operators import triage as TR
 from servicelens.operators.fingerprint import frame_fingerprint
-from servicelens.operators.wordlists import Lexicon, WordLists
+from tests.helpers import lexicon, word_lists
 
 FC_SCHEMA = "rank int, category string, month string, forecast double, confidence_score double"
 TICKET_SCHEMA = (
@@ -139,34 +139,40 @@ def test_fingerprint_ignores_order_but_not_duplicates(spark):
     assert frame_fingerprint(a) == frame_fingerprint(b) != frame_fingerprint(c)
 
 
-LISTS = WordLists(general_stops=frozenset({"the", "and"}), bigram_stops=frozenset({"issue"}), lemmas={"mice": "mouse"})
+def small_lists(spark):
+    return word_lists(spark, general=("the", "and"), bigram=("issue",), lemmas={"mice": "mouse"})
 
 
 def test_tokens_and_lemmas(spark):
-    df = spark.createDataFrame([("The MICE and batteries,  boxes classes status virus ties",), ("",)], "t string")
-    got = [r[0] for r in df.select(TX.clean_token_array(F.col("t"), LISTS)).collect()]
-    assert got == [["mouse", "batteries,", "box", "class", "status", "virus", "tie"], []]
+    t = spark.createDataFrame([("1", "The MICE and batteries,  boxes classes status virus ties"), ("2", "")], "number string, short_description string")
+    got = {r["number"]: r["tokens"] for r in TX.clean_tokens(t, small_lists(spark)).collect()}
+    assert got == {"1": ["mouse", "batteries,", "box", "class", "status", "virus", "tie"], "2": []}
 
 
 def test_bigrams_stay_within_one_text(spark):
-    df = spark.createDataFrame([("Printer issue jammed again",), ("x",)], "t string")
-    got = [r[0] for r in df.select(TX.bigram_array(F.col("t"), LISTS)).collect()]
-    assert got == [["printer jammed", "jammed again"], []]
-
-
-LEX = Lexicon(polarity={"good": 70, "slow": -30}, subjectivity={"good": 60, "slow": 39}, intensifiers={"very": 130}, negations=frozenset({"not"}))
+    rows = [("1", "A", "Printer issue jammed again"), ("2", "A", "x"), ("3", "A", "jammed again"), ("4", None, "jammed again")]
+    t = spark.createDataFrame(rows, "number string, category string, short_description string")
+    got = {tuple(r) for r in TX.bigram_counts(t, small_lists(spark)).collect()}
+    assert got == {("A", "printer jammed", 1), ("A", "jammed again", 2)}
 
 
 def test_sentiment_negation_and_intensifier(spark):
-    df = spark.createDataFrame([("not very good",), ("good and slow",), ("nothing here",), ("don't good",)], "text string")
-    words = TX._words(F.col("text"))
-    got = [tuple(r[0]) for r in df.select(words.alias("w")).select(TX.sentiment_struct(F.col("w"), LEX)).collect()]
+    texts = ["not very good", "good and slow", "nothing here", "don't good"]
+    t = spark.createDataFrame([(str(i), x) for i, x in enumerate(texts)], "number string, short_description string")
+    lex = lexicon(spark, {"good": (70, 60), "slow": (-30, 39)}, {"very": 130}, ["not"])
+    got = [tuple(r)[1:] for r in TX.sentiment_scores(t, lex).orderBy("number").collect()]
     assert got[0] == pytest.approx((-0.455, 0.78))
     assert got[1] == pytest.approx((0.2, 0.495))
     assert got[2] == (0.0, 0.0)
     assert got[3] == pytest.approx((-0.35, 0.6))
 
 
+def test_spellings_of_one_word_are_settled_by_their_order(spark):
+    # Neither spelling is in lower case.
+    t = spark.createDataFrame([("1", "slow")], "number string, short_description string")
+    assert TX.sentiment_scores(t, lexicon(spark, {"Slow": (-80, 10), "SLOW": (-20, 10)})).first()["polarity"] == -0.2
+
+
 def test_keyword_rules_whole_words_and_ties(spark):
     rules = spark.createDataFrame(
         [("Network", " VPN", 2), ("Network", "vpn", 4), ("Security", "vpn token", 4), ("Hardware", "server", 1), ("Infra", "server", 1)],
@@ -229,9 +235,9 @@ def test_junk_created_is_null_counted_but_not_trended(spark):
 def test_all_text_null_gives_empty_text_neutral_and_no_tokens(spark):
     cols = "number string, short_description string, additional_comments string, work_notes string, comments_and_work_notes string, description string"
     t = spark.createDataFrame([("INC1", None, None, None, None, None)], cols)
-    lex = Lexicon(polarity={"good": 70}, subjectivity={"good": 60})
+    lex = lexicon(spark, {"good": (70, 60)})
     assert TX.sentiment_scores(t, lex).first()[1:] == (0.0, 0.0)
-    assert TX.clean_tokens(t, LISTS).first()["tokens"] == []
+    assert TX.clean_tokens(t, small_lists(spark)).first()["tokens"] == []
     assert M.ticket_features(
         t.withColumn("created", F.lit(None).cast("timestamp_ntz")).withColumn("resolved", F.lit(None).cast("timestamp_ntz"))
         .withColumn("made_sla", F.lit(None).cast("string")).withColumn("last_reopened_at", F.lit(None).cast("timestamp_ntz"))

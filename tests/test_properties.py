@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import metrics as M
 from servicelens.operators import text as TX
-from servicelens.operators.wordlists import WordLists
+from servicelens.plans.text import word_lists
 from servicelens.sources.tables import current_tickets, read_table
 from servicelens.streaming import snapshot as SN
 from tests.helpers import compare, spark_rows
@@ -31,7 +31,7 @@ def test_partitioning_and_order_do_not_matter(spark, sf_dir, panel):
 
 
 def test_bigrams_ignore_partitioning(spark, sf_dir):
-    lists = WordLists.from_tables(read_table(spark, sf_dir, "stop_words"), read_table(spark, sf_dir, "lemma_exceptions"))
+    lists = word_lists(spark, sf_dir)
     inc = read_table(spark, sf_dir, "incidents")
     a = spark_rows(TX.bigram_counts(current_tickets(inc), lists))
     b = spark_rows(TX.bigram_counts(current_tickets(inc.repartition(11)), lists))

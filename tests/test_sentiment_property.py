@@ -5,33 +5,29 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from servicelens.operators import text as TX
-from servicelens.operators.wordlists import Lexicon
+from tests.helpers import lexicon
 
-LEX = Lexicon(
-    polarity={"good": 70, "slow": -30, "great": 80},
-    subjectivity={"good": 60, "slow": 39, "great": 75},
-    intensifiers={"very": 130, "quite": 110},
-    negations=frozenset({"not", "never"}),
-)
+POLARITY = {"good": (70, 60), "slow": (-30, 39), "great": (80, 75)}
+INTENSIFIERS = {"very": 130, "quite": 110}
+NEGATIONS = ("not", "never")
 
 
 def py_sentiment(text: str) -> tuple[float, float]:
     words = re.findall(r"[a-zà-ÿ']+", text.lower())
     ps, ss = [], []
     for i, w in enumerate(words):
-        if w not in LEX.polarity:
+        if w not in POLARITY:
             continue
-        p, s = LEX.polarity[w] / 100, LEX.subjectivity[w] / 100
+        p, s = POLARITY[w][0] / 100, POLARITY[w][1] / 100
         prev = words[i - 1] if i >= 1 else None
         neg_at = i - 1
-        if prev in LEX.intensifiers:
-            p, s = p * LEX.intensifiers[prev] / 100, s * LEX.intensifiers[prev] / 100
+        if prev in INTENSIFIERS:
+            p, s = p * INTENSIFIERS[prev] / 100, s * INTENSIFIERS[prev] / 100
             neg_at = i - 2
         negw = words[neg_at] if neg_at >= 0 else None
-        if negw is not None and (negw in LEX.negations or negw.endswith("n't")):
+        if negw is not None and (negw in NEGATIONS or negw.endswith("n't")):
             p = p * -0.5
         ps.append(p)
         ss.append(s)
@@ -43,11 +39,11 @@ def py_sentiment(text: str) -> tuple[float, float]:
 words = st.sampled_from(["good", "Good", "slow", "great", "very", "quite", "not", "never", "don't", "it", "is", "!", ",", "7"])
 
 
-@settings(max_examples=40, deadline=None)
-@given(parts=st.lists(words, min_size=0, max_size=8))
-def test_sentiment_matches_python(spark, parts):
-    text = " ".join(parts)
-    w = TX._words(F.col("t"))
-    got = spark.createDataFrame([(text,)], "t string").select(w.alias("w")).select(TX.sentiment_struct(F.col("w"), LEX)).first()[0]
-    want = py_sentiment(text)
-    assert got[0] == pytest.approx(want[0], abs=1e-12) and got[1] == pytest.approx(want[1], abs=1e-12)
+@settings(max_examples=5, deadline=None)
+@given(texts=st.lists(st.lists(words, max_size=8).map(" ".join), min_size=1, max_size=40))
+def test_sentiment_matches_python(spark, texts):
+    t = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "number string, short_description string")
+    scored = TX.sentiment_scores(t, lexicon(spark, POLARITY, INTENSIFIERS, NEGATIONS)).collect()
+    assert len(scored) == len(texts)
+    for number, polarity, subjectivity in scored:
+        assert (polarity, subjectivity) == pytest.approx(py_sentiment(texts[int(number)]), abs=1e-12)

@@ -2,14 +2,12 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from servicelens.operators import text as TX
-from servicelens.operators.wordlists import WordLists
+from tests.helpers import word_lists
 
 STOPS = frozenset({"the", "and", "was"})
 LEMMAS = {"mice": "mouse", "data": "data"}
-LISTS = WordLists(general_stops=STOPS, bigram_stops=frozenset(), lemmas=LEMMAS)
 
 
 def py_lemma(t: str) -> str:
@@ -34,9 +32,9 @@ words = st.sampled_from(
 )
 
 
-@settings(max_examples=40, deadline=None)
-@given(parts=st.lists(words, min_size=0, max_size=10))
-def test_tokens_match_python(spark, parts):
-    text = " ".join(parts)
-    got = spark.createDataFrame([(text,)], "t string").select(TX.clean_token_array(F.col("t"), LISTS)).first()[0]
-    assert got == py_tokens(text)
+@settings(max_examples=5, deadline=None)
+@given(texts=st.lists(st.lists(words, max_size=10).map(" ".join), min_size=1, max_size=40))
+def test_tokens_match_python(spark, texts):
+    t = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "number string, short_description string")
+    got = {r["number"]: r["tokens"] for r in TX.clean_tokens(t, word_lists(spark, STOPS, lemmas=LEMMAS)).collect()}
+    assert got == {str(i): py_tokens(text) for i, text in enumerate(texts)}
