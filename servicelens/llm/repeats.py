@@ -21,6 +21,8 @@ from servicelens.llm.words import choices, window_hashes, word_hashes
 
 WINDOW = 50
 
+_HOT_ONE_IN = 10_000
+
 
 def _half_windows(docs: DataFrame, length: int) -> DataFrame:
     """The picked half windows of each text: key, doc_id, position, and a hash of all the text's words."""
@@ -95,9 +97,17 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
         "repeated-halves",
     )
     windows = written(_full_windows(keyed.join(picks, "doc_id").select("doc_id", "text", "picks"), length), "full-windows")
-    earliest = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    earliest = written(
+        windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last"),
+        "earliest-windows",
+    )
+    # A window that very many documents share would fill one task of a shuffle. Fewer than
+    # _HOT_ONE_IN windows can each hold such a share of all, so those go to every task instead.
+    hot = F.col("n") * _HOT_ONE_IN > windows.count()
+    common = windows.join(F.broadcast(earliest.where(hot).select("key", "first")), "key")
+    rare = windows.join(F.broadcast(earliest.where(hot).select("key")), "key", "left_anti")
     covered = (
-        windows.join(earliest.select("key", "first"), "key")
+        common.unionByName(rare.join(earliest.where(~hot).select("key", "first"), "key").select(common.columns))
         .where("doc_id > first")
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("covered"))
