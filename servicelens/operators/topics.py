@@ -1,8 +1,8 @@
 """Latent topics of ticket text (MLlib CountVectorizer + online LDA).
 
 Tokens come from the cleaned, lemmatised combined text. The vocabulary is
-built by a distributed count (only the top `vocab_size` terms reach the
-driver), and each LDA pass is one aggregation of a k x V matrix.
+built by a distributed count of the terms that at least `min_df` tickets hold,
+and each LDA pass is one aggregation of a k x V matrix.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fit_topics(docs: DataFrame, k: int = 5, passes: int = 15, vocab_size: int = 20_000, min_df: float = 2.0, seed: int = 7):
+def fit_topics(docs: DataFrame, k: int = 5, passes: int = 15, min_df: int = 2, seed: int = 7):
     """Fit (CountVectorizerModel, LDAModel) on rows (number, tokens) with at least one token."""
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizer
 
     nonempty = docs.where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=min_df).fit(nonempty)
+    terms = nonempty.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").count()
+    vocab_size = max(terms.where(F.col("count") >= min_df).count(), 1)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=float(min_df)).fit(nonempty)
     feats = cv.transform(nonempty).cache()
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, seed=seed, featuresCol="features").fit(feats)
     feats.unpersist()
@@ -34,8 +36,7 @@ def topic_words(cv, lda, top: int = 10) -> DataFrame:
         (F.col("topic") + 1).cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
     ).select("topic", (F.col("pos") + 1).cast("int").alias("term_rank"), F.col("tw.termIndices").alias("term_index"), F.col("tw.termWeights").alias("weight"))
-    # The vocabulary holds at most vocab_size terms (the model bounds it).
-    return ex.join(F.broadcast(vocab_df), "term_index").select("topic", "term_rank", "word", "weight")
+    return ex.join(vocab_df, "term_index").select("topic", "term_rank", "word", "weight")
 
 
 def assign_topics(cv, lda, docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from servicelens.plans.recurring import ask_model
 from servicelens.plans.sqlparts import TICKETS
 from servicelens.session import new_run_dir
 from servicelens.sources import exports as EX
-from servicelens.sources.store import complete_attempts, first_complete, new_attempt, store_root, write_once
+from servicelens.sources.store import complete_attempts, first_complete, new_attempt, store_root, write_once, written
 from servicelens.sources.tables import decisions, latest_replies, read_table, tickets
 
 
@@ -30,13 +30,14 @@ def trained_model(spark: SparkSession, train: DataFrame, store: str | None = Non
     """Fit the ticket model once per distinct training set and reuse it from the store."""
     from pyspark.ml import PipelineModel
 
-    train = train.cache()
     key = frame_fingerprint(train, "ticket-model")
     folder = f"{store or store_root(spark)}/ticket-model/{key}"
     done = first_complete(spark, folder, "metadata/_SUCCESS")
     if done is not None:
         return PipelineModel.load(done)
+    train = train.cache()  # read once per step of the fit
     model = CL.fit_model(train)
+    train.unpersist()
     model.write().save(new_attempt(folder))
     return model
 
@@ -125,7 +126,7 @@ def categorize_exports(spark: SparkSession, table_dir: str, store: str | None =
     is not read; its records are categorised again.
     """
     files = read_table(spark, table_dir, "export_files")
-    records = EX.accepted_records(EX.parse_csv_files(files)).cache()
+    records = written(EX.accepted_records(EX.parse_csv_files(files)), "accepted-records")
     content = F.to_json(F.struct(*[c for c, _ in EX.INGEST_COLUMNS]), {"ignoreNullFields": "false"})
     rows = EX.standard_rows(records).withColumn("record", F.sha2(content, 256))
     rules = read_table(spark, table_dir, "keyword_rules")
@@ -141,7 +142,7 @@ def categorize_exports(spark: SparkSession, table_dir: str, store: str | None =
 
     new = rows.join(stored(), "record", "left_anti").dropDuplicates(["record"])
     # Written first, because the cascade reads them several times.
-    new = spark.read.parquet(write_once(spark, new, new_run_dir(spark, "new-records")))
+    new = written(new, "new-records")
     if not new.isEmpty():
         decided = CL.cascade(new, rules, trained_model(spark, train, store), replies, keys=("record",))
         decided.select("record", "predicted_category", "classification_method", "confidence").write.parquet(new_attempt(root))

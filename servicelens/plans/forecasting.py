@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from servicelens.operators import forecast as FC
 from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.sqlparts import CAT, TICKETS
-from servicelens.sources.store import cached_parquet, first_complete, path_exists, store_root, write_once
+from servicelens.sources.store import cached_parquet, first_complete, path_exists, store_root, write_once, written
 from servicelens.sources.tables import tickets
 
 FORECAST_SCHEMA = "rank int, category string, month string, forecast double, confidence_score double"
@@ -28,7 +28,6 @@ def forecast_calendar(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stored_coefficients(spark: SparkSession, series: DataFrame, store: str | None = None) -> DataFrame:
     """Trend coefficients, fitted once per distinct series and reused afterwards."""
-    series = series.cache()
     key = frame_fingerprint(series, "monthly-series")
     root = store or store_root(spark)
     return cached_parquet(spark, f"{root}/forecast-coefficients/{key}", lambda: FC.train_forecast(series))
@@ -58,7 +57,7 @@ def forecast_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def publish_forecasts(spark: SparkSession, table_dir: str, store: str | None = None) -> str:
     """Fit (or reuse) coefficients, forecast, and write the top three as JSON Lines; returns the path."""
-    series = FC.monthly_series(tickets(spark, table_dir)).cache()
+    series = written(FC.monthly_series(tickets(spark, table_dir)), "monthly-series")
     key = frame_fingerprint(series, "monthly-series")
     root = store or store_root(spark)
     out = f"{root}/top-forecasts/{key}"

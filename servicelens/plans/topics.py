@@ -22,7 +22,6 @@ def fitted_topics(spark: SparkSession, docs: DataFrame, k: int = 5, passes: int
     from pyspark.ml.clustering import LocalLDAModel
     from pyspark.ml.feature import CountVectorizerModel
 
-    docs = docs.cache()
     key = frame_fingerprint(docs, f"lda-{k}-{passes}")
     folder = f"{store or store_root(spark)}/topic-model/{key}"
     # The topic model is saved last, so its marker means the whole attempt is complete.

@@ -15,7 +15,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.session import work_root
+from servicelens.session import new_run_dir, work_root
 
 
 def store_root(spark: SparkSession) -> str:
@@ -70,6 +70,16 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parq
     return target
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table below the work folder and read it back.
+
+    Unlike a cache it survives lost executors, holds no memory, and shows its true size to later joins.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cached_parquet(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Read the complete copy in `folder`, computing and writing it first if there is none."""
     done = first_complete(spark, folder)
