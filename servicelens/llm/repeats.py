@@ -64,6 +64,19 @@ def _full_windows(docs: DataFrame, length: int) -> DataFrame:
     return map_columns(docs, extend, "doc_id long, at int, key long")
 
 
+def _with_keys(windows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The windows whose key is in `keys`, with its columns; `n` is a key's number of windows.
+
+    A window that very many documents share would fill one task of a shuffle.
+    Fewer than _HOT_ONE_IN keys can each hold such a share of all windows, so
+    those few go to every task instead.
+    """
+    hot = F.col("n") * _HOT_ONE_IN > windows.count()
+    common = F.broadcast(keys.where(hot))
+    rare = windows.join(common.select("key"), "key", "left_anti").join(keys.where(~hot), "key")
+    return windows.join(common, "key").unionByName(rare)
+
+
 def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
     """Drop every word covered by `length` consecutive words that also stand in a document with a smaller doc_id.
 
@@ -87,10 +100,12 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
         "text-copies",
     )
 
-    repeated = halves.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("key")
+    repeated = written(
+        halves.groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.count("*").alias("n")).where("a < b").select("key", "n"),
+        "repeated-keys",
+    )
     picks = written(
-        halves.select("key", "doc_id", "at")
-        .join(repeated, "key", "left_semi")
+        _with_keys(halves.select("key", "doc_id", "at"), repeated)
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("picks"))
         .join(copies, "doc_id", "left_anti"),
@@ -101,13 +116,8 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
         windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last"),
         "earliest-windows",
     )
-    # A window that very many documents share would fill one task of a shuffle. Fewer than
-    # _HOT_ONE_IN windows can each hold such a share of all, so those go to every task instead.
-    hot = F.col("n") * _HOT_ONE_IN > windows.count()
-    common = windows.join(F.broadcast(earliest.where(hot).select("key", "first")), "key")
-    rare = windows.join(F.broadcast(earliest.where(hot).select("key")), "key", "left_anti")
     covered = (
-        common.unionByName(rare.join(earliest.where(~hot).select("key", "first"), "key").select(common.columns))
+        _with_keys(windows, earliest)
         .where("doc_id > first")
         .groupBy("doc_id")
         .agg(F.collect_list("at").alias("covered"))
