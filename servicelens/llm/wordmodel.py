@@ -1,35 +1,37 @@
 """Language-model scores by deleted interpolation.
 
-A word's probability mixes three estimates: how often it follows the word
-before it, how often it occurs at all, and an even share for every known word
-and one for all unknown ones. The mixture weights depend on how often the word
-before it occurs. They are learned by expectation-maximisation on a tenth of
-the training documents, from estimates made without that tenth.
-
-Pairs are counted for the commonest words one by one and for all others as one
-class; within the class, words keep their own share. That bounds the pair table
-while single words are counted exactly, however many there are.
+A word's probability mixes how often it follows the word before it with how
+often it occurs at all, and the latter with an even share for every known word
+and one for all unknown ones. The weight of the word before depends on how
+often that word occurs. The weights are learned by expectation-maximisation on
+a tenth of the training documents, from estimates made without that tenth.
+
+A text's score is a sum over its words, as if no pair of them had been seen,
+and what each pair adds that was seen. All words and pairs of the training
+documents have their own entry in one written table. Tasks carry the commonest
+entries with them; texts are joined with the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.arrow import map_batches, map_columns, texts_of
+from servicelens.llm.arrow import map_batches, texts_of
 from servicelens.llm.sampling import remainder
 from servicelens.llm.stages import written
 from servicelens.llm.words import word_hashes
 
-PAIRED_WORDS = 1_023
-LOCAL_WORDS = 1 << 16
+LOCAL_ENTRIES = 1 << 18
 
 _END = word_hashes(b"end of text")[:1]
 _ROUNDS = 40
+_TEXTS = 2_000
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -37,191 +39,175 @@ def tokens(text: bytes) -> np.ndarray:
     return np.concatenate((word_hashes(text.lower()), _END)).view(np.int64)
 
 
+def _before(words: np.ndarray) -> np.ndarray:
+    """The word before each one; a text begins as if after an end."""
+    return np.concatenate((words[-1:], words[:-1]))
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    before = before.view(np.uint64)
+    return ((before << np.uint64(1)) | (before >> np.uint64(63))).view(np.int64) ^ words
+
+
+def _pair_key(before: str, word: str) -> Column:
+    """The same as a Spark column."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(word))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of few enough texts that the arrays made of them stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS):
+            yield batch.slice(start, _TEXTS)
+
+
 @dataclass
 class WordModel:
-    keys: np.ndarray  # the commonest words, by hash, ascending
-    counts: np.ndarray
-    classes: np.ndarray  # 1 and up: words with pairs of their own; 0: all others
+    entries: DataFrame  # key, seen, score, base: what each known word and pair adds; base is 0 for pairs
     total: int
     distinct: int
-    slope: np.ndarray  # by the class before: probability of another word, for each time it was seen ...
-    floor: np.ndarray  # ... and that which any word has
-    pairs: np.ndarray  # probability of class by class before it, for words with pairs of their own
+    unknown: float  # the score of a word never seen
 
-    def lookup(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts (-1: not among the commonest) and classes."""
-        if not len(self.keys):
-            return np.full(len(words), -1), np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
-        found = self.keys[at] == words
-        return np.where(found, self.counts[at], -1), np.where(found, self.classes[at], 0)
 
+def _count(training: DataFrame, pairs: bool) -> DataFrame:
+    """How often each word (key), or pair (before, word), occurs in the two parts of the training documents."""
+    names = ["before", "word"] if pairs else ["key"]
 
-def _count_words(training: DataFrame) -> DataFrame:
-    """key, learned, held: how often each word occurs in the two parts of the training documents."""
-
-    def count(texts, held):
-        words = [tokens(text) for text in texts_of(texts)]
-        if not words:
-            return {"key": [], "learned": [], "held": []}
-        keys, where = np.unique(np.concatenate(words), return_inverse=True)
-        part = np.repeat(held.to_numpy(zero_copy_only=False).astype(bool), [len(w) for w in words])
-        learned = np.bincount(where[~part], minlength=len(keys))
-        return {"key": keys, "learned": learned, "held": np.bincount(where[part], minlength=len(keys))}
-
-    rows = map_columns(training, count, "key long, learned long, held long")
-    return rows.groupBy("key").agg(F.sum("learned").alias("learned"), F.sum("held").alias("held"))
+    def count(batches):
+        for batch in _pieces(batches):
+            texts = [tokens(text) for text in texts_of(batch.column(0))]
+            words = np.concatenate(texts)
+            before = np.concatenate([_before(text) for text in texts]) if pairs else words
+            part = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), [len(t) for t in texts])
+            _, first, where = np.unique(_pair_keys(before, words) if pairs else words, return_index=True, return_inverse=True)
+            sums = {name: np.bincount(where[mine], minlength=len(first)) for name, mine in (("learned", ~part), ("held", part))}
+            yield dict(zip(names, (before[first], words[first]))) | sums
+
+    rows = map_batches(training, count, ", ".join(f"{name} long" for name in [*names, "learned", "held"]))
+    return rows.groupBy(*names).agg(F.sum("learned").alias("learned"), F.sum("held").alias("held"))
+
+
+def _least_count(counts: DataFrame, seen: Column, most: int) -> int:
+    """The least count that at most `most` rows reach."""
+    sizes = sorted(((r["seen"], r["count"]) for r in counts.groupBy(seen.alias("seen")).count().collect()), reverse=True)
+    least = sizes[0][0] + 1 if sizes else 1
+    for count, rows in sizes:
+        most -= rows
+        if most < 0:
+            break
+        least = count
+    return least
+
+
+def _with_word_counts(pairs: DataFrame, counts: DataFrame, least: int) -> DataFrame:
+    """Add the counts of both words; those seen `least` times or more are broadcast, so no join has a hot key."""
+    seen = F.col("learned") + F.col("held")
+    for name in ("before", "word"):
+        own = counts.select(F.col("key").alias(name), F.col("learned").alias(f"{name}_learned"), seen.alias(f"{name}_seen"))
+        common, rare = F.broadcast(own.where(F.col(f"{name}_seen") >= least)), own.where(F.col(f"{name}_seen") < least)
+        pairs = pairs.join(common, name).unionByName(pairs.join(common.select(name), name, "left_anti").join(rare, name))
+    return pairs
 
 
-def _before(classes: np.ndarray, ends: np.ndarray, end_class: int) -> np.ndarray:
-    """The class before each token; a text begins as if after an end."""
-    before = np.concatenate(([end_class], classes[:-1]))
-    before[ends[:-1]] = end_class
-    return before
+def _bucket(seen: Column) -> Column:
+    """The number of binary digits: 0 for words never seen."""
+    return F.when(seen > 0, F.length(F.bin(seen))).otherwise(0)
 
 
-def _count_pairs(training: DataFrame, keys: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
-    """How often each class follows each other one, in the learned and the held part."""
-    known = WordModel(keys, np.zeros(len(keys), np.int64), classes, 0, 0, *[np.zeros(0)] * 3)
+def _weight(shares: np.ndarray, ratios: np.ndarray, total: float) -> float:
+    """The weight of an estimate that makes the data likeliest; `ratios` are its chances over those of the other.
 
-    def count(batches):
-        sums = np.zeros((2, size * size), np.int64)
-        for batch in batches:
-            words = [tokens(text) for text in texts_of(batch.column(0))]
-            if not words:
-                continue
-            sizes = np.array([len(w) for w in words])
-            after = known.lookup(np.concatenate(words))[1]
-            pairs = _before(after, np.cumsum(sizes), known.lookup(_END.view(np.int64))[1][0]) * size + after
-            part = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), sizes)
-            sums[0] += np.bincount(pairs[~part], minlength=size * size)
-            sums[1] += np.bincount(pairs[part], minlength=size * size)
-        found = np.flatnonzero(sums.any(axis=0))
-        yield {"pair": found, "learned": sums[0][found], "held": sums[1][found]}
-
-    rows = map_batches(training, count, "pair int, learned long, held long").groupBy("pair").agg(F.sum("learned").alias("learned"), F.sum("held").alias("held"))
-    table = rows.toArrow()  # at most size * size rows
-    sums = np.zeros((2, size * size))
-    for part, name in enumerate(("learned", "held")):
-        sums[part][table["pair"].to_numpy()] = table[name].to_numpy()
-    return sums.reshape(2, size, size)
-
-
-def _bucket(seen: np.ndarray) -> np.ndarray:
-    return np.log2(seen + 1).astype(int)
-
-
-def _mixture(weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The mixture of the columns of `chances` that makes the weighted rows likeliest."""
-    mix = np.full(chances.shape[1], 1 / chances.shape[1])
+    `total` includes the shares of cases that the estimate rules out.
+    """
+    weight = 0.5
     for _ in range(_ROUNDS):
-        parts = chances * mix
-        mix = (weights[:, None] * parts / parts.sum(axis=1, keepdims=True)).sum(axis=0) / weights.sum()
-    return mix
+        weight = float((shares * weight * ratios / (weight * ratios + 1 - weight)).sum() / total)
+    return min(max(weight, 0.001), 0.999)
 
 
-def train(training: DataFrame, counts: DataFrame) -> WordModel:
-    """Fit on all documents of `training` (text, held); `counts` are their word counts."""
+def train(training: DataFrame) -> WordModel:
+    """Fit on all documents of `training` (text, held)."""
+    counts, pairs = written(_count(training, False), "word-counts"), written(_count(training, True), "pair-counts")
     seen = F.col("learned") + F.col("held")
     total, distinct, learned = counts.agg(F.sum(seen), F.count("*"), F.sum("learned")).first()
-    total, distinct, learned = total or 0, distinct, max(learned or 0, 1)
-    top = counts.select("key", seen.alias("seen"), "learned").orderBy(F.desc("seen"), "key").limit(LOCAL_WORDS).toArrow()
-    keys, often, first = (top[c].to_numpy() for c in ("key", "seen", "learned"))
-    rank = np.arange(1, len(keys) + 1)
-    order = np.argsort(keys)
-    keys, often, classes = keys[order], often[order], np.where(rank <= PAIRED_WORDS, rank, 0)[order]
-    size = PAIRED_WORDS + 1
-    pairs = _count_pairs(training, keys, classes, size)
-
-    # Other words of the held part, by how often they were learned (in steps of an eighth of a doubling).
-    own = first[:PAIRED_WORDS]
-    step = F.when(F.col("learned") > 0, F.floor(F.log2("learned") * 8)).otherwise(-1)
-    held = F.sum("held").alias("held")
-    rest = counts.join(F.broadcast(_keys_frame(counts, top["key"].to_numpy()[:PAIRED_WORDS])), "key", "left_anti")
-    steps = rest.where("held > 0").groupBy(step.alias("step")).agg(held, (F.sum(F.col("learned") * F.col("held")) / F.sum("held")).alias("mean")).collect()
-    shares, means = np.array([r["held"] for r in steps], float), np.array([r["mean"] for r in steps], float)
-
+    total, learned = total or 0, max(learned or 0, 1)
     even = 1 / (distinct + 1)
-    before = pairs[0].sum(axis=1)
-    follow = pairs[0] / np.maximum(before, 1)[:, None]
-    others = max(learned - own.sum(), 1)
-    single = np.zeros(size)
-    single[1 : len(own) + 1] = own / learned
-    x, y = np.nonzero(pairs[1][:, 1:])
-    rows = [(x, pairs[1][x, y + 1], follow[x, y + 1], single[y + 1])]
-    if len(shares):
-        x = np.repeat(np.arange(size), len(shares))
-        mean = np.tile(means, size)
-        rows.append((x, (pairs[1][:, :1] * shares / shares.sum()).ravel(), follow[x, 0] * mean / others, mean / learned))
-    x, weight, after, alone = (np.concatenate(parts) for parts in zip(*rows))
-    chances = np.stack([after, alone, np.full(len(x), even)], axis=1)
-    buckets = _bucket(before)[x]
-    overall = _mixture(weight, chances) if weight.sum() else np.array([0.3, 0.6, 0.1])
-    mixes = np.tile(overall, (80, 1))
-    for bucket in np.unique(buckets):
-        mine = buckets == bucket
-        if weight[mine].sum() >= 100:
-            mixes[bucket] = _mixture(weight[mine], chances[mine])
-    mixes = 0.999 * mixes + 0.001 * overall  # no weight of exactly zero
-
-    both = pairs.sum(axis=0)
-    before = both.sum(axis=1)
-    follow = both / np.maximum(before, 1)[:, None]
-    mix = mixes[_bucket(before)]
-    mix = np.where(before[:, None] > 0, mix, [[0, overall[0] + overall[1], overall[2]]])
-    commonest = often[np.argsort(order)][:PAIRED_WORDS]
-    others = max(total - commonest.sum(), 1)
-    single = np.zeros(size)
-    single[1 : len(commonest) + 1] = commonest / max(total, 1)
-    floor = mix[:, 2] * even
-    slope = mix[:, 0] * follow[:, 0] / others + mix[:, 1] / max(total, 1)
-    chance = mix[:, :1] * follow + mix[:, 1:2] * single + floor[:, None]
-    return WordModel(keys, often, classes, total, distinct, slope, floor, chance)
-
-
-def _keys_frame(like: DataFrame, keys: np.ndarray) -> DataFrame:
-    """A one-column frame of at most PAIRED_WORDS keys."""
-    return like.sparkSession.createDataFrame(pa.table({"key": keys}))
-
-
-def score(documents: DataFrame, model: WordModel, counts: DataFrame) -> DataFrame:
-    """Per document: n_tokens, n_known, base_score and score; the counts of rarer words come from a join."""
+
+    held = counts.where("held > 0").groupBy("learned").agg(F.sum("held").alias("held")).toArrow()
+    shares, often = held["held"].to_numpy().astype(float), held["learned"].to_numpy()
+    known = _weight(shares, often / learned / even, shares.sum()) if len(shares) else 0.9
+
+    def alone(count: Column, words: int) -> Column:
+        return count * F.lit(known / max(words, 1)) + F.lit((1 - known) * even)
+
+    # Held pairs by the bucket of the word before and the ratio of both estimates, in steps of an eighth of a doubling.
+    least = _least_count(counts, seen, LOCAL_ENTRIES)
+    ratio = F.col("learned") / F.col("before_learned") / alone(F.col("word_learned"), learned)
+    cases = _with_word_counts(pairs.where("held > 0 and learned > 0"), counts, least).select(_bucket(F.col("before_learned")).alias("bucket"), "held", ratio.alias("ratio"))
+    steps = cases.groupBy("bucket", F.floor(F.log2("ratio") * 8)).agg(F.sum("held").alias("held"), (F.sum(F.col("held") * F.col("ratio")) / F.sum("held")).alias("ratio")).toArrow()
+    buckets, shares, ratios = steps["bucket"].to_numpy(), steps["held"].to_numpy().astype(float), steps["ratio"].to_numpy()
+    totals = {r["bucket"]: r["held"] for r in counts.where("learned > 0").groupBy(_bucket(F.col("learned")).alias("bucket")).agg(F.sum("held").alias("held")).collect()}
+    overall = _weight(shares, ratios, sum(totals.values())) if sum(totals.values()) else 0.3
+    weights = [0.0] + [overall] * 64
+    for bucket, cases in totals.items():
+        if cases >= 100:
+            weights[bucket] = _weight(shares[buckets == bucket], ratios[buckets == bucket], cases)
+
+    def after(count: Column) -> Column:
+        return F.array(*map(F.lit, weights))[_bucket(count)]
+
+    # Every word is once the next one and once the one before.
+    unknown = float(np.log10((1 - known) * even))
+    words = counts.select("key", seen.alias("seen"), (F.log10(alone(seen, total) * (1 - after(seen))) - unknown).alias("score"), F.log10(seen + 1).alias("base"))
+    both = _with_word_counts(pairs, counts, least)
+    weight = after(F.col("before_seen"))
+    gain = F.log10(1 + weight / (1 - weight) * seen / F.col("before_seen") / alone(F.col("word_seen"), total))
+    gains = both.select(_pair_key("before", "word").alias("key"), seen.alias("seen"), gain.alias("score"), F.lit(0.0).alias("base"))
+    return WordModel(written(words.unionByName(gains), "word-model"), total, distinct, unknown)
+
+
+def score(documents: DataFrame, model: WordModel) -> DataFrame:
+    """Per document: n_tokens, n_known, base_score and score."""
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    denominator = model.total + model.distinct + 1
-    end_class = model.lookup(_END.view(np.int64))[1][0]
-
-    def work(ids, texts):
-        words = [tokens(text) for text in texts_of(texts)]
-        if not words:
-            return {c: [] for c in ("doc_id", "key", "a", "b", "n_tokens", "n_known")}
-        sizes = np.array([len(w) for w in words])
-        rows, words = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(words)
-        seen, classes = model.lookup(words)
-        before = _before(classes, np.cumsum(sizes), end_class)
-        near = seen >= 0
-        chance = np.where(classes > 0, model.pairs[before, classes], seen * model.slope[before] + model.floor[before])
-        add = lambda values: np.bincount(rows[near], values[near], minlength=len(sizes))
-        far = ~near
-        # A row for each text with the sums so far, and one for each word still to be looked up.
-        return {
-            "doc_id": ids.take(pa.array(np.concatenate((np.arange(len(sizes)), rows[far])))),
-            "key": np.concatenate((words[np.cumsum(sizes) - sizes] ^ np.arange(len(sizes)), words[far])),
-            "a": np.concatenate((add(np.log10(np.where(near, chance, 1))), model.slope[before[far]])),
-            "b": np.concatenate((add(np.log10((np.maximum(seen, 0) + 1) / denominator)), model.floor[before[far]])),
-            "n_tokens": np.concatenate((sizes, np.zeros(far.sum(), np.int64))),
-            "n_known": np.concatenate((add(np.ones(len(words))).astype(np.int64), np.zeros(far.sum(), np.int64))),
-        }
-
-    parts = map_columns(docs, work, f"doc_id {doc_type}, key long, a double, b double, n_tokens long, n_known long")
-    seen = F.coalesce("seen", F.lit(0))
-    open_word = F.col("n_tokens") == 0
-    joined = parts.join(counts.select("key", (F.col("learned") + F.col("held")).alias("seen")), "key", "left")
-    return joined.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(open_word, (seen > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(open_word, F.log10((seen + 1) / F.lit(float(denominator)))).otherwise(F.col("b"))).alias("base_score"),
-        F.sum(F.when(open_word, F.log10(seen * F.col("a") + F.col("b"))).otherwise(F.col("a"))).alias("score"),
+    least = _least_count(model.entries, F.col("seen"), LOCAL_ENTRIES)
+    common = model.entries.where(F.col("seen") >= least).select("key", "score", "base").toArrow()  # at most LOCAL_ENTRIES rows
+    order = np.argsort(common["key"].to_numpy())
+    keys, scores, bases = (common[name].to_numpy()[order] for name in ("key", "score", "base"))
+    unknown, base = model.unknown, -float(np.log10(model.total + model.distinct + 1))
+
+    def work(batches):
+        for batch in _pieces(batches):
+            texts = [tokens(text) for text in texts_of(batch.column(1))]
+            sizes = np.array([len(text) for text in texts])
+            found = [np.unique(np.concatenate((text, _pair_keys(_before(text), text))), return_counts=True) for text in texts]
+            rows = np.repeat(np.arange(len(texts)), [len(own) for own, _ in found])
+            own, times = (np.concatenate(parts) for parts in zip(*found))
+            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+            near = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+            add = lambda values: np.bincount(rows[near], times[near] * values[at[near]], minlength=len(texts))
+            sums = [sizes, add(bases > 0).astype(np.int64), sizes * base + add(bases), sizes * unknown + add(scores)]
+            sums = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_tokens", "n_known", "base", "score"])
+            far = ~near
+            # A row for each text with the sums so far, and one for each entry still to be looked up.
+            yield {
+                "doc_id": batch.column(0).take(pa.array(np.concatenate((np.arange(len(texts)), rows[far])))),
+                "key": np.concatenate(([text[0] ^ row for row, text in enumerate(texts)], own[far])),
+                "times": np.concatenate((np.zeros(len(texts), np.int64), times[far])),
+                "sums": pa.concat_arrays([sums, pa.nulls(int(far.sum()), sums.type)]),
+            }
+
+    parts = map_batches(docs, work, f"doc_id {doc_type}, key long, times long, sums struct<n_tokens: long, n_known: long, base: double, score: double>")
+    rare = model.entries.where(F.col("seen") < least).select("key", "score", "base")
+
+    def both(name: str, more: Column) -> Column:
+        return F.sum(F.coalesce(F.col(f"sums.{name}"), F.lit(0)) + F.coalesce(F.col("times") * more, F.lit(0)))
+
+    return parts.join(rare, "key", "left").groupBy("doc_id").agg(
+        F.sum("sums.n_tokens").alias("n_tokens"),
+        both("n_known", (F.col("base") > 0).cast("long")).alias("n_known"),
+        both("base", F.col("base")).alias("base_score"),
+        both("score", F.col("score")).alias("score"),
     )
 
 
@@ -238,9 +224,8 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     tenth = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0, F.lit(False))
     parts = training.select(F.col("text").cast("string").alias("text"), tenth.alias("held"))
-    counts = written(_count_words(parts), "word-counts")
-    model = train(parts, counts)
-    return score(documents, model, counts).withColumn("train_tokens", F.lit(model.total).cast("long"))
+    model = train(parts)
+    return score(documents, model).withColumn("train_tokens", F.lit(model.total).cast("long"))
 
 
 def report(documents: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Learned operators: accuracy on documents held out of training, and odd rows."""
 
+import itertools
 import math
 import random
 import zlib
@@ -64,14 +65,21 @@ def test_word_model_beats_unigrams_on_held_out_documents(spark, data_root):
     assert sums[0] > sums[1]
 
 
-def test_chances_of_the_next_word_add_up(spark):
+def test_chances_of_all_texts_add_up(spark):
     pick = random.Random(1)
-    rows = [(i, " ".join(pick.choice(["a", "b", "c", "d d", "e f"]) for _ in range(30))) for i in range(80)]
-    parts = frame(spark, rows).select("text", (F.col("doc_id") % 5 == 0).alias("held"))
-    model = wordmodel.train(parts, wordmodel._count_words(parts))
-    known = model.classes > 0
-    chances = model.pairs[model.classes[known]][:, model.classes[known]].sum(axis=1) + model.floor[model.classes[known]]
-    assert np.allclose(chances, 1, atol=0.01)
+    training = [(i, " ".join(pick.choices("aab", k=pick.choice([0, 0, 1, 1, 2])))) for i in range(300)]
+    texts = [" ".join(words) for size in range(9) for words in itertools.product("abx", repeat=size)]  # x: any unknown word
+    scored = wordmodel.score_documents(frame(spark, list(enumerate(texts))), frame(spark, training))
+    assert math.isclose(scored.agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0], 1, abs_tol=0.01)
+
+
+def test_rare_words_have_pairs_of_their_own(spark):
+    pick = random.Random(2)
+    common = [f"common{i}" for i in range(1_100)]
+    training = [(i, " ".join(pick.sample(common, 1_100)) + f" left{i % 50} right{i % 50}") for i in range(200)]
+    texts = [(0, "left1 right1 left2 right2"), (1, "left1 right2 left2 right1")]
+    got = {r["doc_id"]: r["score"] for r in wordmodel.score_documents(frame(spark, texts), frame(spark, training)).collect()}
+    assert got[0] > got[1] + 1
 
 
 def test_main_text_of_unseen_layouts():
