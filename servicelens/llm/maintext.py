@@ -29,6 +29,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style head title template noscript svg math textarea select iframe object canvas".split())
+#: Elements that can stand in a head; all others end it, as its end tag may be left out.
+HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that end an open element of the same group.
 GROUPS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 #: Elements beyond which an end tag left out is not looked for.
@@ -76,6 +78,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD or tag == "body" and self.counts.get("head"):
+            self._close_to("head")
         if tag == "br":
             self.handle_data(" ")
         if tag in ("html", "body") or tag in VOID and tag in INLINE:
@@ -111,6 +115,8 @@ class _Page(HTMLParser):
             self.run = -1
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._close_to("head")
         if self.hidden:
             return
         if self.run < 0:

@@ -103,3 +103,12 @@ def test_main_text_of_pages(spark):
     got = maintext.report(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     text = "Salt & sea One two three. Café four, and five more words here."
     assert sorted((str(r["page_id"]), r["text"], r["n_chars"]) for r in got) == [("1", text, len(text)), ("2", "", 0), ("3", "", 0), ("None", text, len(text))]
+
+
+def test_a_head_without_end_tag_hides_no_text():
+    # Made-up pages.
+    head, text = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>N</noscript>", "Some words."
+    for start in ("</head><body>", "<body>", "<p>", "<a href=x>", ""):
+        page = maintext._Page(f"{head}{start}{text}")
+        page.features()
+        assert [t for t in page.texts if t] == [text], start
