@@ -164,6 +164,20 @@ def test_embedding_neighbours(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
 
 
+def test_links_across_many_cells(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.repeat(chance.normal(size=(3_000, 32)), 4, axis=0)
+    vectors += chance.normal(size=vectors.shape) * np.tile([0.1, 0.2, 0.25, 0.3], 3_000)[:, None]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(neighbours.fit_grid(units, len(units)).codebooks[0]) ** 2 >= 25
+    expected = np.concatenate([(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.split(units, 12)])
+    got = neighbours.link_neighbours(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).collect()
+    links = np.array([r["n_links"] for r in sorted(got, key=lambda r: r["vec_id"])])
+    recall = links.sum() / expected.sum()
+    print(f"recall {recall:.4f} of {expected.sum() // 2} links")
+    assert (links <= expected).all() and expected.sum() > 10_000 and recall >= 0.9
+
+
 def test_grid_visits_cells_in_order():
     first, second = np.sort(np.random.default_rng(2).normal(size=(2, 9)), axis=1)
     sums = [first[i] + second[j] for i, j in neighbours.multi_sequence(first, second, 81)]
