@@ -16,20 +16,16 @@ from pyspark.sql import functions as F
 from servicelens.llm import decontaminate, language, lines, simhash, subwords
 from servicelens.llm.stages import written
 
-#: Below this probability of its likeliest language a text is in none that the model knows.
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def _without(docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
     return docs.join(written(ids.distinct(), purpose), "doc_id", "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no known language."""
+    """Drop texts that are null or have no letter, so that they are in no language."""
     docs = docs.where("doc_id is not null")
     found = language.identify(docs, language.train(docs))
-    unknown = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return _without(docs, found.where(unknown).select("doc_id"), "unknown-language")
+    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "unknown-language")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.llm.arrow import map_columns
@@ -14,6 +14,8 @@ from servicelens.llm.sampling import labelled_excerpts, remainder
 
 UNKNOWN = "und"
 SAMPLE = 8_000
+#: A language that would have fewer examples in the sample gets up to so many of its own.
+LEAST_EXAMPLES = 200
 EXCERPTS = (40, 200, 1_000, 2_000)
 
 _FEATURES = 1 << 14
@@ -139,8 +141,18 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def train(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on excerpts of at most `sample` documents with a known language."""
-    return fit(labelled_excerpts(documents.select("doc_id", "text", "lang"), "lang", sample, EXCERPTS))
+    """Fit on excerpts of documents with a known language: at most `sample`, and up to LEAST_EXAMPLES of each rare language."""
+    known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    rare = [lang for lang, size in sizes.items() if size * sample < LEAST_EXAMPLES * sum(sizes.values())]
+    examples = labelled_excerpts(known.where(~F.col("lang").isin(rare)), "lang", sample, EXCERPTS)
+    if rare:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string"))))
+        first = known.where(F.col("lang").isin(rare)).withColumn("place", place).where(F.col("place") <= LEAST_EXAMPLES)
+        examples += labelled_excerpts(first, "lang", LEAST_EXAMPLES * len(rare), EXCERPTS)
+        # Mixed, so that what is held back has its part of every language.
+        examples = [examples[i] for i in np.random.default_rng(0).permutation(len(examples))]
+    return fit(examples)
 
 
 def report(documents: DataFrame) -> DataFrame:

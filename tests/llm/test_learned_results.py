@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from servicelens.llm import language, layouts, maintext, quality, queries, wordmodel
 from tests.llm.documents import corpus, frame
 
@@ -28,6 +29,19 @@ def test_texts_without_letters_have_no_language():
     assert language.fit([]).predict("any words") == ("und", 0.0)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, ("the cat and the dog", "der Hund und die Katze")[i % 2], ("en", "de")[i % 2]) for i in range(2_000)]
+    rows += [(5_000 + i, "η γάτα και ο σκύλος", "el") for i in range(5)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
+    assert [model.predict(t)[0] for t in ("ο σκύλος και η γάτα", "the dog", "die Katze")] == ["el", "en", "de"]
+
+
+def test_texts_that_fit_several_languages_stay(spark):
+    rows = [(i, "radio taxi hotel", ("en", "de", "fr", "es")[i % 4]) for i in range(80)] + [(100, "12 --", "en"), (101, None, "en")]
+    kept = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(80))
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = queries.text_quality(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
