@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.llm import decontaminate, language, lines, maintext, neighbours, quality, repeats, simhash, subwords, wordmodel
+from servicelens.llm import decontaminate, language, lines, maintext, neighbours, pieces, quality, repeats, simhash, subwords, whitening, wordmodel
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.report(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return whitening.report(_table(spark, folder, "embeddings"))
+
+
+def piece_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """`model_file` defaults to piece_bpe_32k.model in the folder named by TOKENIZER_DIR."""
+    return pieces.report(_table(spark, folder, "documents"), model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
