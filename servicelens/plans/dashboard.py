@@ -1,4 +1,9 @@
-"""Dashboard jobs: headline numbers, trends, distributions, trees, flows."""
+"""Dashboard jobs: headline numbers, trends, distributions, trees, flows.
+
+Panels by category use the agents' category. Given `categorised` (a stored
+result of categorize_incidents, or current triage decisions), they use the
+category that automatic categorisation assigned.
+"""
 
 from __future__ import annotations
 
@@ -24,12 +29,12 @@ def kpi_by_domain(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.kpi_by_domain(tickets(spark, table_dir))
 
 
-def daily_trend(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.daily_trend(tickets(spark, table_dir))
+def daily_trend(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.daily_trend(tickets(spark, table_dir, categorised))
 
 
-def category_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.category_distribution(tickets(spark, table_dir))
+def category_distribution(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.category_distribution(tickets(spark, table_dir, categorised))
 
 
 def weekday_hour_heatmap(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -44,28 +49,28 @@ def country_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.country_counts(tickets(spark, table_dir))
 
 
-def priority_state_counts(spark: SparkSession, table_dir: str, category: str | None = None) -> DataFrame:
-    return M.priority_state_counts(tickets(spark, table_dir), category)
+def priority_state_counts(spark: SparkSession, table_dir: str, category: str | None = None, categorised: DataFrame | None = None) -> DataFrame:
+    return M.priority_state_counts(tickets(spark, table_dir, categorised), category)
 
 
-def priority_state_hierarchy(spark: SparkSession, table_dir: str, category: str | None = None) -> DataFrame:
-    return M.priority_state_hierarchy(tickets(spark, table_dir), category)
+def priority_state_hierarchy(spark: SparkSession, table_dir: str, category: str | None = None, categorised: DataFrame | None = None) -> DataFrame:
+    return M.priority_state_hierarchy(tickets(spark, table_dir, categorised), category)
 
 
-def category_subcategory_tree(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.category_subcategory_tree(tickets(spark, table_dir))
+def category_subcategory_tree(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.category_subcategory_tree(tickets(spark, table_dir, categorised))
 
 
-def channel_category_tree(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.channel_category_tree(tickets(spark, table_dir))
+def channel_category_tree(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.channel_category_tree(tickets(spark, table_dir, categorised))
 
 
-def resolution_box_stats(spark: SparkSession, table_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    return M.resolution_box_stats(tickets(spark, table_dir), category)
+def resolution_box_stats(spark: SparkSession, table_dir: str, category: str = DEFAULT_CATEGORY, categorised: DataFrame | None = None) -> DataFrame:
+    return M.resolution_box_stats(tickets(spark, table_dir, categorised), category)
 
 
-def resolution_outliers(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.resolution_outliers(tickets(spark, table_dir))
+def resolution_outliers(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.resolution_outliers(tickets(spark, table_dir, categorised))
 
 
 def approx_resolution_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -76,20 +81,20 @@ def reopen_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.reopen_summary(tickets(spark, table_dir))
 
 
-def reopens_by_category(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.reopens_by_category(tickets(spark, table_dir))
+def reopens_by_category(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.reopens_by_category(tickets(spark, table_dir, categorised))
 
 
-def weekly_mttr(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.weekly_mttr(tickets(spark, table_dir))
+def weekly_mttr(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.weekly_mttr(tickets(spark, table_dir, categorised))
 
 
-def flow_edges(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.flow_edges(tickets(spark, table_dir))
+def flow_edges(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.flow_edges(tickets(spark, table_dir, categorised))
 
 
-def flow_nodes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return M.flow_nodes(tickets(spark, table_dir))
+def flow_nodes(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    return M.flow_nodes(tickets(spark, table_dir, categorised))
 
 
 def facet_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -108,8 +113,8 @@ def domain_tickets(spark: SparkSession, table_dir: str, domain: str = "All") ->
     return M.domain_tickets(tickets(spark, table_dir), domain)
 
 
-def category_tickets(spark: SparkSession, table_dir: str, category: str | None = None) -> DataFrame:
-    return M.category_tickets(tickets(spark, table_dir), category)
+def category_tickets(spark: SparkSession, table_dir: str, category: str | None = None, categorised: DataFrame | None = None) -> DataFrame:
+    return M.category_tickets(tickets(spark, table_dir, categorised), category)
 
 
 def ticket_preview(spark: SparkSession, table_dir: str, n: int = 10) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicelens.plans.sqlparts import DECISIONS, TICKETS
 from servicelens.session import new_run_dir
 from servicelens.sources import excel as XL
 from servicelens.sources import exports as EX
 from servicelens.sources.store import complete_attempts, first_complete, new_attempt, path_exists, write_once
-from servicelens.sources.tables import read_table, tickets
+from servicelens.sources.tables import decisions, read_table, tickets
 
 
 def ingest_export_files(spark: SparkSession, files: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
@@ -143,3 +144,30 @@ def export_tickets_csv(spark: SparkSession, table_dir: str, path: str | None = N
     write_tickets_csv(tickets(spark, table_dir), out)
     back = read_tickets_csv(spark, out)
     return back.select("number", "short_description", "work_notes", "created", "made_sla")
+
+
+def export_categorized_csv(
+    spark: SparkSession, table_dir: str, path: str | None = None, categorised: DataFrame | None = None
+) -> DataFrame:
+    """Write all tickets with their assigned category, method and confidence as CSV, and read them back.
+
+    The decisions are the current ones of the triage log or, if given, those of a stored
+    result of categorize_incidents. Tickets without one have nulls.
+    """
+    out = path or f"{new_run_dir(spark, 'categorized-csv')}/tickets"
+    decided = decisions(spark, table_dir) if categorised is None else categorised
+    decided = decided.select("number", "predicted_category", "classification_method", "confidence")
+    write_tickets_csv(tickets(spark, table_dir).join(decided, "number", "left"), out)
+    return read_tickets_csv(spark, out).select(
+        "number", "short_description", "category", "predicted_category", "classification_method", F.col("confidence").cast("double")
+    )
+
+
+# ------------------------------------------------------------------ equivalent SQL
+
+EXPORT_CATEGORIZED_CSV_SQL = f"""
+WITH {TICKETS}, {DECISIONS}
+SELECT t.number, nullif(t.short_description, '') AS short_description, nullif(t.category, '') AS category,
+       nullif(d.predicted_category, '') AS predicted_category, nullif(d.classification_method, '') AS classification_method, d.confidence
+FROM t LEFT JOIN d ON t.number = d.number
+"""

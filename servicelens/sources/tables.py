@@ -56,8 +56,19 @@ def latest_replies(model_replies: DataFrame, kind: str, ok_only: bool) -> DataFr
     return latest_by(r, "subject", ["received_at", "reply_id"])
 
 
-def tickets(spark: SparkSession, table_dir: str) -> DataFrame:
-    return current_tickets(read_table(spark, table_dir, "incidents"))
+def with_assigned_category(t: DataFrame, categorised: DataFrame) -> DataFrame:
+    """Tickets with the category that automatic categorisation gave them in place of the agents'.
+
+    `categorised` has one row per number with a predicted_category; tickets without one have no category.
+    """
+    assigned = categorised.select("number", F.col("predicted_category").alias("category"))
+    return t.drop("category").join(assigned, "number", "left").select(t.columns)
+
+
+def tickets(spark: SparkSession, table_dir: str, categorised: DataFrame | None = None) -> DataFrame:
+    """Current tickets, with their assigned categories if `categorised` is given."""
+    t = current_tickets(read_table(spark, table_dir, "incidents"))
+    return t if categorised is None else with_assigned_category(t, categorised)
 
 
 def decisions(spark: SparkSession, table_dir: str) -> DataFrame:
