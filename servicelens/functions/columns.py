@@ -33,8 +33,8 @@ def clean_category(c: str | Column = "category") -> Column:
     return strip(c)
 
 
-def hours_between(start: str | Column, end: str | Column) -> Column:
-    """(end - start) in fractional hours; null if either side is null, negatives kept.
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """(end - start) in whole microseconds; null if either side is null, negatives kept.
 
     Naive timestamps are subtracted as wall-clock values (an exact day-time
     interval), so the result does not depend on the session time zone.
@@ -45,8 +45,12 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
         return F.extract(F.lit(field), iv).cast("bigint")
 
     minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
-    micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("bigint")
-    return micros / F.lit(MICROS_PER_HOUR)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("bigint")
+
+
+def hours_between(start: str | Column, end: str | Column) -> Column:
+    """(end - start) in fractional hours; null if either side is null, negatives kept."""
+    return micros_between(start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def resolution_hours(created: str = "created", resolved: str = "resolved") -> Column:

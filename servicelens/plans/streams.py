@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servicelens.plans.sqlparts import CAT, HOURS, TICKETS
 from servicelens.session import new_run_dir
 from servicelens.sources.tables import table_path
 from servicelens.streaming import alerts as AL
 from servicelens.streaming import exports as SX
+from servicelens.streaming import panels as SP
 from servicelens.streaming import snapshot as SN
 from servicelens.streaming.common import run_to_end
 
@@ -26,6 +28,12 @@ def stream_ticket_snapshot(spark: SparkSession, table_dir: str, run_dir: str | N
     )
 
 
+def stream_dashboard_panels(spark: SparkSession, table_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "panel-stream")
+    run_to_end(SP.start_panels(spark, table_path(table_dir, "incidents"), f"{run}/panels", f"{run}/checkpoint"))
+    return SP.read_panels(spark, f"{run}/panels")
+
+
 def stream_priority_alerts(spark: SparkSession, table_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "priority-alert-stream")
     q = AL.start_priority_alerts(
@@ -42,3 +50,22 @@ def stream_ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | No
     )
     run_to_end(q)
     return SX.read_ingested(spark, f"{run}/tickets")
+
+
+# ------------------------------------------------------------------ equivalent SQL
+
+STREAM_DASHBOARD_PANELS_SQL = f"""
+WITH {TICKETS}, a AS (SELECT t.* EXCLUDE (category), {CAT} AS category, {HOURS} AS hours FROM t)
+SELECT 'daily_trend' AS panel, created::DATE::VARCHAR AS label_1, category AS label_2, count(*)::BIGINT AS tickets, NULL::DOUBLE AS value
+FROM a WHERE created IS NOT NULL AND category IS NOT NULL GROUP BY 2, 3
+UNION ALL SELECT 'category_distribution', category, NULL, count(*), count(*) / sum(count(*)) OVER () FROM a WHERE category IS NOT NULL GROUP BY category
+UNION ALL SELECT 'country_counts', country, NULL, count(*), NULL FROM a WHERE country IS NOT NULL GROUP BY country
+UNION ALL SELECT 'priority_state_counts', priority, incident_state, count(*), NULL FROM a WHERE priority IS NOT NULL GROUP BY priority, incident_state
+UNION ALL SELECT 'weekday_hour_heatmap', d.day, h.hour::VARCHAR, count(a.priority), NULL
+FROM (SELECT DISTINCT dayname(created) AS day FROM a WHERE created IS NOT NULL) d
+CROSS JOIN (SELECT DISTINCT hour(created) AS hour FROM a WHERE created IS NOT NULL) h
+LEFT JOIN a ON dayname(a.created) = d.day AND hour(a.created) = h.hour GROUP BY d.day, h.hour
+UNION ALL SELECT 'reopens_by_category', category, NULL, count(*), 100.0 * count(last_reopened_at) / count(*) FROM a WHERE category IS NOT NULL GROUP BY category
+UNION ALL SELECT 'weekly_mttr', date_trunc('week', created)::DATE::VARCHAR, category, count(*), avg(hours)
+FROM a WHERE hours IS NOT NULL AND category IS NOT NULL GROUP BY 2, 3
+"""

@@ -1,13 +1,11 @@
 """Keep the current-version ticket table up to date from the ticket stream.
 
-Each micro-batch is reduced to its newest version per number and written
-once as an immutable layer `batch_id=<n>` (a retried batch that finds its
-layer complete does not write it again).
-The table is read as "newest version per number over all layers", so an
-older version arriving late never replaces a newer one, repeats collapse,
-and the result equals one snapshot over all rows. `compact` folds the layers
-into a single base layer when they pile up; no state store grows with the
-number of tickets.
+Each micro-batch is reduced to its newest version per number and merged into a
+bucketed table, where the newest version per number stays. An older version that
+arrives late never replaces a newer one, repeats collapse, and the result equals
+one snapshot over all rows. The batch's number is published with the rows, so a
+batch that is repeated after a stop changes nothing. No state store grows with
+the number of tickets.
 """
 
 from __future__ import annotations
@@ -15,26 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from servicelens.sources.store import read_batches, write_once
+from servicelens.sources.buckets import BUCKETS, merge_rows, newest_version, read_version
 from servicelens.sources.tables import current_tickets
-from servicelens.streaming.common import apply_trigger, batch_folder, source_stream
+from servicelens.streaming.common import apply_trigger, source_stream
 
 
 def read_ticket_table(spark: SparkSession, table_path: str) -> DataFrame:
-    layers = read_batches(spark, table_path)
-    if layers is None:
-        raise ValueError(f"no complete batches in {table_path}")
-    return current_tickets(layers).drop("batch_id")
+    rows = read_version(spark, newest_version(spark, table_path))
+    if rows is None:
+        raise ValueError(f"no tickets in {table_path}")
+    return rows
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: int) -> str:
-    """Upsert one batch of ticket versions into the table by number (a new immutable layer).
+def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Upsert one batch of ticket versions into the table by number.
 
-    Safe to repeat: a batch id whose layer is complete is not written again.
+    Safe to repeat: a batch whose id is not greater than the last one's is left out.
     Batch jobs call this with their own increasing ids; the stream uses its
     micro-batch ids.
     """
-    return write_once(spark, current_tickets(batch), batch_folder(table_path, batch_id))
+    version = newest_version(spark, table_path, buckets)
+    if version.notes.get("batch", -1) >= batch_id:
+        return
+    incoming = current_tickets(batch).persist()
+    merge_rows(spark, version, incoming, "number", current_tickets, lambda _: {"batch": batch_id})
+    incoming.unpersist()
 
 
 def start_ticket_snapshot(
@@ -51,9 +54,3 @@ def start_ticket_snapshot(
     stream = source_stream(spark, source_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, interval_minutes).start()
-
-
-def compact(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
-    """Write the current table as one layer at `out_path` (a new folder) and return it."""
-    write_once(spark, read_ticket_table(spark, table_path), f"{out_path}/batch_id=0")
-    return read_ticket_table(spark, out_path)
