@@ -11,7 +11,8 @@ from servicelens.plans.sqlparts import DECISIONS, TICKETS
 from servicelens.session import new_run_dir
 from servicelens.sources import excel as XL
 from servicelens.sources import exports as EX
-from servicelens.sources.store import complete_attempts, first_complete, new_attempt, path_exists, write_once
+from servicelens.sources import merged as MG
+from servicelens.sources.store import path_exists
 from servicelens.sources.tables import decisions, read_table, tickets
 
 
@@ -57,23 +58,8 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, run_dir: str | None
 
 
 def merge_export_files(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
-    """Merge uploads that are new to the table kept in folder `table`; returns its tickets.
-
-    Each merge writes the next version beside the last. Merging a file twice changes
-    nothing, so a job stopped anywhere can simply run again. One job at a time may write.
-    """
-    version, states = 0, None
-    while (path := first_complete(spark, f"{table}/version={version + 1}")) is not None:
-        version, states = version + 1, spark.read.parquet(path)
-    seen = complete_attempts(spark, f"{table}/files")
-    if seen:
-        files = files.join(spark.read.parquet(*seen).select("file_id"), "file_id", "left_anti")
-    if states is None or not files.isEmpty():
-        new = EX.ticket_states(EX.accepted_records(EX.parse_csv_files(files)), files)
-        merged = new if states is None else EX.newest_states(states.unionByName(new))
-        states = spark.read.parquet(write_once(spark, merged, f"{table}/version={version + 1}"))
-        files.select("file_id").write.parquet(new_attempt(f"{table}/files"))
-    return EX.merged_tickets(states)
+    """Merge uploads that are new to the table kept in folder `table`; returns its tickets."""
+    return MG.merged_table(spark, MG.merge_uploads(spark, files, table))
 
 
 def merge_exports(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
@@ -81,6 +67,12 @@ def merge_exports(spark: SparkSession, table_dir: str, table: str | None = None)
     return merge_export_files(spark, read_table(spark, table_dir, "export_files"), table or new_run_dir(spark, "merged-exports"))
 
 
+def upload_changes(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all uploaded exports; returns which tickets each added and which values it changed."""
+    files = read_table(spark, table_dir, "export_files")
+    return MG.upload_changes(spark, MG.merge_uploads(spark, files, table or new_run_dir(spark, "merged-exports")))
+
+
 def export_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return EX.quality_report(read_table(spark, table_dir, "export_files"))
 

@@ -104,22 +104,25 @@ def merge_rows(
     key: str,
     combine: Callable[[DataFrame], DataFrame],
     notes: Callable[[DataFrame | None], dict] = lambda before: {},
+    only_keys: bool = False,
 ) -> Version:
     """Merge `rows` into a table and publish the next version.
 
     `combine` turns the stored and new rows of the touched buckets into those to
-    keep; it treats each key by itself, keeps every key and returns the columns of `rows`.
-    `notes` gets the stored rows of these buckets and returns what else to publish.
-    `rows` is read several times, so it should come from storage.
+    keep, treating each key by itself. `notes` gets the stored rows of these buckets
+    and returns what else to publish. With `only_keys`, `rows` just say which stored
+    rows to combine. `rows` are read several times, so they should be stored or cached.
     """
     touched = [r[0] for r in rows.select(bucket_of(version, key)).distinct().collect()]  # at most one per bucket
     before = read_version(spark, version, touched)
     folders = version.folders
     if touched:
-        merged = combine(rows if before is None else before.unionByName(rows)).withColumn("bucket", bucket_of(version, key))
+        both = before if only_keys else rows if before is None else before.unionByName(rows)
+        merged = combine(both).withColumn("bucket", bucket_of(version, key))
         folder = f"{version.table}/data/{uuid.uuid4().hex}"
         merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-        folders = folders | {b: folder for b in touched}
+        left = {b: folder for b in touched if path_exists(spark, f"{folder}/bucket={b}")}
+        folders = {b: f for b, f in folders.items() if b not in touched} | left
     after = Version(version.table, version.number + 1, version.buckets, folders, version.notes | notes(before))
     _publish(spark, after)
     return after

@@ -201,8 +201,11 @@ def standard_rows(records: DataFrame) -> DataFrame:
 MERGED_COLUMNS = tuple((c, h) for c, h in INGEST_COLUMNS if c != "number")
 
 
-def ticket_states(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Per ticket number, each column's last value with its place (upload time, file, row).
+MERGED_SCHEMA = "number string, short_description string, service_offering string, assignment_group string, priority string, created timestamp_ntz, resolved timestamp_ntz, uploaded_at timestamp_ntz"
+
+
+def file_states(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file and ticket number, each column's last value with its place (upload time, file, row).
 
     Only files that have a column give it a value, so an upload without the column leaves it
     alone, and one with an empty cell empties it.
@@ -212,12 +215,13 @@ def ticket_states(records: DataFrame, files: DataFrame) -> DataFrame:
     states = [
         F.when(F.array_contains("header", h), F.struct(*place, typed_value(h).alias("value"))).alias(c) for c, h in MERGED_COLUMNS
     ]
-    return newest_states(placed.select(cell("Number").alias("number"), "uploaded_at", *states).where("number is not null"))
+    rows = placed.select("file_id", cell("Number").alias("number"), "uploaded_at", *states).where("number is not null")
+    return newest_states(rows, "file_id", "number")
 
 
-def newest_states(states: DataFrame) -> DataFrame:
-    """Merge states of any number of uploads. Their order and repeats make no difference."""
-    return states.groupBy("number").agg(*[F.max(c).alias(c) for c in ("uploaded_at", *dict(MERGED_COLUMNS))])
+def newest_states(states: DataFrame, *keys: str) -> DataFrame:
+    """Merge states of any number of uploads, by ticket number. Their order and repeats make no difference."""
+    return states.groupBy(*(keys or ("number",))).agg(*[F.max(c).alias(c) for c in ("uploaded_at", *dict(MERGED_COLUMNS))])
 
 
 def merged_tickets(states: DataFrame) -> DataFrame:
