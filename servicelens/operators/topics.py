@@ -1,8 +1,10 @@
-"""Latent topics of ticket text (MLlib CountVectorizer + online LDA).
+"""Latent topics of ticket text (MLlib online LDA over a vocabulary of bounded size).
 
-Tokens come from the cleaned, lemmatised combined text. The vocabulary is
-built by a distributed count of the terms that at least `min_df` tickets hold,
-and each LDA pass is one aggregation of a k x V matrix.
+Tokens come from the cleaned, lemmatised combined text. The commonest terms are
+words of the vocabulary themselves. All others are dealt by hash to a fixed number
+of groups, and each counts as the commonest term of its group. So the driver and
+the tasks hold the same few words however many distinct terms the tickets have,
+no term is lost, and topics are described by terms that occur.
 """
 
 from __future__ import annotations
@@ -10,17 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+OWN_WORDS = 1 << 15
+SHARED_WORDS = 1 << 12
 
-def fit_topics(docs: DataFrame, k: int = 5, passes: int = 15, min_df: int = 2, seed: int = 7):
-    """Fit (CountVectorizerModel, LDAModel) on rows (number, tokens) with at least one token."""
+
+def vocabulary(docs: DataFrame, min_df: int = 2, own: int = OWN_WORDS, shared: int = SHARED_WORDS) -> DataFrame:
+    """(term, word) for every term that at least `min_df` tickets hold; at most `own + shared` distinct words."""
+    terms = docs.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").count().where(F.col("count") >= min_df)
+    common = terms.orderBy(F.desc("count"), "term").limit(own)
+    rest = terms.join(common, "term", "left_anti").withColumn("group", F.pmod(F.xxhash64("term"), F.lit(shared)))
+    words = rest.groupBy("group").agg(F.max_by("term", F.struct("count", "term")).alias("word"))
+    return common.select("term", F.col("term").alias("word")).unionByName(rest.join(words, "group").select("term", "word"))
+
+
+def with_known_words(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(number, tokens) with each token replaced by its word of the vocabulary; unknown tokens go."""
+    tokens = docs.select("number", F.explode_outer("tokens").alias("term"))
+    return tokens.join(words, "term", "left").groupBy("number").agg(F.collect_list("word").alias("tokens"))
+
+
+def fit_topics(docs: DataFrame, words: DataFrame, k: int = 5, passes: int = 15, seed: int = 7):
+    """Fit (CountVectorizerModel, LDAModel) on rows (number, tokens) of known words."""
     from pyspark.ml.clustering import LDA
-    from pyspark.ml.feature import CountVectorizer
+    from pyspark.ml.feature import CountVectorizerModel
 
-    nonempty = docs.where(F.size("tokens") > 0)
-    terms = nonempty.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").count()
-    vocab_size = max(terms.where(F.col("count") >= min_df).count(), 1)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=float(min_df)).fit(nonempty)
-    feats = cv.transform(nonempty).cache()
+    known = [r["word"] for r in words.select("word").distinct().orderBy("word").collect()]  # bounded, see vocabulary
+    cv = CountVectorizerModel.from_vocabulary(known or [""], inputCol="tokens", outputCol="features")
+    feats = cv.transform(docs.where(F.size("tokens") > 0)).cache()
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, seed=seed, featuresCol="features").fit(feats)
     feats.unpersist()
     return cv, lda

@@ -9,7 +9,7 @@ from servicelens.operators import text as TX
 from servicelens.operators import topics as TP
 from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.text import word_lists
-from servicelens.sources.store import first_complete, new_attempt, store_root
+from servicelens.sources.store import first_complete, new_attempt, store_root, written
 from servicelens.sources.tables import tickets
 
 
@@ -19,31 +19,33 @@ def ticket_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fitted_topics(spark: SparkSession, docs: DataFrame, k: int = 5, passes: int = 15, store: str | None = None):
+    """The vocabulary (term, word) and both models fitted to `docs`, fitted once per data fingerprint."""
     from pyspark.ml.clustering import LocalLDAModel
     from pyspark.ml.feature import CountVectorizerModel
 
-    key = frame_fingerprint(docs, f"lda-{k}-{passes}")
+    key = frame_fingerprint(docs, f"lda-{k}-{passes}-{TP.OWN_WORDS}-{TP.SHARED_WORDS}")
     folder = f"{store or store_root(spark)}/topic-model/{key}"
     # The topic model is saved last, so its marker means the whole attempt is complete.
     done = first_complete(spark, folder, "lda/metadata/_SUCCESS")
-    if done is not None:
-        return CountVectorizerModel.load(f"{done}/vocabulary"), LocalLDAModel.load(f"{done}/lda")
-    cv, lda = TP.fit_topics(docs, k, passes)
-    attempt = new_attempt(folder)
-    cv.write().save(f"{attempt}/vocabulary")
-    lda.write().save(f"{attempt}/lda")
-    return cv, lda
+    if done is None:
+        done = new_attempt(folder)
+        TP.vocabulary(docs).write.parquet(f"{done}/words")
+        words = spark.read.parquet(f"{done}/words")
+        cv, lda = TP.fit_topics(TP.with_known_words(docs, words), words, k, passes)
+        cv.write().save(f"{done}/vocabulary")
+        lda.write().save(f"{done}/lda")
+    return spark.read.parquet(f"{done}/words"), CountVectorizerModel.load(f"{done}/vocabulary"), LocalLDAModel.load(f"{done}/lda")
 
 
 def lda_topics(spark: SparkSession, table_dir: str, k: int = 5, passes: int = 15) -> DataFrame:
-    cv, lda = fitted_topics(spark, ticket_docs(spark, table_dir), k, passes)
+    _, cv, lda = fitted_topics(spark, written(ticket_docs(spark, table_dir), "ticket-tokens"), k, passes)
     return TP.topic_words(cv, lda)
 
 
 def ticket_topics(spark: SparkSession, table_dir: str, k: int = 5, passes: int = 15) -> DataFrame:
-    docs = ticket_docs(spark, table_dir)
-    cv, lda = fitted_topics(spark, docs, k, passes)
-    return TP.assign_topics(cv, lda, docs)
+    docs = written(ticket_docs(spark, table_dir), "ticket-tokens")
+    words, cv, lda = fitted_topics(spark, docs, k, passes)
+    return TP.assign_topics(cv, lda, TP.with_known_words(docs, words))
 
 
 def topic_distribution(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
