@@ -48,6 +48,29 @@ def backlog_aging(t: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def backlog_history(t: DataFrame) -> DataFrame:
+    """Per day and assignment group: tickets opened, ended, and still open at the end of the day.
+
+    A resolved, closed or canceled ticket has ended when it was resolved, else closed, else
+    last updated, but never before it was created. Days run from the first to the last creation.
+    """
+    known = t.where("created is not null")
+    is_over = F.coalesce(F.col("incident_state").isin(*CLOSED_STATES), F.lit(False))
+    end = F.when(is_over, F.greatest("created", F.coalesce("resolved", "closed", "updated")))
+    first, last = (known.select(F.to_date(f("created"))).scalar() for f in (F.min, F.max))
+    moves = F.array(
+        F.struct(F.to_date("created").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("ended")),
+        F.struct(F.to_date(end).alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("ended")),
+    )
+    moved = known.select("assignment_group", F.explode(moves).alias("m")).select("assignment_group", "m.*").where(F.col("day") <= last)
+    days = known.select("assignment_group").distinct().select(
+        "assignment_group", F.explode(F.sequence(first, last)).alias("day"), F.lit(0).alias("opened"), F.lit(0).alias("ended")
+    )
+    daily = moved.unionByName(days).groupBy("day", "assignment_group").agg(F.sum("opened").alias("opened"), F.sum("ended").alias("ended"))
+    so_far = Window.partitionBy("assignment_group").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("backlog", F.sum(F.col("opened") - F.col("ended")).over(so_far))
+
+
 def sla_breach_drivers(t: DataFrame) -> DataFrame:
     """Missed SLAs per creation month and value of each driver: group, channel and configuration item.
 

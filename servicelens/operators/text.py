@@ -82,7 +82,7 @@ def lemmatize(tok: Column) -> Column:
     )
 
 
-def _with_lemma(rows: DataFrame, lists: WordLists) -> DataFrame:
+def with_lemma(rows: DataFrame, lists: WordLists) -> DataFrame:
     """Add `lemma` to rows with a token `tok`; null for stop words and short tokens."""
     exceptions = lists.lemma_exceptions.groupBy(F.col("word").alias("tok")).agg(F.min("lemma").alias("_exception"))
     joined = rows.join(lists.stops("general", "tok"), "tok", "left").join(exceptions, "tok", "left")
@@ -103,7 +103,7 @@ def clean_tokens(t: DataFrame, lists: WordLists) -> DataFrame:
     again needs no shuffle while the word lists are small enough to broadcast.
     """
     words = F.split(F.lower(C.combined_text(available=t.columns)), r"(?U)\s+")
-    rows = _with_lemma(t.select("number", F.posexplode(words).alias("pos", "tok")), lists)
+    rows = with_lemma(t.select("number", F.posexplode(words).alias("pos", "tok")), lists)
     return rows.groupBy("number").agg(_in_order("lemma").alias("tokens"))
 
 
@@ -114,7 +114,7 @@ def bigram_counts(t: DataFrame, lists: WordLists, top: int = 200) -> DataFrame:
     )
     letters = F.regexp_replace(F.lower("short_description"), "[^a-z]", " ")
     rows = texts.select("number", "category", F.posexplode(F.split(F.trim(letters), r"\s+")).alias("pos", "tok"))
-    rows = _with_lemma(rows, lists).join(lists.stops("bigram", "lemma"), "lemma", "left").where("_bigram_stop is null")
+    rows = with_lemma(rows, lists).join(lists.stops("bigram", "lemma"), "lemma", "left").where("_bigram_stop is null")
     tokens = rows.groupBy("number", "category").agg(_in_order("lemma").alias("tokens"))
     pairs = F.greatest(F.size("tokens") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("tokens", 1, pairs), F.slice("tokens", 2, pairs), lambda a, b: F.concat_ws(" ", a, b))

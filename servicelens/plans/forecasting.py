@@ -7,8 +7,12 @@ the top forecasts as JSON Lines, which `forecast_alerts` reads back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from servicelens.operators import daily as DY
 from servicelens.operators import forecast as FC
 from servicelens.operators.fingerprint import frame_fingerprint
 from servicelens.plans.sqlparts import CAT, TICKETS
@@ -55,6 +59,30 @@ def forecast_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
     return FC.forecast_accuracy(FC.monthly_series(tickets(spark, table_dir)))
 
 
+def daily_forecast(spark: SparkSession, table_dir: str, window: int = 30, store: str | None = None) -> DataFrame:
+    """Forecast tickets per category for each of the next 1, 7 or 30 days, and for the last as many as a backtest.
+
+    The backtest uses only the days before its window, and has the true counts beside it.
+    Models are stored and used again while the daily counts are unchanged.
+    """
+    if window not in DY.WINDOWS:
+        raise ValueError(f"window must be one of {DY.WINDOWS} days")
+    series = written(DY.daily_series(tickets(spark, table_dir)), "daily-series")
+    past = series.where(F.col("day") <= F.date_sub(series.select(F.max("day")).scalar(), window))
+
+    def fitted() -> DataFrame:
+        kinds = {"forecast": series, "backtest": past}
+        return reduce(DataFrame.unionByName, [DY.fit_daily_models(s, window).withColumn("kind", F.lit(k)) for k, s in kinds.items()])
+
+    key = frame_fingerprint(series, f"daily-series-{window}")
+    models = cached_parquet(spark, f"{store or store_root(spark)}/daily-models/{key}", fitted)
+    forecast = DY.forecast_days(models.where("kind = 'forecast'"), window).withColumns({"kind": F.lit("forecast"), "actual": F.lit(None).cast("bigint")})
+    backtest = DY.forecast_days(models.where("kind = 'backtest'"), window).join(series, ["category", "day"])
+    backtest = backtest.withColumns({"kind": F.lit("backtest"), "actual": F.col("tickets").cast("bigint")})
+    columns = ("category", "day", "kind", "forecast", "actual")
+    return forecast.select(*columns).unionByName(backtest.select(*columns))
+
+
 def publish_forecasts(spark: SparkSession, table_dir: str, store: str | None = None) -> str:
     """Fit (or reuse) coefficients, forecast, and write the top three as JSON Lines; returns the path."""
     series = written(FC.monthly_series(tickets(spark, table_dir)), "monthly-series")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from servicelens.operators import insights as IN
+from servicelens.operators import summaries as SU
 from servicelens.plans.sqlparts import CAT, CHANGES, HOURS, SLA, TICKETS
+from servicelens.session import new_run_dir
+from servicelens.sources.store import cached_parquet
 from servicelens.sources.tables import changes, tickets
 
 
@@ -25,8 +28,37 @@ def sla_breach_drivers(spark: SparkSession, table_dir: str) -> DataFrame:
     return IN.sla_breach_drivers(tickets(spark, table_dir))
 
 
+def backlog_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    return IN.backlog_history(tickets(spark, table_dir))
+
+
+def rolling_resolution_quantiles(spark: SparkSession, table_dir: str, days: int = 30, store: str | None = None) -> DataFrame:
+    """Approximate quartiles of resolution hours per priority over the `days` days up to each day.
+
+    The daily summaries are kept in folder `store`. While they are there, they are used again
+    instead of the tickets; operators.summaries.quartiles_between takes any range of days from them.
+    """
+    folder = store or new_run_dir(spark, "daily-resolution-times")
+    return SU.rolling_quartiles(cached_parquet(spark, folder, lambda: SU.daily_summaries(tickets(spark, table_dir))), days)
+
+
 # ------------------------------------------------------------------ equivalent SQL
 
+BACKLOG_HISTORY_SQL = f"""
+WITH {TICKETS},
+k AS (SELECT assignment_group AS g, created::DATE AS opened,
+             CASE WHEN incident_state IN ('Resolved', 'Closed', 'Canceled')
+                  THEN greatest(created, coalesce(resolved, closed, updated))::DATE END AS ended
+      FROM t WHERE created IS NOT NULL),
+s AS (SELECT d.day::DATE AS day, g.g FROM (SELECT unnest(generate_series(min(opened), max(opened), INTERVAL 1 DAY)) AS day FROM k) d
+      CROSS JOIN (SELECT DISTINCT g FROM k) g),
+o AS (SELECT opened AS day, g, count(*) AS n FROM k GROUP BY ALL),
+e AS (SELECT ended AS day, g, count(*) AS n FROM k WHERE ended IS NOT NULL GROUP BY ALL)
+SELECT s.day, s.g AS assignment_group, coalesce(o.n, 0)::BIGINT AS opened, coalesce(e.n, 0)::BIGINT AS ended,
+       sum(coalesce(o.n, 0) - coalesce(e.n, 0)) OVER (PARTITION BY s.g ORDER BY s.day)::BIGINT AS backlog
+FROM s LEFT JOIN o ON o.day = s.day AND o.g IS NOT DISTINCT FROM s.g LEFT JOIN e ON e.day = s.day AND e.g IS NOT DISTINCT FROM s.g
+"""
+
 SLA_BREACH_DRIVERS_SQL = f"""
 WITH {TICKETS},
 x AS (SELECT strftime(created, '%Y-%m') AS month, lower(made_sla) AS sla, assignment_group, channel, configuration_item

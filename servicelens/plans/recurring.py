@@ -7,10 +7,11 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicelens.operators import patterns as PT
 from servicelens.operators import recurring as RC
 from servicelens.operators.prompts import complete_prompts
 from servicelens.plans.sqlparts import CHANGES, HOURS, TICKETS
-from servicelens.plans.text import _mask_sql, _ts
+from servicelens.plans.text import _mask_sql, _ts, word_lists
 from servicelens.session import new_run_dir
 from servicelens.sources.store import store_root, write_once
 from servicelens.sources.tables import changes, latest_replies, read_table, tickets
@@ -20,6 +21,11 @@ def keyword_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
     return RC.keyword_clusters(tickets(spark, table_dir))
 
 
+def recurring_patterns(spark: SparkSession, table_dir: str, min_share: float = PT.MIN_SHARE) -> DataFrame:
+    """Sets of words that at least `min_share` of all tickets have in common, as recurring problems."""
+    return PT.recurring_patterns(tickets(spark, table_dir), word_lists(spark, table_dir), min_share)
+
+
 def recurring_digest(spark: SparkSession, table_dir: str) -> DataFrame:
     return RC.recurring_digest(tickets(spark, table_dir))
 

@@ -14,6 +14,7 @@ from servicelens.session import new_run_dir
 from servicelens.sources.tables import table_path
 from servicelens.streaming import alerts as AL
 from servicelens.streaming import exports as SX
+from servicelens.streaming import overdue as OD
 from servicelens.streaming import panels as SP
 from servicelens.streaming import snapshot as SN
 from servicelens.streaming.common import run_to_end
@@ -43,6 +44,13 @@ def stream_priority_alerts(spark: SparkSession, table_dir: str, run_dir: str | N
     return AL.read_alerts(spark, f"{run}/alerts")
 
 
+def stream_overdue_alerts(spark: SparkSession, table_dir: str, hours: int = OD.HOURS, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "overdue-alert-stream")
+    source = table_path(table_dir, "incidents")
+    run_to_end(OD.start_overdue_alerts(spark, source, f"{run}/alerts", f"{run}/checkpoint", hours, interval_minutes=None))
+    return OD.read_overdue_alerts(spark, f"{run}/alerts")
+
+
 def stream_ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "export-ingest-stream")
     q = SX.start_export_ingest(
@@ -69,3 +77,12 @@ UNION ALL SELECT 'reopens_by_category', category, NULL, count(*), 100.0 * count(
 UNION ALL SELECT 'weekly_mttr', date_trunc('week', created)::DATE::VARCHAR, category, count(*), avg(hours)
 FROM a WHERE hours IS NOT NULL AND category IS NOT NULL GROUP BY 2, 3
 """
+
+STREAM_OVERDUE_ALERTS_SQL = f"""
+WITH v AS (SELECT DISTINCT number, updated, priority, opened, assignment_group, incident_state FROM incidents),
+h AS (SELECT *, coalesce(lead(updated) OVER (PARTITION BY number ORDER BY updated), (SELECT max(updated) FROM incidents)) AS until FROM v)
+SELECT number, priority, opened, assignment_group FROM h
+WHERE (lower(priority) LIKE '%critical%' OR lower(priority) LIKE '%high%') AND incident_state NOT IN ('Resolved', 'Closed', 'Canceled')
+  AND until > opened + INTERVAL {OD.HOURS} HOUR
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY updated) = 1
+"""

@@ -21,8 +21,8 @@ JOBS += [(forecasting, n) for n in "monthly_series forecast_calendar train_forec
 JOBS += [(text, n) for n in "mask_sensitive_text reopened_subset clean_tokens bigram_counts sentiment_scores sentiment_summary category_scorecard".split()]
 JOBS += [(classification, n) for n in "keyword_classify llm_classify".split()]
 JOBS += [(recurring, n) for n in "keyword_clusters recurring_digest reopen_digest cluster_rca recurring_incident_report reopen_insights change_review".split()]
-JOBS += [(insights, n) for n in "monthly_sla_trend backlog_aging change_incident_overlap sla_breach_drivers".split()]
-JOBS += [(refresh, "assigned_category_panels"), (ingest, "export_categorized_csv"), (streams, "stream_dashboard_panels")]
+JOBS += [(insights, n) for n in "monthly_sla_trend backlog_aging change_incident_overlap sla_breach_drivers backlog_history".split()]
+JOBS += [(refresh, "assigned_category_panels"), (ingest, "export_categorized_csv"), (streams, "stream_dashboard_panels"), (streams, "stream_overdue_alerts")]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ ODD = [(dashboard, "kpi_metrics"), (dashboard, "flow_edges"), (dashboard, "resol
        (text, "sentiment_summary"), (triage, "confidence_histogram"), (forecasting, "forecast_next"),
        (classification, "keyword_classify"), (recurring, "reopen_digest"), (insights, "change_incident_overlap"),
        (insights, "sla_breach_drivers"), (dashboard, "resolution_outliers"), (forecasting, "forecast_accuracy"), (text, "reopened_subset"),
-       (refresh, "assigned_category_panels"), (ingest, "export_categorized_csv"), (streams, "stream_dashboard_panels")]
+       (insights, "backlog_history"), (refresh, "assigned_category_panels"), (ingest, "export_categorized_csv"), (streams, "stream_dashboard_panels"), (streams, "stream_overdue_alerts")]
 
 
 @pytest.mark.parametrize("module,name", ODD, ids=[n for _, n in ODD])
