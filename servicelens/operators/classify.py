@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import columns as C
 from servicelens.functions.masking import mask_sensitive
+from servicelens.sources.store import written
 
 # The label set of the categorisation cascade.
 LABELS = (
@@ -33,6 +34,7 @@ LABELS = (
 
 KEYWORD_TEXT_COLUMNS = ("short_description", "service_offering", "assignment_group")
 CASCADE_THRESHOLD = 0.6
+MODEL_SETTINGS = {"num_features": 1 << 12, "reg": 0.01, "max_iter": 30}
 LLM_CONFIDENCE, LLM_FALLBACK_CONFIDENCE, LLM_FALLBACK_LABEL = 0.85, 0.5, "Other"
 
 
@@ -209,7 +211,7 @@ def labelled(t: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(num_features: int = 1 << 12, reg: float = 0.01, max_iter: int = 30):
+def build_pipeline(num_features: int, reg: float, max_iter: int):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
@@ -229,8 +231,7 @@ def build_pipeline(num_features: int = 1 << 12, reg: float = 0.01, max_iter: int
 
 
 def fit_model(train: DataFrame):
-    pipe = build_pipeline()
-    return pipe.fit(train.where(F.col("label").isNotNull()))
+    return build_pipeline(**MODEL_SETTINGS).fit(train.where(F.col("label").isNotNull()))
 
 
 def with_predictions(model, df: DataFrame, text_col: str = "text", prefix: str = "") -> DataFrame:
@@ -286,41 +287,28 @@ def cascade(
 ) -> DataFrame:
     """Ticket columns plus predicted_category, classification_method and confidence.
 
-    `keys` identify a row of `t`. Keyword scores join on them, model predictions
-    are narrow projections of each row, and the language-model stage is one
-    many-to-one join on number. Tickets that no stage
-    settles have method UNANSWERED and no category.
+    `keys` identify a row of `t`. Keyword scores join on them and are written once;
+    only the tickets they leave open go to the model and, by a many-to-one join on
+    number, to the language model's replies. Tickets that no stage settles have
+    method UNANSWERED and no category.
     """
-    scored = with_keyword_scores(t, rules, keys=keys).withColumn("_ml_text", keyword_text(t.columns))
-    scored = with_predictions(model, scored, "_ml_text", "_ml_").drop("_ml_text").withColumnRenamed(
-        "_ml_predicted_category", "_ml_cat"
-    ).withColumnRenamed("_ml_confidence", "_ml_conf")
-    if llm is not None:
-        scored = scored.join(
-            llm.select("number", F.col("predicted_category").alias("_llm_cat"), F.col("confidence").alias("_llm_conf")),
-            "number",
-            "left",
-        )
-    else:
-        scored = scored.withColumn("_llm_cat", F.lit(None).cast("string")).withColumn("_llm_conf", F.lit(None).cast("double"))
-    kw_ok = F.col("_kw.category").isNotNull() & (F.col("_kw.confidence") >= threshold)
-    ml_ok = F.col("_ml_conf") >= threshold
-    return scored.select(
+    scored = written(with_keyword_scores(t, rules, keys=keys), "keyword-scores")
+    sure = F.col("_kw.category").isNotNull() & (F.col("_kw.confidence") >= threshold)
+    settled = scored.where(sure).select(
+        *t.columns, F.col("_kw.category").alias("predicted_category"), F.lit("Keyword").alias("classification_method"), F.col("_kw.confidence").alias("confidence")
+    )
+    left = scored.where(~F.coalesce(sure, F.lit(False))).drop("_kw").withColumn("_ml_text", keyword_text(t.columns))
+    left = with_predictions(model, left, "_ml_text", "_ml_")
+    replies = t.sparkSession.createDataFrame([], "number string, predicted_category string, confidence double") if llm is None else llm
+    left = left.join(replies.select("number", F.col("predicted_category").alias("_llm_cat"), F.col("confidence").alias("_llm_conf")), "number", "left")
+    ml_ok = F.coalesce(F.col("_ml_confidence") >= threshold, F.lit(False))
+    decided = left.select(
         *t.columns,
-        F.when(kw_ok, F.col("_kw.category"))
-        .when(ml_ok, F.col("_ml_cat"))
-        .otherwise(F.col("_llm_cat"))
-        .alias("predicted_category"),
-        F.when(kw_ok, "Keyword").when(ml_ok, "ML")
-        .when(F.col("_llm_cat").isNotNull(), "LLM")
-        .otherwise(UNANSWERED)
-        .alias("classification_method"),
-        F.when(kw_ok, F.col("_kw.confidence"))
-        .when(ml_ok, F.col("_ml_conf"))
-        .otherwise(F.col("_llm_conf"))
-        .cast("double")
-        .alias("confidence"),
+        F.when(ml_ok, F.col("_ml_predicted_category")).otherwise(F.col("_llm_cat")).alias("predicted_category"),
+        F.when(ml_ok, "ML").when(F.col("_llm_cat").isNotNull(), "LLM").otherwise(UNANSWERED).alias("classification_method"),
+        F.when(ml_ok, F.col("_ml_confidence")).otherwise(F.col("_llm_conf")).cast("double").alias("confidence"),
     )
+    return settled.unionByName(decided)
 
 
 def with_answers(categorised: DataFrame, answers: DataFrame) -> DataFrame:

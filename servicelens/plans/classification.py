@@ -17,6 +17,11 @@ from servicelens.sources.store import complete_attempts, first_complete, new_att
 from servicelens.sources.tables import decisions, latest_replies, read_table, tickets
 
 
+#: Stored models and results are used again only under the same settings.
+_MODEL = f"ticket-model-{CL.MODEL_SETTINGS}"
+_CASCADE = f"{_MODEL}-{CL.CASCADE_THRESHOLD}"
+
+
 def keyword_classify(spark: SparkSession, table_dir: str) -> DataFrame:
     return CL.keyword_classify(tickets(spark, table_dir), read_table(spark, table_dir, "keyword_rules"))
 
@@ -30,7 +35,7 @@ def trained_model(spark: SparkSession, train: DataFrame, store: str | None = Non
     """Fit the ticket model once per distinct training set and reuse it from the store."""
     from pyspark.ml import PipelineModel
 
-    key = frame_fingerprint(train, "ticket-model")
+    key = frame_fingerprint(train, _MODEL)
     folder = f"{store or store_root(spark)}/ticket-model/{key}"
     done = first_complete(spark, folder, "metadata/_SUCCESS")
     if done is not None:
@@ -87,7 +92,7 @@ def categorize_incidents(
     unchanged, so a repeated upload of the same data is not recategorised.
     Tickets that stay open go to `model`, if there is one, once per distinct masked text.
     """
-    t = tickets(spark, table_dir)
+    t = written(tickets(spark, table_dir), "current-tickets")
     rules = read_table(spark, table_dir, "keyword_rules")
     replies = latest_replies(read_table(spark, table_dir, "model_replies"), "classify", ok_only=False)
     key = frame_fingerprint(
@@ -98,7 +103,7 @@ def categorize_incidents(
                 F.lit(None).cast("string").alias("assignment_group"), F.col("status").alias("category"),
             )
         ),
-        "categorized",
+        _CASCADE,
     ) + "-" + frame_fingerprint(CL.normalized_rules(rules), "rules")
     root = store or store_root(spark)
     out = f"{root}/categorized/{key}"
@@ -132,7 +137,7 @@ def categorize_exports(spark: SparkSession, table_dir: str, store: str | None =
     rules = read_table(spark, table_dir, "keyword_rules")
     replies = CL.llm_classify(latest_replies(read_table(spark, table_dir, "model_replies"), "classify", ok_only=False))
     train, _ = CL.holdout_split(CL.labelled(tickets(spark, table_dir)).where(F.col("label").isNotNull()))
-    inputs = [frame_fingerprint(x)[:16] for x in (CL.normalized_rules(rules), replies, train)]
+    inputs = [frame_fingerprint(x, _CASCADE)[:16] for x in (CL.normalized_rules(rules), replies, train)]
     root = f"{store or store_root(spark)}/categorized-records/{'-'.join(inputs)}"
 
     def stored() -> DataFrame:

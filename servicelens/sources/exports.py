@@ -168,14 +168,17 @@ def export_header_names(records: DataFrame) -> list[str]:
 def ticket_rows(records: DataFrame, names: list[str]) -> DataFrame:
     """All export columns under snake_case names (timestamps typed), keyed by (file_id, row_no).
 
-    Spellings that give one name share a column; where a file has several, the
-    usual spelling wins. `unnamed_cells` holds what a record has beyond its header.
+    Only the exact names of the standard columns fill these. A header that is another
+    spelling of one, such as PRIORITY, gets a column of its own, `other_priority`. Further
+    spellings of one name share a column. `unnamed_cells` holds what a record has beyond its header.
     """
     usual = {h for _, h in INGEST_COLUMNS} | set(TIMESTAMP_HEADERS)
+    taken = {snake_case(h) for h in usual} | {"file_id", "row_no", "unnamed_cells"}
     spellings: dict[str, list[str]] = {}
-    for n in sorted(names, key=lambda n: (n not in usual, n)):
-        spellings.setdefault(snake_case(n), []).append(n)
-    cols = [F.coalesce(*map(typed_value, own)).alias(s) for s, own in spellings.items() if s not in ("", "file_id", "row_no", "unnamed_cells")]
+    for n in sorted(names):
+        own = snake_case(n)
+        spellings.setdefault(f"other_{own}" if n not in usual and own in taken else own, []).append(n)
+    cols = [F.coalesce(*map(typed_value, own)).alias(s) for s, own in spellings.items() if s]
     width = F.size("header")
     unnamed = F.when(F.size("cells") > width, F.slice("cells", width + 1, F.size("cells") - width))
     return records.select("file_id", "row_no", *cols, unnamed.alias("unnamed_cells"))

@@ -14,6 +14,8 @@ from servicelens.plans import dashboard, ingest
 from servicelens.sources import excel as XL
 from servicelens.sources import exports as EX
 from servicelens.sources.tables import read_table
+from servicelens.streaming import exports as SX
+from servicelens.streaming.common import run_to_end
 
 
 def test_rerun_skips_files_already_written(spark, sf_dir):
@@ -187,7 +189,22 @@ def test_later_exports_may_have_other_columns(spark, numbered_first):
     for file_id in (1, 2):
         table = ingest.ingest_export_files(spark, files.where(F.col("file_id") == file_id), f"{run}/t", f"{run}/r")
     rows = {(r["short_description"], r["number"], r["priority"]) for r in ingest.standard_view(table).collect()}
-    assert rows == {("x", "INC1", "high"), ("y", None, "low")}
+    assert rows == {("x", "INC1", None), ("y", None, "low")}
+    assert {(r["short_description"], r["other_priority"]) for r in table.collect()} == {("x", "high"), ("y", None)}
+
+
+def test_one_header_rule_for_files_streams_and_workbooks(spark, tmp_path):
+    # A made-up export with PRIORITY for Priority, as text and as a workbook's parsed rows.
+    files = _files(spark, f"Number,{HEAD},PRIORITY,created\nINC1,x,s,g,2024-01-02 03:04:05,high,2023-01-01 00:00:00\n")
+    batch = ingest.standard_view(ingest.ingest_export_files(spark, files, str(tmp_path / "t"), str(tmp_path / "r")))
+    files.write.parquet(str(tmp_path / "src"))
+    run_to_end(SX.start_export_ingest(spark, str(tmp_path / "src"), *[str(tmp_path / n) for n in ("st", "sr", "sc")]))
+    streamed = SX.read_ingested(spark, str(tmp_path / "st"))
+    records = EX.accepted_records(EX.parse_csv_files(files))
+    workbook = ingest.standard_view(EX.ticket_rows(records, EX.export_header_names(records)))
+    want = [(1, 1, "INC1", "x", "s", "g", None, dt.datetime(2024, 1, 2, 3, 4, 5), None)]
+    for table in (batch, streamed, workbook):
+        assert [tuple(r[c] for c in batch.columns) for r in table.collect()] == want
 
 
 def test_rerun_completes_a_first_write_that_was_stopped(spark):
