@@ -23,12 +23,13 @@ TRAINING_PAGES = 500
 
 #: Elements that are part of the text around them.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br label input".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br label input "
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style head title template noscript svg math textarea select iframe object canvas".split())
+HIDDEN = frozenset("script style head title template noscript svg annotation textarea select iframe canvas".split())
 #: Elements that can stand in a head; all others end it, as its end tag may be left out.
 HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that end an open element of the same group.

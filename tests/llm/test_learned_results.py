@@ -126,3 +126,11 @@ def test_a_head_without_end_tag_hides_no_text():
         page = maintext._Page(f"{head}{start}{text}")
         page.features()
         assert [t for t in page.texts if t] == [text], start
+
+
+def test_formulas_and_embedded_content_are_text():
+    # Made-up page parts.
+    formula = "We know that <math><mi>E</mi> <mo>=</mo> <mi>m</mi><msup><mi>c</mi><mn>2</mn></msup><annotation>E=mc^2</annotation></math> holds."
+    page = maintext._Page(f"<p>{formula}</p><object data=x><p>A map of the coast.</p></object>")
+    page.features()
+    assert [" ".join("".join(t).split()) for t in page.texts if t] == ["We know that E = mc2 holds.", "A map of the coast."]
