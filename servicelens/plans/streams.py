@@ -54,7 +54,7 @@ def stream_overdue_alerts(spark: SparkSession, table_dir: str, hours: int = OD.H
 def stream_ingest_exports(spark: SparkSession, table_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "export-ingest-stream")
     q = SX.start_export_ingest(
-        spark, table_path(table_dir, "export_files"), f"{run}/tickets", f"{run}/rejects", f"{run}/checkpoint"
+        spark, table_path(table_dir, "export_files"), f"{run}/tickets", f"{run}/checkpoint"
     )
     run_to_end(q)
     return SX.read_ingested(spark, f"{run}/tickets")

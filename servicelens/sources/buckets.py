@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from servicelens.sources.store import path_exists
 
 BUCKETS = 64
+#: So many parts of one level are joined into one of the next, see add_part.
+PARTS_JOINED = 16
 
 
 class VersionConflict(RuntimeError):
@@ -126,3 +128,35 @@ def merge_rows(
     after = Version(version.table, version.number + 1, version.buckets, folders, version.notes | notes(before))
     _publish(spark, after)
     return after
+
+
+def store_beside(df: DataFrame, table: str, kind: str) -> str:
+    """Write `df` to a fresh folder of the table, for a manifest to name; returns its path."""
+    path = f"{table}/{kind}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def add_part(df: DataFrame, table: str, kind: str, parts: list) -> list:
+    """The parts of a table that only grows, after `df` has come to them. A part is a level and a path.
+
+    Parts of one level are joined as soon as there are enough of them, so a manifest names few
+    parts however many were added, and each row is written again only a few times.
+    """
+    parts = [*parts, [0, store_beside(df, table, kind)]]
+    while len(same := [path for level, path in parts if level == parts[-1][0]]) >= PARTS_JOINED:
+        level = parts[-1][0]
+        joined = store_beside(df.sparkSession.read.parquet(*same), table, kind)
+        parts = [*[part for part in parts if part[0] != level], [level + 1, joined]]
+    return parts
+
+
+def read_parts(spark: SparkSession, parts: list) -> DataFrame | None:
+    return spark.read.parquet(*[path for _, path in parts]) if parts else None
+
+
+def publish_notes(spark: SparkSession, version: Version, notes: dict) -> Version:
+    """Publish the next version of a table with the same rows and other notes."""
+    after = Version(version.table, version.number + 1, version.buckets, version.folders, version.notes | notes)
+    _publish(spark, after)
+    return after

@@ -7,28 +7,18 @@ ticket before and after each upload, from which uploads can be undone.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servicelens.sources import exports as EX
-from servicelens.sources.buckets import Version, merge_rows, newest_version, read_version
+from servicelens.sources.buckets import Version, add_part, merge_rows, newest_version, read_parts, read_version, store_beside
 
 FIELDS = tuple(dict(EX.MERGED_COLUMNS))
 STATE = ("uploaded_at", *FIELDS)
-#: Parts of the log are joined into one when there are this many.
-LOG_PARTS = 32
 
 _FILES = "merge bigint, uploaded_at timestamp_ntz, file_id bigint"
 
 
-def _stored(df: DataFrame, table: str, kind: str) -> str:
-    path = f"{table}/{kind}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return path
-
-
 def _merged_files(spark: SparkSession, version: Version) -> DataFrame:
     return spark.read.parquet(version.notes["files"]) if "files" in version.notes else spark.createDataFrame([], _FILES)
 
@@ -61,12 +51,10 @@ def merge_uploads(spark: SparkSession, files: DataFrame, table: str) -> Version:
     number = version.number + 1
 
     def notes(stored: DataFrame | None) -> dict:
-        log = [*version.notes.get("log", []), _stored(_steps(new, stored, number), table, "log")]
-        if len(log) > LOG_PARTS:
-            log = [_stored(spark.read.parquet(*log), table, "log")]
+        log = add_part(_steps(new, stored, number), table, "log", version.notes.get("log", []))
         place = F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at")
         seen = merged.unionByName(files.select(F.lit(number).cast("bigint").alias("merge"), place, "file_id"))
-        return {"log": log, "files": _stored(seen, table, "files")}
+        return {"log": log, "files": store_beside(seen, table, "files")}
 
     after = merge_rows(spark, version, new.drop("file_id"), "number", EX.newest_states, notes)
     new.unpersist()
@@ -81,14 +69,15 @@ def merged_table(spark: SparkSession, version: Version) -> DataFrame:
 
 def upload_changes(spark: SparkSession, version: Version) -> DataFrame:
     """Per upload, the tickets it added and the values it changed: file_id, number, field, old_value, new_value."""
-    if not version.notes.get("log"):
+    log = read_parts(spark, version.notes.get("log", []))
+    if log is None:
         return spark.createDataFrame([], "file_id bigint, number string, field string, old_value string, new_value string")
 
     def field(name: str, old: str, new: str):
         return F.struct(F.lit(name).alias("field"), F.expr(old).cast("string").alias("old_value"), F.expr(new).cast("string").alias("new_value"))
 
     fields = F.array(field("number", "if(before is null, null, number)", "number"), *[field(c, f"before.{c}.value", f"after.{c}.value") for c in FIELDS])
-    rows = spark.read.parquet(*version.notes["log"]).select("file_id", "number", F.explode(fields).alias("c")).select("file_id", "number", "c.*")
+    rows = log.select("file_id", "number", F.explode(fields).alias("c")).select("file_id", "number", "c.*")
     return rows.where("not old_value <=> new_value")
 
 
@@ -104,7 +93,7 @@ def undo_upload(spark: SparkSession, table: str, file_id: int) -> Version:
         raise ValueError(f"file {file_id} was not merged into {table}")
     order = F.struct("merge", "uploaded_at", "file_id")
     undone = order >= F.struct(F.lit(found["merge"]).cast("bigint"), F.lit(found["uploaded_at"]).cast("timestamp_ntz"), F.lit(file_id).cast("bigint"))
-    log = spark.read.parquet(*version.notes["log"])
+    log = read_parts(spark, version.notes["log"])
     # Only structs that are not null take part in a minimum, so a missing ticket is wrapped in one.
     past = log.where(undone).groupBy("number").agg(F.min_by(F.struct("before"), order).alias("past")).persist()
 
@@ -112,7 +101,7 @@ def undo_upload(spark: SparkSession, table: str, file_id: int) -> Version:
         left = rows.join(past, "number", "left").where("past is null or past.before is not null")
         return left.select("number", *[F.when(F.col("past").isNull(), F.col(c)).otherwise(F.col("past")["before"][c]).alias(c) for c in STATE])
 
-    notes = {"log": [_stored(log.where(~undone), table, "log")], "files": _stored(files.where(~undone), table, "files")}
+    notes = {"log": add_part(log.where(~undone), table, "log", []), "files": store_beside(files.where(~undone), table, "files")}
     after = merge_rows(spark, version, past.select("number"), "number", restore, lambda _: notes, only_keys=True)
     past.unpersist()
     return after

@@ -86,18 +86,3 @@ def cached_parquet(spark: SparkSession, folder: str, compute: Callable[[], DataF
     if done is None:
         done = write_once(spark, compute(), folder)
     return spark.read.parquet(done)
-
-
-def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
-    """Union of the first complete attempt of every `batch_id=<n>` folder of a streamed table."""
-    p, fs = _fs(spark, f"{table}/batch_id=*/attempt=*/_SUCCESS")
-    chosen: dict[str, str] = {}
-    for st in fs.globStatus(p) or []:
-        attempt = st.getPath().getParent()
-        batch = attempt.getParent().toString()
-        a = attempt.toString()
-        if batch not in chosen or a < chosen[batch]:
-            chosen[batch] = a
-    if not chosen:
-        return None
-    return spark.read.option("basePath", table).parquet(*sorted(chosen.values())).drop("attempt")

@@ -40,7 +40,3 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def batch_folder(table_path: str, batch_id: int) -> str:
-    return f"{table_path}/batch_id={batch_id}"

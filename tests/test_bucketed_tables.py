@@ -69,6 +69,16 @@ def test_newest_of_many_versions(spark, tmp_path):
     assert B.read_version(spark, version) is None
 
 
+def test_a_growing_table_has_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(B, "PARTS_JOINED", 3)
+    parts = []
+    for n in range(14):
+        parts = B.add_part(spark.createDataFrame([(str(n), n)], SCHEMA), str(tmp_path), "rows", parts)
+    assert [level for level, _ in parts] == [2, 1, 0, 0]
+    assert {r["value"] for r in B.read_parts(spark, parts).collect()} == set(range(14))
+    assert B.read_parts(spark, []) is None
+
+
 def recomputed(t):
     panels = ("daily_trend", "category_distribution", "country_counts", "priority_state_counts", "weekday_hour_heatmap", "reopens_by_category", "weekly_mttr")
     return panel_rows({name: getattr(M, name)(t) for name in panels})

@@ -198,7 +198,7 @@ def test_one_header_rule_for_files_streams_and_workbooks(spark, tmp_path):
     files = _files(spark, f"Number,{HEAD},PRIORITY,created\nINC1,x,s,g,2024-01-02 03:04:05,high,2023-01-01 00:00:00\n")
     batch = ingest.standard_view(ingest.ingest_export_files(spark, files, str(tmp_path / "t"), str(tmp_path / "r")))
     files.write.parquet(str(tmp_path / "src"))
-    run_to_end(SX.start_export_ingest(spark, str(tmp_path / "src"), *[str(tmp_path / n) for n in ("st", "sr", "sc")]))
+    run_to_end(SX.start_export_ingest(spark, str(tmp_path / "src"), *[str(tmp_path / n) for n in ("st", "sc")]))
     streamed = SX.read_ingested(spark, str(tmp_path / "st"))
     records = EX.accepted_records(EX.parse_csv_files(files))
     workbook = ingest.standard_view(EX.ticket_rows(records, EX.export_header_names(records)))

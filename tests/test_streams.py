@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from servicelens.plans import dashboard, ingest
+from servicelens.sources import exports as EX
 from servicelens.sources.tables import read_table, table_path
 from servicelens.streaming import alerts as AL
 from servicelens.streaming import exports as SX
@@ -72,9 +73,11 @@ def test_alert_stream_single_pass_alerts_every_matching_ticket(spark, sf_dir):
 def test_export_stream_ingests_each_file_once(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="stream-exp-")
     files = read_table(spark, sf_dir, "export_files")
+    # A made-up upload that is rejected.
+    files = files.unionByName(files.where("file_name is not null").limit(1).withColumns({"file_id": F.lit(-1).cast("bigint"), "file_name": F.lit("notes.txt")}))
     mid = files.select(F.percentile_approx("file_id", 0.5)).first()[0]
     files.where(F.col("file_id") <= mid).write.parquet(f"{root}/src/chunk=0")
-    args = (f"{root}/src", f"{root}/t", f"{root}/r", f"{root}/c")
+    args = (f"{root}/src", f"{root}/t", f"{root}/c")
     run_to_end(SX.start_export_ingest(spark, *args))
     files.where(F.col("file_id") > mid).write.parquet(f"{root}/src/chunk=1")
     run_to_end(SX.start_export_ingest(spark, *args))
@@ -82,3 +85,6 @@ def test_export_stream_ingests_each_file_once(spark, sf_dir):
     want = ingest.ingest_exports(spark, sf_dir, tempfile.mkdtemp(prefix="ingest-"))
     assert got.count() == want.count() == got.select("file_id", "row_no").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+    judged = EX.judged(files, EX.parse_csv_files(files)).where("not accepted").select("file_id", "file_name", "reason")
+    rejects = SX.read_ingested(spark, f"{root}/t", "rejects")
+    assert rejects.count() == judged.count() > 0 and rejects.exceptAll(judged).count() == 0
