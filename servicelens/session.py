@@ -36,6 +36,6 @@ def ship_with_tasks(module) -> None:
     when the package is not installed on the executors."""
     try:
         from pyspark import cloudpickle
-    except ImportError:  # pragma: no cover
+    except ImportError:
         import cloudpickle
     cloudpickle.register_pickle_by_value(module)
