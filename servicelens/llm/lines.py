@@ -30,27 +30,35 @@ _KEY = ["key", "check"]
 _SPACE = b" \t\n\x0b\f\r"
 
 
+def _hashed_lines(lines: list[bytes], min_chars: int) -> tuple[list[int], np.ndarray]:
+    """The numbers of the lines with `min_chars` or more characters, and their hashes (key and check)."""
+    at, digests = [], []
+    for number, line in enumerate(lines):
+        line = line.strip(_SPACE).lower()
+        if len(line) < min_chars or len(line) < 4 * min_chars and len(line.decode()) < min_chars:
+            continue
+        at.append(number)
+        digests.append(xxhash.xxh128_digest(line))
+    return at, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+
+
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Each line of `min_chars` or more characters: doc_id, at, hash (key and check), and whether it is new in its text."""
+    """The hashes of each text's lines of `min_chars` or more characters, each once: doc_id, key and check."""
 
     def split(ids, texts):
-        rows, at, digests, new = [], [], [], []
-        for row, text in enumerate(texts_of(texts)):
-            seen = set()
-            for number, line in enumerate(text.split(b"\n")):
-                line = line.strip(_SPACE).lower()
-                if len(line) < min_chars or len(line) < 4 * min_chars and len(line.decode()) < min_chars:
-                    continue
-                digest = xxhash.xxh128_digest(line)
-                rows.append(row)
-                at.append(number)
-                digests.append(digest)
-                new.append(digest not in seen)
-                seen.add(digest)
-        hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        return {"doc_id": ids.take(pa.array(rows, pa.int64())), "at": at, "key": hashes[:, 0], "check": hashes[:, 1], "new": new}
-
-    return map_columns(docs, split, "doc_id long, at int, key long, check long, new boolean")
+        found = [np.unique(_hashed_lines(text.split(b"\n"), min_chars)[1], axis=0) for text in texts_of(texts)]
+        rows = np.repeat(np.arange(len(found)), [len(own) for own in found])
+        hashes = np.concatenate([np.zeros((0, 2), np.int64), *found])
+        return {"doc_id": ids.take(pa.array(rows, pa.int64())), "key": hashes[:, 0], "check": hashes[:, 1]}
+
+    return map_columns(docs, split, "doc_id long, key long, check long")
+
+
+def _once_per_document(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each line once per doc_id, also where several texts share one; only their lines need a shuffle for it."""
+    repeated = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    several = lines.join(repeated, "doc_id", "left_semi").distinct()
+    return lines.join(repeated, "doc_id", "left_anti").unionByName(several)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -107,22 +115,23 @@ def drop_shared_lines(
     columns named in `carry`, one row per input row.
 
     Null and empty texts are one empty line. Rows without a doc_id are kept
-    whole and not counted; each row that repeats a doc_id counts as a document.
-    Other columns are ignored.
+    whole and not counted. Rows that share a doc_id count as one document, and
+    each loses only lines of its own text. Other columns are ignored.
     """
     docs = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         F.struct(F.lit(True).alias("_"), *(documents[c] for c in carry)).alias("carried"),
     )
-    lines = written(_long_lines(docs.where("doc_id is not null").select("doc_id", "text"), min_chars), "lines")
+    keyed = docs.where("doc_id is not null").select("doc_id", "text")
+    lines = _once_per_document(written(_long_lines(keyed, min_chars), "lines"), keyed)
 
     index = LineIndex()
     for batch in range(batches):
         mine = F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch
-        index.add(lines.where(mine & F.col("new")).select(*_KEY, "doc_id"))
+        index.add(lines.where(mine).select(*_KEY, "doc_id"))
     shared = written(index.shared(min_documents), "shared-lines")
-    dropped = lines.join(shared, _KEY).where("doc_id < last").groupBy("doc_id").agg(F.collect_set("at").alias("dropped"))
+    dropped = lines.join(shared, _KEY).where("doc_id < last").groupBy("doc_id").agg(F.collect_list("key").alias("dropped"))
 
     def keep(ids, texts, dropped, carried):
         kept, n_lines, n_dropped = [], [], []
@@ -130,14 +139,14 @@ def drop_shared_lines(
             parts = text.split(b"\n")
             stay = np.ones(len(parts), bool)
             if gone.is_valid:
-                at = gone.values.to_numpy()
-                stay[at[at < len(parts)]] = False
+                at, hashes = _hashed_lines(parts, min_chars)
+                stay[at] = ~np.isin(hashes[:, 0], gone.values.to_numpy())
             kept.append(b"\n".join(compress(parts, stay)))
             n_lines.append(len(parts))
             n_dropped.append(len(parts) - int(stay.sum()))
         return {"doc_id": ids, "text": pa.array(kept, pa.binary()), "n_lines": n_lines, "n_dropped": n_dropped, "carried": carried}
 
-    # Hashing the line numbers spares a sort of all texts.
+    # Hashing the dropped lines spares a sort of all texts.
     dropped = written(dropped, "dropped-lines").hint("shuffle_hash")
     joined = docs.join(dropped, "doc_id", "left").select("doc_id", "text", "dropped", "carried")
     carried = docs.schema["carried"].dataType.simpleString()

@@ -24,6 +24,11 @@ WINDOW = 50
 _HOT_ONE_IN = 10_000
 
 
+def _text_key(words: np.ndarray) -> np.uint64:
+    """A hash of all words of a text; it tells apart texts that share a doc_id."""
+    return window_hashes(words, len(words))[0] if len(words) else np.uint64(0)
+
+
 def _half_windows(docs: DataFrame, length: int) -> DataFrame:
     """The picked half windows of each text: key, doc_id, position, and a hash of all the text's words."""
     half = (length + 1) // 2
@@ -37,7 +42,7 @@ def _half_windows(docs: DataFrame, length: int) -> DataFrame:
             rows.append(np.full(len(picked), row))
             at.append(picked)
             keys.append(hashes[picked])
-            whole.append(np.full(len(picked), window_hashes(words, len(words))[0] if len(picked) else 0, np.uint64))
+            whole.append(np.full(len(picked), _text_key(words)))
         take = pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))
         join = lambda parts: np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
         return {"doc_id": ids.take(take), "at": np.concatenate([np.zeros(0, np.int64), *at]), "key": join(keys), "text_key": join(whole)}
@@ -50,7 +55,7 @@ def _full_windows(docs: DataFrame, length: int) -> DataFrame:
     half = (length + 1) // 2
 
     def extend(ids, texts, picks):
-        rows, at, keys = [], [], []
+        rows, at, keys, whole = [], [], [], []
         for row, (text, repeated) in enumerate(zip(texts_of(texts), picks.to_pylist())):
             words = word_hashes(text)
             chosen = choices(window_hashes(words, half), length - half + 1)
@@ -58,10 +63,12 @@ def _full_windows(docs: DataFrame, length: int) -> DataFrame:
             rows.append(np.full(len(starts), row))
             at.append(starts)
             keys.append(window_hashes(words, length)[starts])
+            whole.append(np.full(len(starts), _text_key(words)))
         take = pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))
-        return {"doc_id": ids.take(take), "at": np.concatenate([np.zeros(0, np.int64), *at]), "key": np.concatenate([np.zeros(0, np.uint64), *keys])}
+        join = lambda parts: np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+        return {"doc_id": ids.take(take), "at": np.concatenate([np.zeros(0, np.int64), *at]), "key": join(keys), "text_key": join(whole)}
 
-    return map_columns(docs, extend, "doc_id long, at int, key long")
+    return map_columns(docs, extend, "doc_id long, at int, key long, text_key long")
 
 
 def _with_keys(windows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -86,8 +93,9 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
 
     Null and empty texts have no words and come back empty. Texts shorter than
     `length` words are kept whole. Repeats within one document stay. Rows
-    without a doc_id are kept whole and remove nothing. Equal rows that repeat
-    a doc_id are treated alike. Other columns are ignored.
+    without a doc_id are kept whole and remove nothing. Rows that share a
+    doc_id remove nothing from each other, and each loses only words of its own
+    text. Other columns are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keyed = docs.where("doc_id is not null")
@@ -96,7 +104,7 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
     # Whole copies: all but the first go at once, and only the first is looked at further.
     firsts = halves.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = written(
-        halves.select("doc_id", "text_key").distinct().join(firsts, "text_key").where("doc_id > first").select("doc_id").distinct(),
+        halves.select("doc_id", "text_key").distinct().join(firsts, "text_key").where("doc_id > first").select("doc_id", "text_key"),
         "text-copies",
     )
 
@@ -105,10 +113,12 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
         "repeated-keys",
     )
     picks = written(
-        _with_keys(halves.select("key", "doc_id", "at"), repeated)
-        .groupBy("doc_id")
+        _with_keys(halves, repeated)
+        .groupBy("doc_id", "text_key")
         .agg(F.collect_list("at").alias("picks"))
-        .join(copies, "doc_id", "left_anti"),
+        .join(copies, ["doc_id", "text_key"], "left_anti")
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("picks")).alias("picks")),
         "repeated-halves",
     )
     windows = written(_full_windows(keyed.join(picks, "doc_id").select("doc_id", "text", "picks"), length), "full-windows")
@@ -119,30 +129,39 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW) -> DataFrame:
     covered = (
         _with_keys(windows, earliest)
         .where("doc_id > first")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_key")
         .agg(F.collect_list("at").alias("covered"))
     )
-    gone = written(covered.unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("covered"))), "repeated-words")
+    parts = covered.unionByName(copies.withColumn("covered", F.lit(None).cast("array<int>")))
+    gone = written(parts.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "covered")).alias("gone")), "repeated-words")
 
-    def keep(ids, texts, known, covered):
+    def keep(ids, texts, gone):
         kept, n_words, n_removed = [], [], []
-        for text, found, starts in zip(texts_of(texts), known.to_pylist(), covered):
+        for text, parts in zip(texts_of(texts), gone):
             words = text.split()
-            stay = np.full(len(words), not found or starts.is_valid)
-            if starts.is_valid:
-                edges = np.zeros(len(words) + length + 1, np.int64)
-                at = starts.values.to_numpy()
-                at = at[at < len(words)]
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + length, -1)
-                stay = np.cumsum(edges)[: len(words)] == 0
+            stay = np.ones(len(words), bool)
+            if parts.is_valid:
+                own = _text_key(word_hashes(text)).view(np.int64)
+                for part in parts:
+                    if part["text_key"].as_py() == own:
+                        stay &= _uncovered(part["covered"], len(words), length)
             kept.append(b" ".join(compress(words, stay)))
             n_words.append(len(words))
             n_removed.append(len(words) - int(stay.sum()))
         return {"doc_id": ids, "text": pa.array(kept, pa.binary()), "n_words": n_words, "n_removed": n_removed}
 
-    joined = docs.join(gone.withColumn("found", F.lit(True)), "doc_id", "left").select("doc_id", "text", "found", "covered")
-    return map_columns(joined, keep, "doc_id long, text string, n_words long, n_removed long")
+    return map_columns(docs.join(gone, "doc_id", "left").select("doc_id", "text", "gone"), keep, "doc_id long, text string, n_words long, n_removed long")
+
+
+def _uncovered(starts: pa.ListScalar, size: int, length: int) -> np.ndarray:
+    """Which of `size` words no window covers; without a list of windows, all words are covered."""
+    if not starts.is_valid:
+        return np.zeros(size, bool)
+    at = starts.values.to_numpy()
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + length, -1)
+    return np.cumsum(edges)[:size] == 0
 
 
 def report(documents: DataFrame) -> DataFrame:

@@ -206,3 +206,15 @@ def test_digests_follow_the_texts(spark):
     rows = [(1, "a b"), (2, None)]
     got = {r["doc_id"]: r["kept_sha256"] for r in repeats.report(frame(spark, rows)).collect()}
     assert got == {1: hashlib.sha256(b"a b").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    line, other = "this line stands in several files", "a line of which two files have copies"
+    rows = [(1, f"{line}\nfirst"), (1, f"only here, in a second text\n{line}"), (2, f"{other}\n{line}"), (2, f"{other}\n{line}"), (3, f"{line}\n{other}")]
+    got = sorted((r["doc_id"], r["text"]) for r in lines.drop_shared_lines(frame(spark, rows)).collect())
+    assert got == [(1, "first"), (1, "only here, in a second text"), (2, other), (2, other), (3, f"{line}\n{other}")]
+
+    passage, own, more = (" ".join(f"{name}{i}" for i in range(60)) for name in ("p", "q", "r"))
+    rows = [(1, passage), (2, f"{passage} {own}"), (2, f"{own} {more}"), (3, passage), (3, more), (4, f"x {more}"), (4, f"x {more}")]
+    got = sorted((r["doc_id"], r["text"]) for r in repeats.remove_repeats(frame(spark, rows)).collect())
+    assert got == [(1, passage), (2, own), (2, f"{own} {more}"), (3, ""), (3, ""), (4, "x"), (4, "x")]
