@@ -1,9 +1,8 @@
 """Turns raw documents into training tokens.
 
 Each stage takes what the one before it kept and returns the columns of
-`documents`; the last returns token ids. `doc_id` identifies a document: rows
-without one are dropped first, and of rows that repeat one a single row is left
-after the near-duplicate stage.
+`documents`; the last returns token ids. Rows that share a `doc_id` but not
+their text, and rows without one, are judged as documents of their own.
 """
 
 from __future__ import annotations
@@ -17,38 +16,54 @@ from servicelens.llm import decontaminate, language, lines, simhash, subwords
 from servicelens.llm.stages import written
 
 
-def _without(docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
-    return docs.join(written(ids.distinct(), purpose), "doc_id", "left_anti").select(docs.columns)
+_OWN_IDS = 1 << 62
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the whole `row` of each document.
+
+    Where rows share a doc_id or have none, a hash of id and text above all
+    usual ids takes its place, so only rows equal in both still share one.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    shared = written(shared.select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(_OWN_IDS - 1)).bitwiseOR(F.lit(_OWN_IDS))
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(shared, "doc_id", "left")
+    return rows.select(F.when(F.col("doc_id").isNull() | F.col("shared"), own).otherwise(F.col("doc_id")).alias("doc_id"), "text", "row")
+
+
+def _without(rows: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
+    return rows.join(written(ids.distinct(), purpose), "doc_id", "left_anti")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, so that they are in no language."""
-    docs = docs.where("doc_id is not null")
-    found = language.identify(docs, language.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "unknown-language")
+    rows = _told_apart(docs)
+    found = language.identify(rows, language.train(docs))
+    return _without(rows, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "unknown-language").select("row.*")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that several documents share from all of them but the newest."""
+    """Drop lines that several documents share from all of them but the newest; null texts become empty."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
     kept = lines.drop_shared_lines(docs, carry=others)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = written(simhash.near_duplicates(docs).select("doc_id", "component_id"), "duplicate-groups")
-    single = _without(docs, groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    repeated = written(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return single.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    """Keep one document of each group of near duplicates; null and empty texts are copies of each other."""
+    rows = _told_apart(docs)
+    groups = simhash.near_duplicates(rows)
+    single = _without(rows, groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
+    equal = single.where(F.col("doc_id") >= _OWN_IDS).dropDuplicates(["doc_id"])
+    return single.where(F.col("doc_id") < _OWN_IDS).unionByName(equal).select("row.*")
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    marked = decontaminate.decontaminate(docs, benchmark)
-    return _without(docs, marked.where("contaminated").select("doc_id"), "contaminated")
+    """Drop documents that repeat benchmark passages; null and empty texts stay."""
+    rows = _told_apart(docs)
+    marked = decontaminate.decontaminate(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(rows, marked.where("contaminated").select("doc_id"), "contaminated").select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
