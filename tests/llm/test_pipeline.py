@@ -53,6 +53,18 @@ def test_documents_with_benchmark_passages_go(spark, folder):
     assert kept == {2: "alpha beta gamma", 3: None}
 
 
+def test_rows_that_share_an_id_or_have_none_are_documents_of_their_own(spark, folder):
+    stories = [f"The {n} of the harbour wrote a long letter about {n} weather and {n} boats." for n in ("keeper", "baker", "doctor")]
+    rows = [(1, stories[0]), (1, stories[1]), (1, stories[1]), (1, None), (2, f"see {ITEM} end"), (2, "a clean text"), (None, stories[2]), (None, stories[0]), (None, "12")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], SCHEMA)
+    kept = lambda df: sorted((str(r["doc_id"]), r["text"] or "") for r in df.collect())
+    every = sorted((str(i), t or "") for i, t in rows)
+    assert kept(pipeline.known_languages(spark, docs, folder)) == [r for r in every if r[1] not in ("", "12")]
+    assert kept(pipeline.clean_of_benchmarks(spark, docs, folder)) == [r for r in every if ITEM not in r[1]]
+    single = kept(pipeline.one_of_each(spark, docs, folder))
+    assert sorted(t for _, t in single) == sorted({t or "" for _, t in rows})
+
+
 def test_tokens(spark, folder):
     rows = {r["doc_id"]: r for r in pipeline.tokens(spark, frame(spark, {1: "two words", 2: None}), folder).collect()}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
