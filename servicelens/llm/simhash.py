@@ -116,6 +116,14 @@ def _placed(prints: DataFrame, extra: int) -> DataFrame:
     return map_batches(prints, lambda batches: (out for b in batches for out in place(b.column(0))), "print long, anchor long")
 
 
+def _links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs (home, print) of distinct fingerprints that differ in at most `max_bits` bits."""
+    homes = _placed(prints, 0).withColumnRenamed("print", "home")
+    # Spark takes the visits for no larger than the fingerprints, but there are dozens of each; broadcast, they would fill the driver.
+    visits = _placed(prints, max_bits).hint("merge")
+    return homes.join(visits, "anchor").where("home < print").where(F.bit_count(F.col("home").bitwiseXOR(F.col("print"))) <= max_bits)
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most `max_bits` differing bits.
 
@@ -136,9 +144,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
     prints = written(map_columns(docs, hashed, "doc_id long, print long"), "fingerprints")
     # Copies share a fingerprint and meet here once, however many there are.
     groups = written(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    homes = _placed(groups.select("print"), 0).withColumnRenamed("print", "home")
-    visits = _placed(groups.select("print"), max_bits)
-    links = homes.join(visits, "anchor").where("home < print").where(F.bit_count(F.col("home").bitwiseXOR(F.col("print"))) <= max_bits)
+    links = _links(groups.select("print"), max_bits)
     reached = written(components(links.select(F.col("home").alias("a"), F.col("print").alias("b"))), "fingerprint-components")
     named = groups.join(reached, groups["print"] == reached["node"], "left").withColumn("component", F.coalesce("component", "print"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))

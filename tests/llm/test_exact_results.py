@@ -95,6 +95,14 @@ def test_contamination(spark, seed):
     assert set(map(str, empty.values())) == {"(0, [], False)"}
 
 
+def test_fingerprint_links_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(i << 9,) for i in range(64)], "print long")
+    links = simhash._links(prints, 2)
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+    got = {(r["home"], r["print"]) for r in links.collect()}
+    assert got == {(a << 9, b << 9) for a in range(64) for b in range(a + 1, 64) if (a ^ b).bit_count() <= 2}
+
+
 def test_simhash_groups(spark):
     rows = corpus(3)
     changed = [t for _, t in rows if t and len(t.split()) > 150][:20]
