@@ -29,7 +29,8 @@ from servicelens.llm.words import word_hashes
 
 LOCAL_ENTRIES = 1 << 18
 
-_END = word_hashes(b"end of text")[:1]
+# Taken as one word, spaces included, so that no word of a text is equal to it.
+_END = word_hashes(b"end of text", np.ones(256, bool))
 _ROUNDS = 40
 _TEXTS = 2_000
 
@@ -169,7 +170,9 @@ def train(training: DataFrame) -> WordModel:
 def score(documents: DataFrame, model: WordModel) -> DataFrame:
     """Per document: n_tokens, n_known, base_score and score."""
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
+    # Rows equal in both are alike in all results: they are added up together and told apart again at the end.
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    sums_type = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, n_tokens: long, n_known: long, base: double, score: double>"
     least = _least_count(model.entries, F.col("seen"), LOCAL_ENTRIES)
     common = model.entries.where(F.col("seen") >= least).select("key", "score", "base").toArrow()  # at most LOCAL_ENTRIES rows
     order = np.argsort(common["key"].to_numpy())
@@ -186,29 +189,39 @@ def score(documents: DataFrame, model: WordModel) -> DataFrame:
             at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
             near = keys[at] == own if len(keys) else np.zeros(len(own), bool)
             add = lambda values: np.bincount(rows[near], times[near] * values[at[near]], minlength=len(texts))
-            sums = [sizes, add(bases > 0).astype(np.int64), sizes * base + add(bases), sizes * unknown + add(scores)]
-            sums = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_tokens", "n_known", "base", "score"])
+            sums = [batch.column(0), sizes, add(bases > 0).astype(np.int64), sizes * base + add(bases), sizes * unknown + add(scores)]
+            sums = pa.StructArray.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in sums], ["doc_id", "n_tokens", "n_known", "base", "score"])
             far = ~near
             # A row for each text with the sums so far, and one for each entry still to be looked up.
             yield {
-                "doc_id": batch.column(0).take(pa.array(np.concatenate((np.arange(len(texts)), rows[far])))),
+                "row": batch.column(2).take(pa.array(np.concatenate((np.arange(len(texts)), rows[far])))),
                 "key": np.concatenate(([text[0] ^ row for row, text in enumerate(texts)], own[far])),
                 "times": np.concatenate((np.zeros(len(texts), np.int64), times[far])),
                 "sums": pa.concat_arrays([sums, pa.nulls(int(far.sum()), sums.type)]),
             }
 
-    parts = map_batches(docs, work, f"doc_id {doc_type}, key long, times long, sums struct<n_tokens: long, n_known: long, base: double, score: double>")
+    parts = map_batches(docs, work, f"row long, key long, times long, sums {sums_type}")
     rare = model.entries.where(F.col("seen") < least).select("key", "score", "base")
 
     def both(name: str, more: Column) -> Column:
         return F.sum(F.coalesce(F.col(f"sums.{name}"), F.lit(0)) + F.coalesce(F.col("times") * more, F.lit(0)))
 
-    return parts.join(rare, "key", "left").groupBy("doc_id").agg(
-        F.sum("sums.n_tokens").alias("n_tokens"),
+    found = parts.join(rare, "key", "left").groupBy("row").agg(
+        F.max("sums.doc_id").alias("doc_id"),
+        F.count("sums").alias("copies"),
+        F.max("sums.n_tokens").alias("n_tokens"),
         both("n_known", (F.col("base") > 0).cast("long")).alias("n_known"),
         both("base", F.col("base")).alias("base_score"),
         both("score", F.col("score")).alias("score"),
     )
+    found = found.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return found.select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
+        (F.col("base_score") / F.col("copies")).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"),
+    )
 
 
 def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -218,8 +231,8 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     training), `train_tokens`, `base_score` (add-one unigrams) and `score`
     (both log10 probabilities of the text).
 
-    Null and empty texts are one end token. Rows that share a doc_id are added
-    up as one document. Without training documents all words are alike. Other
+    Null and empty texts are one end token. Every row is scored by itself,
+    also where several share a doc_id or have none. Without training documents all words are alike. Other
     columns are ignored.
     """
     tenth = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0, F.lit(False))

@@ -74,6 +74,22 @@ def test_word_model_counts_and_base_score(spark):
     assert wordmodel.score_documents(frame(spark, rows[:3]), frame(spark, [])).where("score < 0").count() == 3
 
 
+def test_word_model_scores_each_row_and_keeps_its_end_apart_from_words(spark):
+    # Made-up texts that hold the words of the end's own name.
+    rows = [(1, "end of text end"), (1, "of"), (2, "End"), (2, "End"), (None, "new end"), (None, None)]
+    training = [t for _, t in rows[:4]]
+    counts = Counter(w for t in training for w in [*t.lower().split(), "\n"])
+    total, distinct = sum(counts.values()), len(counts)
+    want = []
+    for i, t in rows:
+        words = [*(t or "").lower().split(), "\n"]
+        base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words)
+        want.append((i or 0, len(words), sum(counts[w] > 0 for w in words), round(base, 9)))
+    got = wordmodel.score_documents(frame(spark, rows), frame(spark, rows[:4])).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 9)) for r in got) == sorted(want)
+    assert {r["train_tokens"] for r in got} == {total}
+
+
 def test_word_model_beats_unigrams_on_held_out_documents(spark, data_root):
     sums = queries.word_model_scores(spark, f"{data_root}/sf0.1").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
