@@ -1,9 +1,10 @@
 """Alert once for each critical or high priority ticket that stays open too long.
 
-The stream keeps, per ticket, its newest version while that is open and urgent, with a
-timer for the moment when it will have been open too long. The clock is the greatest
-`updated` read so far: when it passes the timer, the ticket is alerted, even if no
-further row of it arrives. A newer version read in time resets the timer.
+The stream keeps, per ticket, its newest version while that is open and urgent, until
+the moment when it will have been open too long. Tickets are kept in groups, each with
+a timer for the first of these moments. The clock is the greatest `updated` read so
+far: when it passes that moment, the ticket is alerted, even if no further row of it
+arrives. A newer version read in time resets it.
 """
 
 from __future__ import annotations
@@ -27,45 +28,66 @@ ship_with_tasks(sys.modules[__name__])
 HOURS = 24
 ALERT_SCHEMA = "number string, priority string, opened timestamp, assignment_group string"
 
-#: Whether the ticket was alerted; else its newest version's time and deadline, and what the alert will say. Times in ms.
-_STATE = "alerted boolean, updated bigint, deadline bigint, priority string, opened bigint, assignment_group string"
+#: Tickets are followed in so many groups, since each call into Python costs far more than a ticket.
+GROUPS = 1 << 11
+
+#: Per ticket: its number; its newest version's time and deadline, and what the alert will say. Times in ms; only the number once it was alerted.
 _VERSION = ["updated_ms", "deadline", "priority", "opened_ms", "assignment_group"]
+_STATE = "number array<string>, updated array<bigint>, deadline array<bigint>, priority array<string>, opened array<bigint>, assignment_group array<string>"
 
 
-def _follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in new versions of a ticket, or the end of its timer."""
-    alerted, *last = state.get if state.exists else (False, None, None, None, None, None)
-    if alerted:
-        return
-    versions = [] if last[0] is None else [tuple(last)]
-    for part in parts:
-        versions += [tuple(None if pd.isna(v) else v for v in row) for row in part[_VERSION].itertuples(index=False)]
-    versions.sort(key=lambda version: version[0])
-    clock = state.getCurrentWatermarkMs()
+def _overdue(versions: list[tuple], clock: int) -> tuple | None:
+    """The first of a ticket's versions, in order of time, that held beyond its deadline."""
     for version, following in zip(versions, [*versions[1:], None]):
         # A version holds until the next one; the last one until now, at least.
         end = max(version[0], clock) if following is None else following[0]
         if version[1] is not None and end > version[1]:
-            state.update((True, None, None, None, None, None))
-            yield pd.DataFrame([(key[0], version[2], pd.Timestamp(version[3], unit="ms"), version[4])], columns=["number", "priority", "opened", "assignment_group"])
-            return
-    updated, deadline, priority, opened, group = versions[-1]
-    if deadline is None:
-        state.remove()  # the clock leaves out whatever older version may still come
-    else:
-        state.update((False, int(updated), int(deadline), priority, int(opened), group))
-        state.setTimeoutTimestamp(max(int(deadline), clock + 1))
+            return version
+    return None
+
+
+def _follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in new versions of a group's tickets, or the end of a timer."""
+    clock = state.getCurrentWatermarkMs()
+    tickets = {number: [tuple(last)] for number, *last in zip(*state.get)} if state.exists else {}
+    for part in parts:
+        columns = [part[c].astype(object).where(part[c].notna(), None) for c in ["number", *_VERSION]]
+        for number, *version in zip(*columns):
+            tickets.setdefault(number, []).append(tuple(version))
+    kept, alerts = [], []
+    for number, versions in tickets.items():
+        if versions[0][0] is None:  # alerted before
+            kept.append((number, *versions[0]))
+            continue
+        versions.sort(key=lambda version: version[0])
+        late = _overdue(versions, clock)
+        if late is not None:
+            alerts.append((number, late[2], pd.Timestamp(late[3], unit="ms"), late[4]))
+            kept.append((number, None, None, None, None, None))
+        elif versions[-1][1] is not None:  # else the clock leaves out whatever older version may still come
+            updated, deadline, priority, opened, group = versions[-1]
+            kept.append((number, int(updated), int(deadline), priority, int(opened), group))
+    if kept:
+        state.update(tuple(map(list, zip(*kept))))
+        deadlines = [ticket[2] for ticket in kept if ticket[2] is not None]
+        if deadlines:
+            state.setTimeoutTimestamp(max(min(deadlines), clock + 1))
+    elif state.exists:
+        state.remove()
+    if alerts:
+        yield pd.DataFrame(alerts, columns=["number", "priority", "opened", "assignment_group"])
 
 
 def overdue_alert_stream(stream: DataFrame, hours: int = HOURS) -> DataFrame:
     """Each ticket that a version leaves open for more than `hours` after it was opened, once.
 
     Rows read after others with a greater `updated` can be left out by the clock. Only
-    tickets that were alerted or have a timer stay in the stream's state.
+    tickets that were alerted or can become overdue stay in the stream's state.
     """
     millis = lambda c: F.unix_millis(F.col(c).cast("timestamp"))
     urgent = high_priority("priority") & ~F.coalesce(F.col("incident_state").isin(*CLOSED_STATES), F.lit(False))
     versions = stream.select(
+        F.pmod(F.xxhash64("number"), F.lit(GROUPS)).alias("group"),
         "number",
         F.col("updated").cast("timestamp").alias("updated"),
         millis("updated").alias("updated_ms"),
@@ -74,7 +96,7 @@ def overdue_alert_stream(stream: DataFrame, hours: int = HOURS) -> DataFrame:
         millis("opened").alias("opened_ms"),
         "assignment_group",
     )
-    alerts = versions.withWatermark("updated", "0 seconds").groupBy("number")
+    alerts = versions.withWatermark("updated", "0 seconds").groupBy("group")
     return alerts.applyInPandasWithState(_follow, ALERT_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -40,3 +40,14 @@ def test_timers_survive_restarts(spark, tmp_path):
         ("MOVED", at(5, 1), "2 - High", "New", at(4), "G2"),
         ("MOVED", at(5, 2), "2 - High", "Closed", at(4), "G2"),
     ) == [late, ("MOVED", "2 - High", at(4), "G1")]
+
+
+def test_many_tickets_share_few_groups(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("src", "alerts", "checkpoint"))
+    # Made-up tickets: all stay open, every other one was opened too long ago.
+    rows = [(f"N{i}", at(3), "2 - High", "New", at(1 if i % 2 else 3), "G1") for i in range(2 * OD.GROUPS)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(source)
+    query = OD.start_overdue_alerts(spark, source, sink, checkpoint, interval_minutes=None)
+    run_to_end(query)
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= OD.GROUPS
+    assert sorted(r["number"] for r in OD.read_overdue_alerts(spark, sink).collect()) == sorted(f"N{i}" for i in range(1, 2 * OD.GROUPS, 2))
