@@ -2,10 +2,12 @@
 
 import os
 import tempfile
+import tracemalloc
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from servicelens.operators import similarity as SM
@@ -90,6 +92,21 @@ def test_candidates_grow_slower_than_the_square_of_the_input(spark):
     assert candidates_per_point(4000) < 4 * candidates_per_point(500)
 
 
+def test_band_keys_take_little_memory_however_many_bands():
+    bands, bits = 600, 16
+    vectors = np.random.default_rng(2).standard_normal((5_000, 8))
+    tracemalloc.start()
+    for part in SM._signatures(bands, bits, 17)([pd.DataFrame({"id": range(5_000), "vec": list(vectors)})]):
+        last = part.iloc[-1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The signs of all vectors at once would take 384 MB.
+    assert peak < 200e6
+    planes = np.random.default_rng(17).standard_normal((8, bands * bits))
+    signs = (vectors[last["id"]] @ planes > 0).reshape(bands, bits)
+    assert last["id"] == 4_999 and last["keys"].tolist() == [sum(1 << i for i in np.flatnonzero(band)) for band in signs]
+
+
 def test_clusters_are_components_and_resume(spark, data_root):
     d = f"{data_root}/sf0.1"
     ids, truth = _truth(f"{d}/ticket_vectors.parquet", 0.3)
