@@ -52,6 +52,8 @@ def reopened_subset(t: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- tokens
 
+_PLACES = 256
+
 
 @dataclass(frozen=True)
 class WordLists:
@@ -96,15 +98,34 @@ def _in_order(value: str) -> Column:
     return F.transform(F.sort_array(found), lambda x: x[value])
 
 
+def _word_table(lists: WordLists) -> DataFrame:
+    """One row with all stop words and exceptions, dealt by hash so that a lookup reads few of them."""
+    stops = lists.stops("general", "word").select("word", F.lit(True).alias("stop"), F.lit(None).cast("string").alias("lemma"))
+    exceptions = lists.lemma_exceptions.select("word", F.lit(False).alias("stop"), "lemma")
+    known = stops.unionByName(exceptions).where("word is not null").groupBy("word").agg(F.max("stop").alias("stop"), F.min("lemma").alias("lemma"))
+    entries = known.select(F.struct(_place("word").alias("place"), "word", F.struct("stop", "lemma").alias("known")).alias("entry"))
+    own = lambda place: F.filter("entries", lambda e: e["place"] == place)
+    deal = F.transform(F.sequence(F.lit(0), F.lit(_PLACES - 1)), lambda place: F.map_from_entries(F.transform(own(place), lambda e: F.struct(e["word"], e["known"]))))
+    return entries.agg(F.collect_list("entry").alias("entries")).select(deal.alias("_known"))
+
+
+def _place(word: Column | str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_PLACES)).cast("int")
+
+
 def clean_tokens(t: DataFrame, lists: WordLists) -> DataFrame:
     """Lower-case, split on white space (punctuation kept), drop stop words and short tokens, lemmatise.
 
-    Current tickets are already partitioned by number, so grouping their tokens
-    again needs no shuffle while the word lists are small enough to broadcast.
+    A ticket's tokens stay together in its row, so that nothing is sorted or
+    shuffled for them; the word lists go to every task.
     """
     words = F.split(F.lower(C.combined_text(available=t.columns)), r"(?U)\s+")
-    rows = with_lemma(t.select("number", F.posexplode(words).alias("pos", "tok")), lists)
-    return rows.groupBy("number").agg(_in_order("lemma").alias("tokens"))
+    rows = t.select("number", words.alias("_words")).crossJoin(F.broadcast(_word_table(lists)))
+    long = F.filter("_words", lambda word: F.length(word) >= 3)
+    looked_up = F.transform(long, lambda word: F.struct(word.alias("tok"), F.get("_known", _place(word))[word].alias("known")))
+    kept = F.filter(looked_up, lambda x: ~F.coalesce(x["known"]["stop"], F.lit(False)))
+    lemmas = F.transform(kept, lambda x: F.coalesce(x["known"]["lemma"], lemmatize(x["tok"])))
+    return rows.select("number", F.coalesce(lemmas, F.array().cast("array<string>")).alias("tokens"))
 
 
 def bigram_counts(t: DataFrame, lists: WordLists, top: int = 200) -> DataFrame:

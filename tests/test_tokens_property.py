@@ -38,3 +38,16 @@ def test_tokens_match_python(spark, texts):
     t = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "number string, short_description string")
     got = {r["number"]: r["tokens"] for r in TX.clean_tokens(t, word_lists(spark, STOPS, lemmas=LEMMAS)).collect()}
     assert got == {str(i): py_tokens(text) for i, text in enumerate(texts)}
+
+
+def test_tokens_stay_in_their_tickets_row(spark):
+    # Made-up word lists: a stop word that is an exception too, and words with one.
+    stops = spark.createDataFrame([("the", "general"), ("mice", "general"), ("disk", "bigram")], "word string, list_name string")
+    lemmas = spark.createDataFrame([("mice", "mouse"), ("geese", "goose"), ("at", "to")], "word string, lemma string")
+    t = spark.createDataFrame([("A", "The geese  at disks, DISKS mice queries"), ("B", None)], "number string, short_description string")
+    tokens = TX.clean_tokens(t, TX.WordLists(stops, lemmas))
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+    assert {r["number"]: r["tokens"] for r in tokens.collect()} == {"A": ["goose", "disks,", "disk", "query"], "B": []}
+    none = TX.WordLists(stops.limit(0), lemmas.limit(0))
+    assert {r["number"]: len(r["tokens"]) for r in TX.clean_tokens(t, none).collect()} == {"A": 6, "B": 0}
