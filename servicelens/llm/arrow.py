@@ -28,6 +28,8 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
         for columns in work(batches):
             arrays = [_array(columns[f.name], f.type) for f in target]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
+        # Workers wait for later tasks, and should not hold this one's memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

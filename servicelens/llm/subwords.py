@@ -22,9 +22,10 @@ from tokenizers import Tokenizer
 from servicelens.llm.arrow import map_batches, texts_of
 
 _CUT_ONE_IN = 128
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_CHUNK_BYTES = 32 << 20
-_GROUP_BYTES = 1 << 20
+# A machine runs several Python workers, and each remembers words and chunks of its own.
+_REMEMBERED_WORDS = 150_000
+_REMEMBERED_CHUNK_BYTES = 16 << 20
+_GROUP_BYTES = 1 << 18
 _MARK = b"\x00"
 
 

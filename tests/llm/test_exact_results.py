@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -133,6 +134,15 @@ def test_fingerprints_within_the_distance_always_meet():
     assert all(pair in visited for pair in zip(index.tolist(), home.tolist()))
 
 
+def test_subwords_remember_few_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = subwords.ChunkEncoder(file.read())
+    for first in range(0, 400_000, 20_000):
+        encoder.encode([" ".join(f"w{n}" for n in range(first, first + 20_000)).encode()])  # made-up words
+    held = [*encoder.words.items(), *encoder.older_words.items()]
+    assert sum(map(sys.getsizeof, (part for item in held for part in item))) < 35_000_000
+
+
 def test_subwords_equal_the_tokenizer(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(file)
