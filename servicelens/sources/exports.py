@@ -3,7 +3,7 @@
 An export is one row of `export_files` (file_id, file_name, uploaded_at,
 source, content). A multi-line CSV file cannot be split, so parsing scales
 with the number of files: each file is tokenised once on an executor
-(Python's csv module inside mapInPandas, RFC 4180 quoting, \\n or \\r\\n line
+(Python's csv module inside mapInArrow, RFC 4180 quoting, \\n or \\r\\n line
 ends, byte-order mark dropped). Everything else (acceptance rules, column
 selection, timestamp parsing, fingerprints) is Spark SQL on the tokenised
 records.
@@ -15,10 +15,14 @@ import csv
 import io
 import re
 import sys
+from collections.abc import Callable
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from servicelens.functions import columns as C
 from servicelens.operators.fingerprint import fingerprint_column, multiset_aggs
@@ -60,20 +64,22 @@ def tokenize_csv(content: str, delimiter: str = ",") -> tuple[list[str], list[li
     return header, records
 
 
-def _tokenizer(delimiter: str):
+def read_each(read: Callable[..., tuple[list, list]], unreadable: type[Exception], reason: Callable[[Exception], str] = str) -> Callable:
+    """A function for mapInArrow that applies `read` to each row's content.
+
+    Every file is handed on before the next is read, so a task holds the records of one file only.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(PARSED_SCHEMA))
+
     def run(batches):
-        for pdf in batches:
-            ids, headers, records, errors = [], [], [], []
-            for fid, content in zip(pdf["file_id"], pdf["content"]):
+        for batch in batches:
+            for fid, content in zip(batch.column("file_id"), batch.column("content")):
                 try:
-                    (h, r), error = tokenize_csv(content, delimiter), None
-                except csv.Error as e:
-                    h, r, error = [], [], str(e)
-                ids.append(int(fid))
-                headers.append(h)
-                records.append(r)
-                errors.append(error)
-            yield pd.DataFrame({"file_id": ids, "header": headers, "records": records, "error": errors})
+                    (header, records), error = read(content.as_py()), None
+                except unreadable as e:
+                    header, records, error = [], [], reason(e)
+                row = {"file_id": fid.as_py(), "header": header, "records": records, "error": error}
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     return run
 
@@ -85,7 +91,7 @@ def is_csv_name(name: Column) -> Column:
 def parse_csv_files(files: DataFrame, delimiter: str = ",") -> DataFrame:
     """(file_id, header, records) for every file with a .csv name and non-null content."""
     candidates = files.where(is_csv_name(F.col("file_name")) & F.col("content").isNotNull()).select("file_id", "content")
-    return candidates.mapInPandas(_tokenizer(delimiter), PARSED_SCHEMA)
+    return candidates.mapInArrow(read_each(partial(tokenize_csv, delimiter=delimiter), csv.Error), PARSED_SCHEMA)
 
 
 def judged(files: DataFrame, parsed: DataFrame, suffix: str = ".csv") -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,19 @@ def test_workbook_reader(spark):
     assert list(got["header"]) == header and [list(r) for r in got["records"]] == records
 
 
+def test_each_file_is_handed_on_before_the_next_is_read():
+    seen = []
+
+    def read(content):
+        seen.append(content)
+        return ["h"], [[content]]
+
+    files = pa.RecordBatch.from_pydict({"file_id": [1, 2, 3], "content": ["a", "b", "c"]})
+    for n, part in enumerate(EX.read_each(read, ValueError)(iter([files])), 1):
+        assert len(seen) == n and part.column("file_id").to_pylist() == [n]
+    assert seen == ["a", "b", "c"]
+
+
 def test_prompt_completion_nulls_failures_and_timeouts(spark):
     import time
 
