@@ -160,3 +160,15 @@ def test_shuffled_upload_keeps_each_tickets_category(spark, sf_dir):
         spark.createDataFrame(uploads[:n], "file_id bigint, file_name string, content string").write.mode("overwrite").parquet(path)
         out = classification.categorize_exports(spark, folder, store).collect()
         assert len(out) == 2 * n and len({(r["number"], *r[3:]) for r in out}) == 2
+
+
+def test_clusters_miss_no_pair_near_the_threshold(spark):
+    random = np.random.default_rng(5)  # made-up vectors: pairs just within the distance, far from all others
+    u, w = random.standard_normal((2, 600, 64))
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    w -= (u * w).sum(axis=1, keepdims=True) * u
+    w /= np.linalg.norm(w, axis=1, keepdims=True)
+    x = np.stack([u, 0.701 * u + np.sqrt(1 - 0.701**2) * w], axis=1).reshape(-1, 64)
+    rows = pd.DataFrame({"vec_id": np.arange(1200), "number": [f"N{i}" for i in range(1200)], "embedding": x.tolist()})
+    got = SM.similarity_clusters(spark.createDataFrame(rows), tempfile.mkdtemp(prefix="clusters-")).collect()
+    assert {(r["vec_id"], r["cluster_id"], r["cluster_size"]) for r in got} == {(i, i - i % 2, 2) for i in range(1200)}
