@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from servicelens.sources.store import written
+
 OWN_WORDS = 1 << 15
 SHARED_WORDS = 1 << 12
 
@@ -58,7 +60,10 @@ def topic_words(cv, lda, top: int = 10) -> DataFrame:
 
 
 def assign_topics(cv, lda, docs: DataFrame) -> DataFrame:
-    """(number, topic): the most probable topic (from 1); null when a ticket has no known tokens."""
+    """(number, topic): the most probable topic (from 1); null when a ticket has no known tokens.
+
+    The result is written, as Spark would infer a ticket's topics again for each use of `topic` in a filter.
+    """
     from pyspark.ml.functions import vector_to_array
 
     scored = lda.transform(cv.transform(docs))
@@ -66,9 +71,10 @@ def assign_topics(cv, lda, docs: DataFrame) -> DataFrame:
     has = F.size(F.filter(F.col("tokens"), lambda x: x.isNotNull())) > 0
     best = F.array_position(dist, F.array_max(dist)).cast("int")
     known = F.col("features").isNotNull()
-    return scored.select(
+    assigned = scored.select(
         "number", F.when(has & known & (F.array_max(dist) > 0), best).alias("topic")
     ).withColumn("topic", F.when(F.col("topic") > 0, F.col("topic")))
+    return written(assigned, "ticket-topics")
 
 
 def topic_distribution(assigned: DataFrame) -> DataFrame:

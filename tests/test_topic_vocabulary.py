@@ -1,6 +1,10 @@
 """The topic model's vocabulary stays bounded, and its topics still show real words."""
 
 import random
+from types import SimpleNamespace
+
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 
 from servicelens.operators import topics as TP
 
@@ -37,3 +41,19 @@ def test_planted_topics_among_many_rare_terms(spark):
 def test_no_terms(spark):
     frame = spark.createDataFrame([("A", [])], "number string, tokens array<string>")
     assert TP.vocabulary(frame).collect() == []
+
+
+def test_topics_are_inferred_once_for_each_ticket(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf(VectorUDT())
+    def infer(tokens):
+        calls.add(1)
+        return Vectors.dense([0.2, 0.8] if "disk" in tokens else [0.7, 0.3])
+
+    words = SimpleNamespace(transform=lambda docs: docs.withColumn("features", F.col("tokens")))
+    model = SimpleNamespace(transform=lambda docs: docs.withColumn("topicDistribution", infer("features")))
+    docs = spark.createDataFrame([(f"N{n}", ["disk" if n % 4 else "mail"]) for n in range(40)], "number string, tokens array<string>")
+    shares = TP.topic_distribution(TP.assign_topics(words, model, docs)).collect()
+    assert {(r["topic"], r["tickets"], r["share"]) for r in shares} == {(1, 10, 0.25), (2, 30, 0.75)}
+    assert calls.value == 40
