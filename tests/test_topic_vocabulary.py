@@ -43,7 +43,8 @@ def test_no_terms(spark):
     assert TP.vocabulary(frame).collect() == []
 
 
-def test_topics_are_inferred_once_for_each_ticket(spark):
+def counted_model(spark):
+    """A made-up model that counts how often it infers a ticket's topics."""
     calls = spark.sparkContext.accumulator(0)
 
     @F.udf(VectorUDT())
@@ -53,7 +54,21 @@ def test_topics_are_inferred_once_for_each_ticket(spark):
 
     words = SimpleNamespace(transform=lambda docs: docs.withColumn("features", F.col("tokens")))
     model = SimpleNamespace(transform=lambda docs: docs.withColumn("topicDistribution", infer("features")))
+    return calls, words, model
+
+
+def test_topics_are_inferred_once_for_each_ticket(spark):
+    calls, words, model = counted_model(spark)
     docs = spark.createDataFrame([(f"N{n}", ["disk" if n % 4 else "mail"]) for n in range(40)], "number string, tokens array<string>")
     shares = TP.topic_distribution(TP.assign_topics(words, model, docs)).collect()
     assert {(r["topic"], r["tickets"], r["share"]) for r in shares} == {(1, 10, 0.25), (2, 30, 0.75)}
     assert calls.value == 40
+
+
+def test_examples_infer_topics_once_for_each_ticket(spark):
+    calls, words, model = counted_model(spark)
+    docs = spark.createDataFrame([(f"N{n}", ["disk" if n % 4 else "mail"]) for n in range(8)], "number string, tokens array<string>")
+    texts = docs.select("number", F.concat(F.lit("text "), "number").alias("text"))
+    found = TP.topic_examples(TP.assign_topics(words, model, docs), texts, per_topic=2).collect()
+    assert {tuple(r) for r in found} == {(1, 1, "N0", "text N0"), (1, 2, "N4", "text N4"), (2, 1, "N1", "text N1"), (2, 2, "N2", "text N2")}
+    assert calls.value == 8
