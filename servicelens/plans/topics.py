@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from servicelens.functions import columns as C
@@ -19,33 +20,32 @@ def ticket_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fitted_topics(spark: SparkSession, docs: DataFrame, k: int = 5, passes: int = 15, store: str | None = None):
-    """The vocabulary (term, word) and both models fitted to `docs`, fitted once per data fingerprint."""
-    from pyspark.ml.clustering import LocalLDAModel
-    from pyspark.ml.feature import CountVectorizerModel
-
+    """`docs` in words of the vocabulary, and both models fitted to them, fitted once per data fingerprint."""
     key = frame_fingerprint(docs, f"lda-{k}-{passes}-{TP.OWN_WORDS}-{TP.SHARED_WORDS}")
     folder = f"{store or store_root(spark)}/topic-model/{key}"
-    # The topic model is saved last, so its marker means the whole attempt is complete.
-    done = first_complete(spark, folder, "lda/metadata/_SUCCESS")
-    if done is None:
-        done = new_attempt(folder)
-        TP.vocabulary(docs).write.parquet(f"{done}/words")
-        words = spark.read.parquet(f"{done}/words")
-        cv, lda = TP.fit_topics(TP.with_known_words(docs, words), words, k, passes)
-        cv.write().save(f"{done}/vocabulary")
-        lda.write().save(f"{done}/lda")
-    return spark.read.parquet(f"{done}/words"), CountVectorizerModel.load(f"{done}/vocabulary"), LocalLDAModel.load(f"{done}/lda")
+    # The topics are saved last, so their marker means the whole attempt is complete.
+    done = first_complete(spark, folder, "topics/_SUCCESS")
+    if done is not None:
+        known = TP.with_known_words(docs, spark.read.parquet(f"{done}/words"))
+        return known, CountVectorizerModel.load(f"{done}/vocabulary"), TP.TopicModel.load(spark, f"{done}/topics")
+    done = new_attempt(folder)
+    TP.vocabulary(docs).write.parquet(f"{done}/words")
+    words = spark.read.parquet(f"{done}/words")
+    known = written(TP.with_known_words(docs, words), "known-tokens")
+    cv, model = TP.fit_topics(known, words, k, passes)
+    cv.write().save(f"{done}/vocabulary")
+    model.save(spark, f"{done}/topics")
+    return known, cv, model
 
 
 def lda_topics(spark: SparkSession, table_dir: str, k: int = 5, passes: int = 15) -> DataFrame:
-    _, cv, lda = fitted_topics(spark, written(ticket_docs(spark, table_dir), "ticket-tokens"), k, passes)
-    return TP.topic_words(cv, lda)
+    _, cv, model = fitted_topics(spark, written(ticket_docs(spark, table_dir), "ticket-tokens"), k, passes)
+    return TP.topic_words(cv, model)
 
 
 def ticket_topics(spark: SparkSession, table_dir: str, k: int = 5, passes: int = 15) -> DataFrame:
-    docs = written(ticket_docs(spark, table_dir), "ticket-tokens")
-    words, cv, lda = fitted_topics(spark, docs, k, passes)
-    return TP.assign_topics(cv, lda, TP.with_known_words(docs, words))
+    known, cv, model = fitted_topics(spark, written(ticket_docs(spark, table_dir), "ticket-tokens"), k, passes)
+    return TP.assign_topics(cv, model, known)
 
 
 def topic_distribution(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
