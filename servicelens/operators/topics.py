@@ -172,4 +172,5 @@ def topic_examples(assigned: DataFrame, texts: DataFrame, per_topic: int = 3) ->
     firsts = assigned.where(F.col("topic").isNotNull()).withColumn("example", F.row_number().over(w)).where(
         F.col("example") <= per_topic
     )
-    return firsts.join(texts, "number").select("topic", F.col("example").cast("int"), "number", "text")
+    # Few rows: only they travel, not the texts of all tickets.
+    return texts.join(F.broadcast(firsts), "number").select("topic", F.col("example").cast("int"), "number", "text")
