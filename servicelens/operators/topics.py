@@ -113,16 +113,26 @@ def _next_prior(prior: np.ndarray, logs: np.ndarray, tickets: int, rate: float)
     return moved if (moved > 0).all() else prior
 
 
+def word_counts(words: DataFrame) -> CountVectorizerModel:
+    """Counts the words of a vocabulary in `tokens`, as `features`."""
+    known = [r["word"] for r in words.select("word").distinct().orderBy("word").collect()]  # bounded, see vocabulary
+    return CountVectorizerModel.from_vocabulary(known or [""], inputCol="tokens", outputCol="features")
+
+
+def _counted(cv: CountVectorizerModel, docs: DataFrame) -> DataFrame:
+    return docs if "features" in docs.columns else cv.transform(docs)
+
+
 def fit_topics(docs: DataFrame, words: DataFrame, k: int = 5, passes: int = 15, seed: int = 7) -> tuple[CountVectorizerModel, TopicModel]:
-    """Fit (CountVectorizerModel, TopicModel) on rows (number, tokens) of known words.
+    """Fit (CountVectorizerModel, TopicModel) on rows (number, tokens) of known words, counted before or not.
 
     This is the online variational Bayes of MLlib's LDA with its default
     settings, but every pass takes each ticket once, and tickets are inferred
     many at a time.
     """
-    known = [r["word"] for r in words.select("word").distinct().orderBy("word").collect()]  # bounded, see vocabulary
-    cv = CountVectorizerModel.from_vocabulary(known or [""], inputCol="tokens", outputCol="features")
-    feats = written(cv.transform(docs.where(F.size("tokens") > 0)).select("features"), "ticket-words")
+    cv = word_counts(words)
+    feats = _counted(cv, docs.where(F.size("tokens") > 0)).select("features")
+    feats = feats if "features" in docs.columns else written(feats, "ticket-words")
     model = TopicModel(_first_topics(len(cv.vocabulary), k, seed), np.full(k, 1 / k))
     for done in range(passes):
         rate = (1024 + done + 1) ** -0.51
@@ -149,7 +159,7 @@ def assign_topics(cv, lda, docs: DataFrame) -> DataFrame:
 
     The result is written, as Spark would infer a ticket's topics again for each use of `topic` in a filter.
     """
-    scored = lda.transform(cv.transform(docs))
+    scored = lda.transform(_counted(cv, docs))
     dist = vector_to_array("topicDistribution")
     has = F.size(F.filter(F.col("tokens"), lambda x: x.isNotNull())) > 0
     best = F.array_position(dist, F.array_max(dist)).cast("int")

@@ -20,18 +20,19 @@ def ticket_docs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fitted_topics(spark: SparkSession, docs: DataFrame, k: int = 5, passes: int = 15, store: str | None = None):
-    """`docs` in words of the vocabulary, and both models fitted to them, fitted once per data fingerprint."""
+    """`docs` with their words of the vocabulary counted, and both models fitted to them, fitted once per data fingerprint."""
     key = frame_fingerprint(docs, f"lda-{k}-{passes}-{TP.OWN_WORDS}-{TP.SHARED_WORDS}")
     folder = f"{store or store_root(spark)}/topic-model/{key}"
     # The topics are saved last, so their marker means the whole attempt is complete.
     done = first_complete(spark, folder, "topics/_SUCCESS")
     if done is not None:
-        known = TP.with_known_words(docs, spark.read.parquet(f"{done}/words"))
-        return known, CountVectorizerModel.load(f"{done}/vocabulary"), TP.TopicModel.load(spark, f"{done}/topics")
+        cv = CountVectorizerModel.load(f"{done}/vocabulary")
+        known = cv.transform(TP.with_known_words(docs, spark.read.parquet(f"{done}/words")))
+        return known, cv, TP.TopicModel.load(spark, f"{done}/topics")
     done = new_attempt(folder)
     TP.vocabulary(docs).write.parquet(f"{done}/words")
     words = spark.read.parquet(f"{done}/words")
-    known = written(TP.with_known_words(docs, words), "known-tokens")
+    known = written(TP.word_counts(words).transform(TP.with_known_words(docs, words)), "ticket-words")
     cv, model = TP.fit_topics(known, words, k, passes)
     cv.write().save(f"{done}/vocabulary")
     model.save(spark, f"{done}/topics")

@@ -62,3 +62,12 @@ def test_saved_topics_are_read_back(spark, tmp_path):
     model.save(spark, str(tmp_path / "topics"))
     read = TP.TopicModel.load(spark, str(tmp_path / "topics"))
     assert read.weights.tolist() == model.weights.tolist() and read.prior.tolist() == model.prior.tolist()
+
+
+def test_words_are_counted_once_for_fit_and_assignment(spark):
+    docs = spark.createDataFrame([(f"N{n}", ["disk", "full"] if n % 2 else ["mail"]) for n in range(20)], "number string, tokens array<string>")
+    words = TP.vocabulary(docs)
+    counted = TP.word_counts(words).transform(docs)
+    _, model = TP.fit_topics(counted, words, k=2, passes=2)
+    topics = TP.assign_topics(None, model, counted).collect()  # nothing is left to count
+    assert len(topics) == 20 and all(r["topic"] in (1, 2) for r in topics)
